@@ -8,10 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canvass.config import DATA_DRIVEN_FACETS
+from canvass.config import (
+    COHORT_DIMENSIONS,
+    CROSSTAB_DIMENSIONS,
+    DATA_DRIVEN_FACETS,
+    DISTRIBUTION_DIMENSIONS,
+    FACETS,
+    MULTISELECT_COLUMNS,
+    PAIN_PAIR_PRESETS,
+)
+from canvass.operators import cohorts, crosstab, panels, respondents, selection
 from canvass.operators import distributions as dist
-from canvass.operators import selection
-from canvass.plans.sqlparts import pct_sql, recodes_sql, selection_sql
+from canvass.plans.sqlparts import pct_sql, recodes_sql, selection_sql, sql_list
 from canvass.sources.tables import read_table
 
 
@@ -61,6 +69,83 @@ def team_focus_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.pair_counts(_expanded(spark, data_dir), "team_focus_pair")
 
 
+
+# --- crosstabs, cohorts and whole-dashboard jobs ----------------------------
+
+def crosstab_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role by region: distinct respondents per cell, empty cells as 0."""
+    return crosstab.crosstab_counts(_expanded(spark, data_dir))
+
+
+def crosstab_column_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role by region, each cell as a share of its column."""
+    return crosstab.crosstab_pct(crosstab.crosstab_counts(_expanded(spark, data_dir)), "col_label")
+
+
+def crosstab_row_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role by region, each cell as a share of its row."""
+    return crosstab.crosstab_pct(crosstab.crosstab_counts(_expanded(spark, data_dir)), "row_label")
+
+
+def crosstab_all_dimension_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-zero cells of every ordered pair of the eighteen crosstab dimensions."""
+    return crosstab.all_dimension_pairs(_expanded(spark, data_dir), CROSSTAB_DIMENSIONS)
+
+
+def approx_crosstab_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based counts of the same cells, cheap to refresh on a huge survey."""
+    return crosstab.approx_dimension_pairs(_expanded(spark, data_dir), CROSSTAB_DIMENSIONS)
+
+
+def facet_distribution_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard distribution under every single-value facet filter."""
+    return panels.facet_cube(_expanded(spark, data_dir), FACETS, DISTRIBUTION_DIMENSIONS)
+
+
+def approx_dimension_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based versions of the sixteen dashboard distributions."""
+    return panels.approx_distributions(_expanded(spark, data_dir), DISTRIBUTION_DIMENSIONS)
+
+
+def pain_pair_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of each preset pain-point-pair cohort among selected respondents."""
+    return cohorts.cohort_sizes(_expanded(spark, data_dir), PAIN_PAIR_PRESETS)
+
+
+def pain_pair_cohort_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each preset cohort against the rest on the nine comparison dimensions."""
+    return cohorts.cohort_compare(_expanded(spark, data_dir), PAIN_PAIR_PRESETS, COHORT_DIMENSIONS)
+
+
+def survey_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All KPI, distribution and grouped panels of the default dashboard."""
+    return panels.dashboard_panels(_expanded(spark, data_dir))
+
+
+# --- respondent grain ---------------------------------------------------------
+
+def respondent_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per respondent, without the multi-select columns."""
+    return respondents.respondent_base(_expanded(spark, data_dir))
+
+
+def recode_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each respondent's architecture trend in the dashboard's five labels."""
+    base = respondents.one_per_id(_expanded(spark, data_dir), ["architecture_trend"])
+    return base.withColumn("architecture_clean", respondents.architecture_clean())
+
+
+def bucket_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each respondent's education topic: one of seven, or Other."""
+    base = respondents.one_per_id(_expanded(spark, data_dir), ["education_topic"])
+    return base.withColumn("education_clean", respondents.education_clean())
+
+
+def expanded_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Respondents breaking a rule of the expanded table's grain, with the rule."""
+    return respondents.grain_violations(_expanded(spark, data_dir))
+
+
 # --- SQL stating the results above -------------------------------------------
 
 SELECTED = f"SELECT * FROM ({recodes_sql()}) WHERE {selection_sql()}"
@@ -146,3 +231,185 @@ FROM c, d
 
 PAIN_POINT_PAIR_COUNTS_SQL = _pair_counts_sql("pain_point_pair")
 TEAM_FOCUS_PAIR_COUNTS_SQL = _pair_counts_sql("team_focus_pair")
+
+
+def _crosstab_sql(extra: str) -> str:
+    return f"""
+WITH s AS ({SELECTED}),
+p AS (SELECT role_clean AS r, region AS c, id FROM s WHERE role_clean IS NOT NULL AND region IS NOT NULL),
+rl AS (SELECT DISTINCT r FROM p), cl AS (SELECT DISTINCT c FROM p),
+cells AS (SELECT r, c, count(DISTINCT id) AS n FROM p GROUP BY 1, 2),
+g AS (SELECT rl.r AS row_label, cl.c AS col_label, coalesce(cells.n, 0) AS respondents
+      FROM rl CROSS JOIN cl LEFT JOIN cells ON cells.r = rl.r AND cells.c = cl.c)
+SELECT row_label, col_label, respondents{extra} FROM g
+"""
+
+
+CROSSTAB_COUNTS_SQL = _crosstab_sql("")
+CROSSTAB_COLUMN_PCT_SQL = _crosstab_sql(
+    ", " + pct_sql("respondents", "sum(respondents) OVER (PARTITION BY col_label)") + " AS pct"
+)
+CROSSTAB_ROW_PCT_SQL = _crosstab_sql(
+    ", " + pct_sql("respondents", "sum(respondents) OVER (PARTITION BY row_label)") + " AS pct"
+)
+
+
+def _all_pairs_sql() -> str:
+    parts = []
+    for a in CROSSTAB_DIMENSIONS:
+        for b in CROSSTAB_DIMENSIONS:
+            if a != b:
+                parts.append(
+                    f"SELECT '{a}' AS row_dim, '{b}' AS col_dim, CAST({a} AS VARCHAR) AS row_label, "
+                    f"CAST({b} AS VARCHAR) AS col_label, count(DISTINCT id) AS respondents FROM r "
+                    f"WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY 3, 4"
+                )
+    return f"WITH r AS ({recodes_sql()})\n" + "\nUNION ALL ".join(parts)
+
+
+CROSSTAB_ALL_DIMENSION_PAIRS_SQL = _all_pairs_sql()
+
+
+def _facet_cube_sql() -> str:
+    cells, totals = [], []
+    for f in FACETS:
+        totals.append(
+            f"SELECT '{f}' AS facet, CAST({f} AS VARCHAR) AS facet_value, count(DISTINCT id) AS total "
+            f"FROM r WHERE {f} IS NOT NULL GROUP BY 2"
+        )
+        for d in DISTRIBUTION_DIMENSIONS:
+            cells.append(
+                f"SELECT '{f}' AS facet, CAST({f} AS VARCHAR) AS facet_value, '{d}' AS dimension, "
+                f"CAST({d} AS VARCHAR) AS label, count(DISTINCT id) AS respondents FROM r "
+                f"WHERE {f} IS NOT NULL AND {d} IS NOT NULL GROUP BY 2, 4"
+            )
+    return (
+        f"WITH r AS ({recodes_sql()}), c AS ({' UNION ALL '.join(cells)}), "
+        f"t AS ({' UNION ALL '.join(totals)}) "
+        f"SELECT c.facet, c.facet_value, dimension, label, respondents, total, "
+        f"{pct_sql('respondents', 'total')} AS pct FROM c JOIN t USING (facet, facet_value)"
+    )
+
+
+FACET_DISTRIBUTION_CUBE_SQL = _facet_cube_sql()
+
+_MEMBERSHIP = f"""
+s AS ({SELECTED}),
+pairs AS (SELECT unnest([{sql_list(PAIN_PAIR_PRESETS)}]) AS pair),
+m AS (SELECT pair, id,
+             bool_or(coalesce(contains(pain_point_pair, pair), false)) AS has,
+             bool_or(NOT coalesce(contains(pain_point_pair, pair), false)) AS rest
+      FROM s CROSS JOIN pairs GROUP BY 1, 2)"""
+
+PAIN_PAIR_COHORT_SIZES_SQL = f"""
+WITH {_MEMBERSHIP}
+SELECT pair, count_if(has) AS in_cohort, count_if(rest) AS rest, count(*) AS total,
+       {pct_sql('count_if(has)', 'count(*)')} AS in_pct, {pct_sql('count_if(rest)', 'count(*)')} AS rest_pct
+FROM m GROUP BY pair
+"""
+
+
+def _cohort_compare_sql() -> str:
+    labels = " UNION ".join(
+        f"SELECT DISTINCT id, '{d}' AS dimension, CAST({d} AS VARCHAR) AS label FROM s WHERE {d} IS NOT NULL"
+        for d in COHORT_DIMENSIONS
+    )
+    return f"""
+WITH {_MEMBERSHIP},
+sides AS (SELECT pair, id, 'has' AS cohort FROM m WHERE has
+          UNION ALL SELECT pair, id, 'rest' FROM m WHERE rest),
+l AS ({labels}),
+c AS (SELECT pair, cohort, dimension, label, count(*) AS respondents FROM sides JOIN l USING (id)
+      GROUP BY 1, 2, 3, 4),
+t AS (SELECT pair, cohort, count(*) AS total FROM sides GROUP BY 1, 2)
+SELECT c.pair, c.cohort, dimension, label, respondents, total, {pct_sql('respondents', 'total')} AS pct
+FROM c JOIN t USING (pair, cohort)
+"""
+
+
+PAIN_PAIR_COHORT_COMPARE_SQL = _cohort_compare_sql()
+
+
+def _dashboard_sql() -> str:
+    from canvass.config import DAILY_AI_LEVELS, DASHBOARD_DISTRIBUTIONS, ORDINAL_LEVELS
+
+    kpis = {
+        "daily_ai": f"ai_usage_frequency IN ({sql_list(DAILY_AI_LEVELS)})",
+        "legacy": "bottleneck_clean = 'Legacy / tech debt'",
+        "grow": "team_growth_2026 = 'Grow'",
+        "fires": "fights_fires",
+    }
+    parts = [
+        f"SELECT '{k}' AS panel, NULL AS group_label, NULL AS label, count(DISTINCT id) AS respondents, "
+        f"d AS total, round_even(CAST(count(DISTINCT id) AS DOUBLE) / NULLIF(d, 0) * 100, 0) AS pct, "
+        f"CAST(NULL AS INTEGER) AS position FROM s, dd WHERE {cond} GROUP BY d"
+        for k, cond in kpis.items()
+    ]
+    for dim, top in DASHBOARD_DISTRIBUTIONS:
+        cut = f"WHERE position <= {top}" if top else ""
+        parts.append(
+            f"SELECT * FROM (SELECT '{dim}' AS panel, NULL AS group_label, label, respondents, d AS total, "
+            f"{pct_sql('respondents', 'd')} AS pct, "
+            f"CAST(row_number() OVER (ORDER BY respondents DESC, label) AS INTEGER) AS position FROM "
+            f"(SELECT CAST({dim} AS VARCHAR) AS label, count(DISTINCT id) AS respondents FROM s "
+            f"WHERE {dim} IS NOT NULL GROUP BY 1), dd) {cut}"
+        )
+    for dim, levels in ORDINAL_LEVELS.items():
+        parts.append(
+            f"SELECT '{dim}' AS panel, NULL AS group_label, label, respondents, d AS total, "
+            f"{pct_sql('respondents', 'd')} AS pct, "
+            f"CAST(NULLIF(list_position([{sql_list(levels)}], label), 0) AS INTEGER) AS position FROM "
+            f"(SELECT {dim} AS label, count(DISTINCT id) AS respondents FROM s "
+            f"WHERE {dim} IS NOT NULL GROUP BY 1), dd"
+        )
+    parts.append(
+        "SELECT 'bottleneck_by_role' AS panel, c.g AS group_label, label, respondents, total, "
+        f"{pct_sql('respondents', 'total')} AS pct, CAST(NULL AS INTEGER) AS position FROM "
+        "(SELECT role_clean AS g, bottleneck_clean AS label, count(DISTINCT id) AS respondents FROM s "
+        "WHERE role_clean IS NOT NULL AND bottleneck_clean IS NOT NULL GROUP BY 1, 2) c JOIN "
+        "(SELECT role_clean AS g, count(DISTINCT id) AS total FROM s WHERE role_clean IS NOT NULL GROUP BY 1) t "
+        "ON c.g = t.g"
+    )
+    return f"WITH s AS ({SELECTED}), dd AS (SELECT count(DISTINCT id) AS d FROM s)\n" + "\nUNION ALL ".join(parts)
+
+
+SURVEY_DASHBOARD_SQL = _dashboard_sql()
+
+_BASE_COLUMNS = [
+    "id", "role", "org_size", "industry", "region", "storage_environment", "orchestration",
+    "ai_usage_frequency", "ai_adoption", "modeling_approach", "architecture_trend", "biggest_bottleneck",
+    "team_growth_2026", "education_topic", "role_clean", "bottleneck_clean", "orchestration_clean",
+    "modeling_clean", "Category", "management_vs_non", "fights_fires", "pain_point_pair", "team_focus_pair",
+    "num_focuses", "num_pains",
+]
+
+RESPONDENT_BASE_SQL = f"SELECT DISTINCT {', '.join(_BASE_COLUMNS)} FROM survey_expanded"
+
+RECODE_ARCHITECTURE_SQL = f"SELECT DISTINCT id, architecture_trend, architecture_clean FROM ({recodes_sql()})"
+
+BUCKET_EDUCATION_SQL = f"SELECT DISTINCT id, education_topic, education_clean FROM ({recodes_sql()})"
+
+
+def _invariants_sql() -> str:
+    constant = [c for c in _BASE_COLUMNS if c != "id"]
+    checks = [
+        f"SELECT id, 'constant:{c}' AS failed_check FROM survey_expanded GROUP BY id "
+        f"HAVING count(DISTINCT {c}) + CASE WHEN count({c}) < count(*) THEN 1 ELSE 0 END > 1"
+        for c in constant
+    ]
+    checks += [
+        "SELECT id, 'num_focuses' FROM survey_expanded GROUP BY id "
+        "HAVING min(num_focuses) <> count(DISTINCT team_focus) OR max(num_focuses) <> count(DISTINCT team_focus)",
+        "SELECT id, 'num_pains' FROM survey_expanded GROUP BY id "
+        "HAVING min(num_pains) <> count(DISTINCT modeling_pain_points) "
+        "OR max(num_pains) <> count(DISTINCT modeling_pain_points)",
+        "SELECT id, 'fights_fires' FROM survey_expanded GROUP BY id "
+        "HAVING min(CAST(fights_fires AS INTEGER)) <> coalesce(max(CAST(team_focus = 'Firefighting / unplanned work' AS INTEGER)), 0) OR max(CAST(fights_fires AS INTEGER)) <> coalesce(max(CAST(team_focus = 'Firefighting / unplanned work' AS INTEGER)), 0)",
+        "SELECT id, 'row_count' FROM survey_expanded GROUP BY id HAVING count(*) <> "
+        "greatest(count(DISTINCT team_focus), 1) * greatest(count(DISTINCT modeling_pain_points), 1) "
+        "* greatest(count(DISTINCT ai_helps_with), 1)",
+    ]
+    return "\nUNION ALL ".join(checks)
+
+
+EXPANDED_INVARIANTS_SQL = _invariants_sql()
