@@ -413,3 +413,31 @@ def _invariants_sql() -> str:
 
 
 EXPANDED_INVARIANTS_SQL = _invariants_sql()
+
+
+# Jobs of this module, by name.
+JOBS = [
+    "_expanded",
+    "dimension_distribution",
+    "top_n_distribution",
+    "ordinal_distribution",
+    "grouped_distribution",
+    "filtered_respondent_count",
+    "facet_values",
+    "pain_point_pair_counts",
+    "team_focus_pair_counts",
+    "crosstab_counts",
+    "crosstab_column_pct",
+    "crosstab_row_pct",
+    "crosstab_all_dimension_pairs",
+    "approx_crosstab_counts",
+    "facet_distribution_cube",
+    "approx_dimension_distribution",
+    "pain_pair_cohort_sizes",
+    "pain_pair_cohort_compare",
+    "survey_dashboard",
+    "respondent_base",
+    "recode_architecture",
+    "bucket_education",
+    "expanded_invariants",
+]

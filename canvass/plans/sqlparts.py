@@ -36,3 +36,25 @@ def recodes_sql() -> str:
         f"CASE WHEN education_topic IN ({sql_list(EDUCATION_TOPICS)}) THEN education_topic "
         "ELSE 'Other' END AS education_clean FROM survey_expanded"
     )
+
+
+# Commas inside parentheses are masked before splitting; each pass masks one
+# comma per parenthesised group, so eight passes cover eight inner commas.
+_MASK_PASSES = 8
+
+
+def options_sql(column: str) -> str:
+    """DuckDB list of a multi-select answer's options (trimmed, no blanks, no repeats)."""
+    masked = f"coalesce({column}, '')"
+    for _ in range(_MASK_PASSES):
+        masked = f"regexp_replace({masked}, '(\\([^(),]*),([^()]*\\))', '\\1' || chr(1) || '\\2', 'g')"
+    parts = f"list_transform(string_split({masked}, ','), lambda x: replace({trim_sql('x')}, chr(1), ','))"
+    return f"list_filter(list_distinct({parts}), lambda x: x <> '')"
+
+
+def trim_sql(column: str) -> str:
+    return f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"
+
+
+def clean_sql(column: str) -> str:
+    return f"NULLIF({trim_sql(column)}, '')"
