@@ -417,7 +417,6 @@ EXPANDED_INVARIANTS_SQL = _invariants_sql()
 
 # Jobs of this module, by name.
 JOBS = [
-    "_expanded",
     "dimension_distribution",
     "top_n_distribution",
     "ordinal_distribution",

@@ -339,7 +339,6 @@ UNMAPPED_VARIANTS_SQL = _unmapped_sql()
 
 # Jobs of this module, by name.
 JOBS = [
-    "_submissions",
     "normalize_role",
     "normalize_bottleneck",
     "normalize_orchestration",
