@@ -145,3 +145,8 @@ LOWEST_GRADE = "Read the report"
 
 # Seed of the Higher-or-Lower deck shuffle.
 DECK_SEED = 42
+
+# Game modes of the quiz app.
+HIGHER_LOWER = "higher_lower"
+GUESS = "guess"
+GAME_MODES = [HIGHER_LOWER, GUESS]
