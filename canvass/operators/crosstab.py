@@ -8,14 +8,12 @@ is not a table anyone can read and is refused.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions import pct
 from canvass.operators.respondents import with_recodes
-from canvass.operators.selection import select_rows
+from canvass.operators.selection import select_rows, spread_by_id
 
 MAX_COLUMNS = 10_000
 
@@ -65,26 +63,41 @@ def crosstab_pct(counts: DataFrame, over: str) -> DataFrame:
     return counts.withColumn("pct", pct(F.col("respondents"), F.sum("respondents").over(line)))
 
 
+def _dimension_pairs(base: DataFrame, dims: list) -> DataFrame:
+    """``(id, row_dim, col_dim, row_label, col_label)`` for each unordered pair of
+    non-null dimensions on a row (the first dimension earlier in ``dims``).
+
+    Two explodes of the short dimension array keep the generated code small;
+    a row emits at most ``len(dims) * (len(dims) - 1) / 2`` entries.
+    """
+    entries = F.array(
+        *[F.struct(F.lit(i).alias("p"), F.lit(d).alias("dim"), F.col(d).cast("string").alias("label"))
+          for i, d in enumerate(dims)]
+    )
+    first = base.select("id", entries.alias("_all"), F.explode(entries).alias("_a")).where(
+        F.col("_a.label").isNotNull()
+    )
+    second = first.select("id", "_a", F.explode("_all").alias("_b")).where(
+        (F.col("_b.p") > F.col("_a.p")) & F.col("_b.label").isNotNull()
+    )
+    return second.select(
+        "id",
+        F.col("_a.dim").alias("row_dim"), F.col("_b.dim").alias("col_dim"),
+        F.col("_a.label").alias("row_label"), F.col("_b.label").alias("col_label"),
+    )
+
+
 def all_dimension_pairs(expanded: DataFrame, dims: list) -> DataFrame:
     """Distinct-respondent counts for every ordered pair of ``dims``; no zero cells.
 
     Each unordered pair is counted once and mirrored, since swapping the axes
     gives the same counts.
     """
-    base = with_recodes(expanded).select("id", *[F.col(d).cast("string").alias(d) for d in dims]).distinct()
-    pair_structs = [
-        F.struct(
-            F.lit(a).alias("row_dim"), F.lit(b).alias("col_dim"),
-            F.col(a).alias("row_label"), F.col(b).alias("col_label"),
-        )
-        for a, b in combinations(dims, 2)
-    ]
-    present = F.filter(F.array(*pair_structs), lambda s: s["row_label"].isNotNull() & s["col_label"].isNotNull())
-    cells = (
-        base.select("id", F.explode(present).alias("_c"))
-        .select("id", "_c.*")
-        .groupBy("row_dim", "col_dim", "row_label", "col_label")
-        .agg(F.count_distinct("id").alias("respondents"))
+    base = spread_by_id(
+        with_recodes(expanded).select("id", *[F.col(d).cast("string").alias(d) for d in dims])
+    ).distinct()
+    cells = _dimension_pairs(base, dims).groupBy("row_dim", "col_dim", "row_label", "col_label").agg(
+        F.count_distinct("id").alias("respondents")
     )
     return _mirror(cells)
 
@@ -94,20 +107,9 @@ def approx_dimension_pairs(expanded: DataFrame, dims: list, rsd: float = 0.01) -
 
     The sketches merge map-side, so no ``(cell, id)`` pairs are shuffled.
     """
-    base = with_recodes(expanded)
-    pair_structs = [
-        F.struct(
-            F.lit(a).alias("row_dim"), F.lit(b).alias("col_dim"),
-            F.col(a).cast("string").alias("row_label"), F.col(b).cast("string").alias("col_label"),
-        )
-        for a, b in combinations(dims, 2)
-    ]
-    present = F.filter(F.array(*pair_structs), lambda s: s["row_label"].isNotNull() & s["col_label"].isNotNull())
-    cells = (
-        base.select("id", F.explode(present).alias("_c"))
-        .select("id", "_c.*")
-        .groupBy("row_dim", "col_dim", "row_label", "col_label")
-        .agg(F.approx_count_distinct("id", rsd).alias("respondents"))
+    base = spread_by_id(with_recodes(expanded))
+    cells = _dimension_pairs(base, dims).groupBy("row_dim", "col_dim", "row_label", "col_label").agg(
+        F.approx_count_distinct("id", rsd).alias("respondents")
     )
     return _mirror(cells)
 

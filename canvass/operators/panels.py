@@ -21,7 +21,7 @@ from canvass.config import (
 from canvass.functions import pct, whole_pct
 from canvass.operators.distributions import respondent_total
 from canvass.operators.respondents import with_recodes
-from canvass.operators.selection import select_rows, with_total
+from canvass.operators.selection import select_rows, spread_by_id, with_total
 
 
 
@@ -58,7 +58,7 @@ def dashboard_panels(expanded: DataFrame, selections: dict | None = None) -> Dat
     total is its group's respondents; everywhere else total is all selected
     respondents.
     """
-    selected = select_rows(with_recodes(expanded), selections)
+    selected = spread_by_id(select_rows(with_recodes(expanded), selections))
     panel, group_col, label_col = GROUPED_PANEL
     entries = (
         [_entry(_KPI, name, None, F.when(F.coalesce(p, F.lit(False)), F.lit(""))) for name, p in kpis()]
@@ -116,7 +116,7 @@ def facet_cube(expanded: DataFrame, facets: list, dims: list) -> DataFrame:
     respondents counts ids holding the facet value and the label on one row;
     total counts ids with the facet value.  No top-n cut.
     """
-    base = with_recodes(expanded)
+    base = spread_by_id(with_recodes(expanded))
     facet_entries = F.array(
         *[F.struct(F.lit(f).alias("facet"), F.col(f).cast("string").alias("facet_value")) for f in facets]
     )

@@ -23,6 +23,7 @@ from canvass.functions.game import (
     streak_tier,
 )
 from canvass.operators.lookups import bounded
+from canvass.session import write_stage
 
 
 
@@ -138,14 +139,15 @@ def guess_errors(guess_scored: DataFrame) -> DataFrame:
 def leaderboard(summaries: DataFrame, k: int = 10, modes: list = GAME_MODES) -> DataFrame:
     """The ``k`` best players per mode by best game score, ties by player id.
 
-    Per-player bests aggregate map-side; each mode's top ``k`` is a
-    distributed top-k (every task keeps its best ``k``), never a window over
-    all players of a mode.
+    Per-player bests aggregate map-side and are written once; each mode's
+    top ``k`` is then a distributed top-k over that table (every task keeps
+    its best ``k``), never a window over all players of a mode.
     """
-    best = (
+    best = write_stage(
         summaries.where(F.col("answers") >= 1)
         .groupBy("mode", "player_id")
-        .agg(F.max("score").alias("best_score"), F.count("*").alias("games"))
+        .agg(F.max("score").alias("best_score"), F.count("*").alias("games")),
+        "player-bests",
     )
     order = [F.col("best_score").desc(), F.col("player_id").asc()]
     tops = [best.where(F.col("mode") == m).orderBy(*order).limit(k) for m in modes]

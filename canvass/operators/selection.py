@@ -55,3 +55,17 @@ def with_total(df: DataFrame, totals: DataFrame) -> DataFrame:
     one row and broadcasting it is always safe.
     """
     return df.crossJoin(F.broadcast(totals))
+
+
+def spread_by_id(df: DataFrame, id_col: str = "id") -> DataFrame:
+    """Hash-partition rows by respondent before a step that multiplies them.
+
+    A cube emits dozens of entries per row; spreading the (much smaller)
+    input by id over the session's shuffle partitions keeps that fan-out
+    parallel even when the input arrives in few splits.  The partition count
+    is explicit, so adaptive execution does not merge the partitions back.
+    Rows of one respondent stay together, so a following per-id
+    deduplication needs no further shuffle.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, id_col)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from canvass.config import DECK_SEED, HL_BOTTLENECKS, HL_ROLES, ORG_SIZE_LEVELS
 from canvass.operators import rates, scoring
 from canvass.plans.sqlparts import pct_sql, recodes_sql, sql_list
-from canvass.session import new_folder
-from canvass.sources import files
+from canvass.session import write_stage
 from canvass.sources.tables import read_table
 
 
@@ -20,18 +19,20 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.distinct_events(read_table(spark, data_dir, "game_events"))
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    spark = df.sparkSession
-    out = new_folder(spark, name)
-    files.write_parquet(df, out)
-    return spark.read.parquet(out)
+def _hl_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Higher-or-Lower bank, written once so every consumer reads the small table."""
+    return write_stage(rates.higher_lower_bank(_expanded(spark, data_dir)), "higher_lower_bank")
+
+
+def _guess_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return write_stage(rates.guess_bank(_expanded(spark, data_dir)), "guess_bank")
 
 
 # --- question banks -----------------------------------------------------------
 
 def build_higher_lower_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ordered group pairs of the ten game series, written as the game's bank."""
-    return _written(rates.higher_lower_bank(_expanded(spark, data_dir)), "higher_lower_bank")
+    return _hl_bank(spark, data_dir)
 
 
 def hl_growth_by_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def hl_shrink_by_ai_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_guess_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven Guess-the-Number questions, written as the game's bank."""
-    return _written(rates.guess_bank(_expanded(spark, data_dir)), "guess_bank")
+    return _guess_bank(spark, data_dir)
 
 
 def reveal_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,18 +65,17 @@ def reveal_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_higher_lower_deck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The question dealt at each turn of each Higher-or-Lower game."""
-    bank = rates.higher_lower_bank(_expanded(spark, data_dir))
-    return scoring.deal_deck(_events(spark, data_dir), bank, DECK_SEED)
+    return scoring.deal_deck(_events(spark, data_dir), _hl_bank(spark, data_dir), DECK_SEED)
 
 
 # --- scoring ------------------------------------------------------------------
 
 def _hl_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_higher_lower(_events(spark, data_dir), rates.higher_lower_bank(_expanded(spark, data_dir)))
+    return scoring.score_higher_lower(_events(spark, data_dir), _hl_bank(spark, data_dir))
 
 
 def _guess_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_guesses(_events(spark, data_dir), rates.guess_bank(_expanded(spark, data_dir)))
+    return scoring.score_guesses(_events(spark, data_dir), _guess_bank(spark, data_dir))
 
 
 def score_higher_lower_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.config import ANSWER_COLUMNS, MULTISELECT_COLUMNS, NORMALIZED_FIELDS
-from canvass.operators import cleaning, merging, quality
+from canvass.operators import classify, cleaning, merging, quality
 from canvass.plans.sqlparts import clean_sql, options_sql, sql_list
 from canvass.session import new_folder
 from canvass.sources import files
@@ -173,6 +173,24 @@ def unmapped_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def classify_unmapped_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested categories for free-text answers no lookup matches.
+
+    Covers role, bottleneck, orchestration and modeling answers; each
+    unmatched text gets the category of its most similar known variant, with
+    the similarity and the number of submissions giving it.
+    """
+    mappings = read_table(spark, data_dir, "response_mappings")
+    storage = read_table(spark, data_dir, "storage_mapping")
+    missing = quality.unmapped_texts(_submissions(spark, data_dir), mappings, storage).where(
+        F.col("field").isin(list(NORMALIZED_FIELDS))
+    )
+    suggested = classify.nearest_category(missing.select("field", "text"), classify.variants_of(mappings))
+    return suggested.join(missing, ["field", "text"]).select(
+        "field", "text", "category", "nearest_variant", "score", "submissions", "respondents"
+    )
+
+
 # --- SQL stating the results above -------------------------------------------
 
 SUBMISSIONS = "SELECT DISTINCT * FROM survey_responses"
@@ -357,4 +375,5 @@ JOBS = [
     "export_expanded_csv",
     "merge_new_responses",
     "unmapped_variants",
+    "classify_unmapped_text",
 ]
