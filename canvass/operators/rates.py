@@ -29,6 +29,8 @@ from canvass.config import (
 )
 from canvass.functions import pct
 from canvass.operators.respondents import with_recodes
+from canvass.operators.selection import spread_by_id
+from canvass.session import write_stage
 
 BY_LIST, BY_LABEL, BY_COUNT, BY_FIRST_ID = "list", "label", "count", "first_id"
 
@@ -130,7 +132,7 @@ def group_stats(expanded: DataFrame, series: list) -> DataFrame:
     ``ids`` counts the group's distinct respondents, ``hits`` those matching,
     ``first_id`` is the group's smallest id and ``all_ids`` all respondents.
     """
-    df = with_recodes(expanded).withColumn("_all", _all_respondents())
+    df = spread_by_id(with_recodes(expanded)).withColumn("_all", _all_respondents())
     entries = F.array(
         *[
             F.struct(
@@ -141,16 +143,17 @@ def group_stats(expanded: DataFrame, series: list) -> DataFrame:
             for s in series
         ]
     )
-    stats = (
+    # One row per (series, group, respondent) first, so the counts below are
+    # plain counts rather than several distinct aggregates over every entry.
+    members = (
         df.select("id", F.explode(entries).alias("_e"))
         .select("id", "_e.*")
         .where(F.col("label").isNotNull())
-        .groupBy("series_id", "label")
-        .agg(
-            F.count_distinct("id").alias("ids"),
-            F.count_distinct(F.when(F.col("hit"), F.col("id"))).alias("hits"),
-            F.min("id").alias("first_id"),
-        )
+        .groupBy("series_id", "label", "id")
+        .agg(F.max("hit").alias("hit"))
+    )
+    stats = members.groupBy("series_id", "label").agg(
+        F.count("*").alias("ids"), F.count_if("hit").alias("hits"), F.min("id").alias("first_id")
     )
     # A global aggregate has exactly one row.
     return stats.crossJoin(F.broadcast(df.agg(F.count_distinct("id").alias("all_ids"))))
@@ -230,16 +233,38 @@ def comparison_pairs(values: DataFrame) -> DataFrame:
     )
 
 
-def higher_lower_bank(expanded: DataFrame, series: list | None = None) -> DataFrame:
-    """The Higher-or-Lower question bank: all ordered group pairs of each series."""
+def game_series() -> list:
+    """Every series the two games read."""
+    return higher_lower_series() + guess_series()
+
+
+def all_series_values(expanded: DataFrame, series: list | None = None) -> DataFrame:
+    """Values of ``series`` (default: all game series) from one scan.
+
+    The group counts are written once (one row per series and group), since
+    the listed and observed branches both read them.
+    """
+    series = series or game_series()
+    return series_values(write_stage(group_stats(expanded, series), "group-stats"), series)
+
+
+def higher_lower_bank(expanded: DataFrame, series: list | None = None, values: DataFrame | None = None) -> DataFrame:
+    """The Higher-or-Lower question bank: all ordered group pairs of each series.
+
+    ``values`` may carry precomputed series values (a superset is fine).
+    """
     series = series or higher_lower_series()
-    return comparison_pairs(series_values(group_stats(expanded, series), series))
+    if values is None:
+        values = series_values(group_stats(expanded, series), series)
+    else:
+        values = values.where(F.col("series_id").isin([s.series_id for s in series]))
+    return comparison_pairs(values)
 
 
-def guess_bank(expanded: DataFrame) -> DataFrame:
+def guess_bank(expanded: DataFrame, values: DataFrame | None = None) -> DataFrame:
     """The eleven Guess-the-Number questions with answers, series and highlights."""
-    series = higher_lower_series() + guess_series()
-    values = series_values(group_stats(expanded, series), series)
+    if values is None:
+        values = all_series_values(expanded)
     spark = expanded.sparkSession
     specs = spark.createDataFrame(
         GUESS_QUESTIONS,

@@ -71,12 +71,14 @@ def grain_violations(expanded: DataFrame, id_col: str = "id") -> DataFrame:
     """
     constant = [c for c in expanded.columns if c not in MULTISELECT_COLUMNS and c != id_col]
     # Null counts as a value: wrap each value in a struct so nulls are counted distinctly.
-    aggs = [F.count_distinct(F.struct(F.col(c).alias("v"))).alias(f"_d_{c}") for c in constant]
+    # An id's rows are few, so a per-id set is small; sizes of sets replace
+    # distinct aggregates, which would copy every row once per column.
+    aggs = [F.size(F.collect_set(F.struct(F.col(c).alias("v")))).alias(f"_d_{c}") for c in constant]
     aggs += [
         F.count("*").alias("_rows"),
-        F.count_distinct("team_focus").alias("_focuses"),
-        F.count_distinct("modeling_pain_points").alias("_pains"),
-        F.count_distinct("ai_helps_with").alias("_helps"),
+        F.size(F.collect_set("team_focus")).alias("_focuses"),
+        F.size(F.collect_set("modeling_pain_points")).alias("_pains"),
+        F.size(F.collect_set("ai_helps_with")).alias("_helps"),
         F.min("num_focuses").alias("_min_nf"),
         F.max("num_focuses").alias("_max_nf"),
         F.min("num_pains").alias("_min_np"),

@@ -19,13 +19,26 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.distinct_events(read_table(spark, data_dir, "game_events"))
 
 
-def _hl_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of every game series from one scan, written once: it is tiny and
+    feeds several branches of each bank."""
+    return write_stage(rates.all_series_values(_expanded(spark, data_dir)), "series")
+
+
+def _hl_bank(spark: SparkSession, data_dir: str, values: DataFrame | None = None) -> DataFrame:
     """The Higher-or-Lower bank, written once so every consumer reads the small table."""
-    return write_stage(rates.higher_lower_bank(_expanded(spark, data_dir)), "higher_lower_bank")
+    values = values if values is not None else _series(spark, data_dir)
+    return write_stage(rates.higher_lower_bank(None, values=values), "higher_lower_bank")
+
+
+def _guess_bank(spark: SparkSession, data_dir: str, values: DataFrame | None = None) -> DataFrame:
+    values = values if values is not None else _series(spark, data_dir)
+    return write_stage(rates.guess_bank(_expanded(spark, data_dir), values=values), "guess_bank")
 
 
-def _guess_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_stage(rates.guess_bank(_expanded(spark, data_dir)), "guess_bank")
+def _one_series_bank(spark: SparkSession, data_dir: str, series: rates.Series) -> DataFrame:
+    values = write_stage(rates.all_series_values(_expanded(spark, data_dir), [series]), "series")
+    return rates.higher_lower_bank(None, [series], values)
 
 
 # --- question banks -----------------------------------------------------------
@@ -37,17 +50,17 @@ def build_higher_lower_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hl_growth_by_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions on the share expecting growth, between bottleneck groups."""
-    return rates.higher_lower_bank(_expanded(spark, data_dir), [rates.GROWTH_BY_BOTTLENECK])
+    return _one_series_bank(spark, data_dir, rates.GROWTH_BY_BOTTLENECK)
 
 
 def hl_kimball_by_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions on the share modelling the Kimball way, between architecture trends."""
-    return rates.higher_lower_bank(_expanded(spark, data_dir), [rates.KIMBALL_BY_ARCHITECTURE])
+    return _one_series_bank(spark, data_dir, rates.KIMBALL_BY_ARCHITECTURE)
 
 
 def hl_shrink_by_ai_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions on the share expecting shrinking teams, between AI adoption levels."""
-    return rates.higher_lower_bank(_expanded(spark, data_dir), [rates.SHRINK_BY_AI_ADOPTION])
+    return _one_series_bank(spark, data_dir, rates.SHRINK_BY_AI_ADOPTION)
 
 
 def build_guess_bank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +70,8 @@ def build_guess_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reveal_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every Higher-or-Lower question's reveal chart."""
-    expanded = _expanded(spark, data_dir)
     series = rates.higher_lower_series()
-    values = rates.series_values(rates.group_stats(expanded, series), series)
+    values = write_stage(rates.all_series_values(_expanded(spark, data_dir), series), "series")
     return rates.reveal_rows(rates.comparison_pairs(values), values)
 
 
@@ -91,8 +103,12 @@ def score_guess_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    values = _series(spark, data_dir)
+    events = _events(spark, data_dir)
     return scoring.game_summaries(
-        _events(spark, data_dir), _hl_scored(spark, data_dir), _guess_scored(spark, data_dir)
+        events,
+        scoring.score_higher_lower(events, _hl_bank(spark, data_dir, values)),
+        scoring.score_guesses(events, _guess_bank(spark, data_dir, values)),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from canvass.config import ANSWER_COLUMNS, MULTISELECT_COLUMNS, NORMALIZED_FIELDS
 from canvass.operators import classify, cleaning, merging, quality
 from canvass.plans.sqlparts import clean_sql, options_sql, sql_list
-from canvass.session import new_folder
+from canvass.session import new_folder, write_stage
 from canvass.sources import files
 from canvass.sources.tables import SURVEY_EXPANDED, SURVEY_RESPONSES, read_table, table_path
 
@@ -182,8 +182,11 @@ def classify_unmapped_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     mappings = read_table(spark, data_dir, "response_mappings")
     storage = read_table(spark, data_dir, "storage_mapping")
-    missing = quality.unmapped_texts(_submissions(spark, data_dir), mappings, storage).where(
-        F.col("field").isin(list(NORMALIZED_FIELDS))
+    missing = write_stage(
+        quality.unmapped_texts(_submissions(spark, data_dir), mappings, storage).where(
+            F.col("field").isin(list(NORMALIZED_FIELDS))
+        ),
+        "unmapped",
     )
     suggested = classify.nearest_category(missing.select("field", "text"), classify.variants_of(mappings))
     return suggested.join(missing, ["field", "text"]).select(

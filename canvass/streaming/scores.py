@@ -52,33 +52,35 @@ def advance_games(key, batches: Iterator[pd.DataFrame], group_state: GroupState)
         (player_id, mode, next_turn, answers, score, streak, best, version, pending) = group_state.get
         state = dict(player_id=player_id, mode=mode, next_turn=next_turn, answers=answers, score=score,
                      streak=streak, best_streak=best, version=version)
-        waiting = {int(k): v for k, v in json.loads(pending).items()}
+        waiting = {int(k): v for k, v in json.loads(pending).items()} if pending else {}
     else:
         state = dict(player_id=None, mode=None, next_turn=0, answers=0, score=0, streak=0, best_streak=0, version=0)
         waiting = {}
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if state["player_id"] is None:
-                state["player_id"], state["mode"] = int(row.player_id), row.mode
-            if row.event_type != "answer" or pd.isna(row.turn):
-                continue
-            turn = int(row.turn)
+        if state["player_id"] is None:
+            state["player_id"], state["mode"] = int(pdf["player_id"].iat[0]), pdf["mode"].iat[0]
+        is_answer = (pdf["event_type"] == "answer").to_numpy() & pdf["turn"].notna().to_numpy()
+        turns, matched, success, points = (
+            pdf["turn"].to_numpy(), pdf["matched"].to_numpy(), pdf["success"].to_numpy(), pdf["points"].to_numpy()
+        )
+        for i in is_answer.nonzero()[0]:
+            turn = int(turns[i])
             if turn < state["next_turn"] or turn in waiting:
                 continue
-            points = None if pd.isna(row.points) else int(row.points)
-            waiting[turn] = [bool(row.matched), bool(row.success), points]
+            p = None if pd.isna(points[i]) else int(points[i])
+            waiting[turn] = [bool(matched[i]), bool(success[i]), p]
     while state["next_turn"] in waiting:
         _apply(state, *waiting.pop(state["next_turn"]))
         state["next_turn"] += 1
     state["version"] += 1
     group_state.update(
         (state["player_id"], state["mode"], state["next_turn"], state["answers"], state["score"], state["streak"],
-         state["best_streak"], state["version"], json.dumps(waiting))
+         state["best_streak"], state["version"], json.dumps(waiting) if waiting else "")
     )
     yield pd.DataFrame(
-        [{"game_id": key[0], "player_id": state["player_id"], "mode": state["mode"], "answers": state["answers"],
-          "score": state["score"], "streak": state["streak"], "best_streak": state["best_streak"],
-          "version": state["version"]}]
+        {"game_id": [key[0]], "player_id": [state["player_id"]], "mode": [state["mode"]],
+         "answers": [state["answers"]], "score": [state["score"]], "streak": [state["streak"]],
+         "best_streak": [state["best_streak"]], "version": [state["version"]]}
     )
 
 
