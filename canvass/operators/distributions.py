@@ -55,11 +55,15 @@ def distribution(
     the first ``top_n`` labels remain (shares are computed before the cut).
     """
     selected = select_rows(with_recodes(expanded), selections)
-    counts = label_counts(selected, [dimension])
-    shares = with_total(counts, respondent_total(selected, "_d")).select(
+    return ranked(respondent_shares(selected, dimension), [F.col("respondents").desc(), F.col("label").asc()], top_n)
+
+
+def respondent_shares(df: DataFrame, dimension: str) -> DataFrame:
+    """``(label, respondents, pct)``: distinct ids per non-null label over all ids of ``df``."""
+    counts = label_counts(df, [dimension])
+    return with_total(counts, respondent_total(df, "_d")).select(
         "label", "respondents", pct("respondents", "_d").alias("pct")
     )
-    return ranked(shares, [F.col("respondents").desc(), F.col("label").asc()], top_n)
 
 
 def ordinal_distribution(
