@@ -49,16 +49,17 @@ def respondent_base(expanded: DataFrame, id_col: str = "id") -> DataFrame:
     """One row per respondent: every column but the three multi-selects.
 
     Those columns are constant within an id, so any row of the id stands for
-    it; ``dropDuplicates`` keeps one row per id with partial deduplication
-    before the shuffle.
+    it; we take the smallest, so the result is the same on every run even
+    when a respondent's rows disagree.  The minimum aggregates map-side.
     """
-    kept = [c for c in expanded.columns if c not in MULTISELECT_COLUMNS]
-    return expanded.select(*kept).dropDuplicates([id_col])
+    kept = [c for c in expanded.columns if c not in MULTISELECT_COLUMNS and c != id_col]
+    return one_per_id(expanded, kept, id_col)
 
 
 def one_per_id(expanded: DataFrame, columns: list, id_col: str = "id") -> DataFrame:
-    """One row per id holding ``columns`` (taken from any of the id's rows)."""
-    return expanded.select(id_col, *columns).dropDuplicates([id_col])
+    """One row per id holding ``columns``, from the id's smallest row."""
+    first = expanded.groupBy(id_col).agg(F.min(F.struct(*columns)).alias("_r"))
+    return first.select(id_col, *[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
 def grain_violations(expanded: DataFrame, id_col: str = "id") -> DataFrame:

@@ -41,7 +41,11 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def answers(events: DataFrame, mode: str) -> DataFrame:
-    return events.where((F.col("event_type") == "answer") & (F.col("mode") == mode))
+    """Answer events of one mode.  An answer without a turn cannot be placed in
+    the game's order, so it is left out (the live scorer ignores it too)."""
+    return events.where(
+        (F.col("event_type") == "answer") & (F.col("mode") == mode) & F.col("turn").isNotNull()
+    )
 
 
 def _streaks(df: DataFrame, success: str) -> DataFrame:

@@ -383,11 +383,25 @@ _BASE_COLUMNS = [
     "num_focuses", "num_pains",
 ]
 
-RESPONDENT_BASE_SQL = f"SELECT DISTINCT {', '.join(_BASE_COLUMNS)} FROM survey_expanded"
+def _smallest_row_sql(columns: list, source: str = "survey_expanded") -> str:
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in columns)
+    return (
+        f"SELECT id, {', '.join(columns)} FROM {source} "
+        f"QUALIFY row_number() OVER (PARTITION BY id ORDER BY {order}) = 1"
+    )
+
 
-RECODE_ARCHITECTURE_SQL = f"SELECT DISTINCT id, architecture_trend, architecture_clean FROM ({recodes_sql()})"
+RESPONDENT_BASE_SQL = _smallest_row_sql(_BASE_COLUMNS[1:])
 
-BUCKET_EDUCATION_SQL = f"SELECT DISTINCT id, education_topic, education_clean FROM ({recodes_sql()})"
+RECODE_ARCHITECTURE_SQL = (
+    f"SELECT id, architecture_trend, architecture_clean FROM ({recodes_sql()}) "
+    "QUALIFY row_number() OVER (PARTITION BY id ORDER BY architecture_trend ASC NULLS FIRST) = 1"
+)
+
+BUCKET_EDUCATION_SQL = (
+    f"SELECT id, education_topic, education_clean FROM ({recodes_sql()}) "
+    "QUALIFY row_number() OVER (PARTITION BY id ORDER BY education_topic ASC NULLS FIRST) = 1"
+)
 
 
 def _invariants_sql() -> str:

@@ -286,7 +286,7 @@ j AS (SELECT e.game_id, e.player_id, e.turn, e.series_id, e.anchor_label, e.comp
              coalesce(e.said_higher = coalesce(b.compare_value >= b.anchor_value, false), false) AS correct
       FROM e JOIN bank b ON e.series_id = b.series_id AND e.anchor_label = b.anchor_label
                         AND e.compare_label = b.compare_label
-      WHERE e.event_type = 'answer' AND e.mode = 'higher_lower'),
+      WHERE e.event_type = 'answer' AND e.mode = 'higher_lower' AND e.turn IS NOT NULL),
 n AS (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY turn) AS answered FROM j),
 m AS (SELECT *, max(CASE WHEN NOT correct THEN answered END) OVER (PARTITION BY game_id ORDER BY turn
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_miss FROM n),
@@ -310,7 +310,7 @@ bank AS ({BUILD_GUESS_BANK_SQL}),
 j AS (SELECT e.game_id, e.player_id, e.turn, e.question_no, b.answer AS actual, e.guess,
              abs(CAST(e.guess AS DOUBLE) - b.answer) AS error
       FROM e JOIN bank b ON e.question_no = b.question_no
-      WHERE e.event_type = 'answer' AND e.mode = 'guess'),
+      WHERE e.event_type = 'answer' AND e.mode = 'guess' AND e.turn IS NOT NULL),
 p AS (SELECT *, CASE WHEN error <= 2 THEN 100 WHEN error <= 5 THEN 75 WHEN error <= 10 THEN 50
                      WHEN error <= 20 THEN 25 WHEN error <= 25 THEN 10 ELSE 0 END AS points FROM j),
 n AS (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY turn) AS answered FROM p),
