@@ -187,8 +187,10 @@ def series_values(stats: DataFrame, series: list) -> DataFrame:
         .select("series_id", "position", "label", value.alias("value"))
     )
 
-    observed = stats.where(~F.col("series_id").isin(listed_ids))
     orders = {s.series_id: s.order for s in series if not s.groups}
+    if not orders:
+        return listed
+    observed = stats.where(~F.col("series_id").isin(listed_ids))
     limits = {s.series_id: s.limit for s in series if not s.groups and s.limit}
     by = Window.partitionBy("series_id")
     ranks = {

@@ -15,6 +15,7 @@ from canvass.config import (
     DISTRIBUTION_DIMENSIONS,
     FACETS,
     MULTISELECT_COLUMNS,
+    ORDINAL_LEVELS,
     PAIN_PAIR_PRESETS,
 )
 from canvass.operators import cohorts, crosstab, panels, respondents, selection
@@ -146,6 +147,97 @@ def expanded_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     return respondents.grain_violations(_expanded(spark, data_dir))
 
 
+
+# --- the dashboard's sixteen charts, one job each -----------------------------
+
+def _chart(spark: SparkSession, data_dir: str, column: str, top_n: int | None = None) -> DataFrame:
+    return dist.distribution(_expanded(spark, data_dir), column, top_n=top_n)
+
+
+def _ordinal_chart(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    levels = {column: ORDINAL_LEVELS[column]}
+    return dist.ordinal_distribution(_expanded(spark, data_dir), levels).drop("dimension")
+
+
+def dist_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten normalised roles."""
+    return _chart(spark, data_dir, "role_clean", 10)
+
+
+def dist_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industries."""
+    return _chart(spark, data_dir, "industry")
+
+
+def dist_org_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organisation sizes in size order."""
+    return _ordinal_chart(spark, data_dir, "org_size")
+
+
+def dist_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions."""
+    return _chart(spark, data_dir, "region")
+
+
+def dist_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage categories."""
+    return _chart(spark, data_dir, "Category")
+
+
+def dist_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Architecture trends in the five dashboard labels."""
+    return _chart(spark, data_dir, "architecture_clean")
+
+
+def dist_orchestration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top twelve orchestration categories."""
+    return _chart(spark, data_dir, "orchestration_clean", 12)
+
+
+def dist_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team growth outlook in level order."""
+    return _ordinal_chart(spark, data_dir, "team_growth_2026")
+
+
+def dist_ai_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AI usage frequency in level order."""
+    return _ordinal_chart(spark, data_dir, "ai_usage_frequency")
+
+
+def dist_ai_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AI adoption stages."""
+    return _chart(spark, data_dir, "ai_adoption")
+
+
+def dist_ai_helps_with(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What AI helps with (multi-select: shares can sum past 100)."""
+    return _chart(spark, data_dir, "ai_helps_with")
+
+
+def dist_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modeling approach categories."""
+    return _chart(spark, data_dir, "modeling_clean")
+
+
+def dist_pain_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modeling pain points (multi-select)."""
+    return _chart(spark, data_dir, "modeling_pain_points")
+
+
+def dist_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Education topics: the seven main ones and Other."""
+    return _chart(spark, data_dir, "education_clean")
+
+
+def dist_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Biggest bottleneck categories."""
+    return _chart(spark, data_dir, "bottleneck_clean")
+
+
+def dist_team_focus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team focus (multi-select)."""
+    return _chart(spark, data_dir, "team_focus")
+
 # --- SQL stating the results above -------------------------------------------
 
 SELECTED = f"SELECT * FROM ({recodes_sql()}) WHERE {selection_sql()}"
@@ -429,6 +521,48 @@ def _invariants_sql() -> str:
 EXPANDED_INVARIANTS_SQL = _invariants_sql()
 
 
+def _chart_sql(column: str, top_n: int | None = None) -> str:
+    cut = f"WHERE position <= {top_n}" if top_n else ""
+    return f"""
+WITH s AS ({SELECTED}),
+d AS (SELECT count(DISTINCT id) AS d FROM s),
+c AS (SELECT CAST({column} AS VARCHAR) AS label, count(DISTINCT id) AS respondents FROM s
+      WHERE {column} IS NOT NULL GROUP BY 1),
+r AS (SELECT label, respondents, {pct_sql('respondents', 'd')} AS pct,
+             CAST(row_number() OVER (ORDER BY respondents DESC, label) AS INTEGER) AS position FROM c, d)
+SELECT * FROM r {cut}
+"""
+
+
+def _ordinal_chart_sql(column: str) -> str:
+    return f"""
+WITH s AS ({SELECTED}),
+d AS (SELECT count(DISTINCT id) AS d FROM s),
+c AS (SELECT {column} AS label, count(DISTINCT id) AS respondents FROM s WHERE {column} IS NOT NULL GROUP BY 1)
+SELECT label, respondents, {pct_sql('respondents', 'd')} AS pct,
+       CAST(NULLIF(list_position([{sql_list(ORDINAL_LEVELS[column])}], label), 0) AS INTEGER) AS position
+FROM c, d
+"""
+
+
+DIST_ROLE_SQL = _chart_sql("role_clean", 10)
+DIST_INDUSTRY_SQL = _chart_sql("industry")
+DIST_ORG_SIZE_SQL = _ordinal_chart_sql("org_size")
+DIST_REGION_SQL = _chart_sql("region")
+DIST_STORAGE_SQL = _chart_sql("Category")
+DIST_ARCHITECTURE_SQL = _chart_sql("architecture_clean")
+DIST_ORCHESTRATION_SQL = _chart_sql("orchestration_clean", 12)
+DIST_GROWTH_SQL = _ordinal_chart_sql("team_growth_2026")
+DIST_AI_FREQUENCY_SQL = _ordinal_chart_sql("ai_usage_frequency")
+DIST_AI_ADOPTION_SQL = _chart_sql("ai_adoption")
+DIST_AI_HELPS_WITH_SQL = _chart_sql("ai_helps_with")
+DIST_MODELING_SQL = _chart_sql("modeling_clean")
+DIST_PAIN_POINTS_SQL = _chart_sql("modeling_pain_points")
+DIST_EDUCATION_SQL = _chart_sql("education_clean")
+DIST_BOTTLENECK_SQL = _chart_sql("bottleneck_clean")
+DIST_TEAM_FOCUS_SQL = _chart_sql("team_focus")
+
+
 # Jobs of this module, by name.
 JOBS = [
     "dimension_distribution",
@@ -453,4 +587,20 @@ JOBS = [
     "recode_architecture",
     "bucket_education",
     "expanded_invariants",
+    "dist_role",
+    "dist_industry",
+    "dist_org_size",
+    "dist_region",
+    "dist_storage",
+    "dist_architecture",
+    "dist_orchestration",
+    "dist_growth",
+    "dist_ai_frequency",
+    "dist_ai_adoption",
+    "dist_ai_helps_with",
+    "dist_modeling",
+    "dist_pain_points",
+    "dist_education",
+    "dist_bottleneck",
+    "dist_team_focus",
 ]

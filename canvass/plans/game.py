@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canvass.config import DECK_SEED, HL_BOTTLENECKS, HL_ROLES, ORG_SIZE_LEVELS
 from canvass.operators import rates, scoring
@@ -80,6 +81,108 @@ def deal_higher_lower_deck(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.deal_deck(_events(spark, data_dir), _hl_bank(spark, data_dir), DECK_SEED)
 
 
+
+# --- the game's question families and guess questions, one job each ---------
+
+def _family(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
+    series = [x for x in rates.higher_lower_series() if x.series_id.startswith(prefix)]
+    values = write_stage(rates.all_series_values(_expanded(spark, data_dir), series), "series")
+    return rates.higher_lower_bank(None, series, values)
+
+
+def hl_bottleneck_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions on four bottlenecks' shares, between four roles."""
+    return _family(spark, data_dir, "bottleneck_by_role:")
+
+
+def hl_fires_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions on the firefighting share, between industries."""
+    return _family(spark, data_dir, "fires_by_industry")
+
+
+def hl_adhoc_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions on the ad-hoc modelling share, between industries."""
+    return _family(spark, data_dir, "adhoc_by_industry")
+
+
+def hl_no_orchestration_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions on the share without orchestration, between organisation sizes."""
+    return _family(spark, data_dir, "no_orchestration_by_size")
+
+
+def hl_leadership_by_management(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions on the lack-of-leadership share, between managers and the rest."""
+    return _family(spark, data_dir, "leadership_by_management")
+
+
+def hl_daily_ai_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions on the daily AI share, between industries."""
+    return _family(spark, data_dir, "daily_ai_by_industry")
+
+
+def hl_fires_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions on the firefighting share, between organisation sizes."""
+    return _family(spark, data_dir, "fires_by_size")
+
+
+def _question(spark: SparkSession, data_dir: str, number: int) -> DataFrame:
+    return rates.guess_bank(_expanded(spark, data_dir)).where(F.col("question_no") == number)
+
+
+def guess_daily_ai(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share using AI daily, with the five usage levels."""
+    return _question(spark, data_dir, 1)
+
+
+def guess_fires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of firefighting teams, with the share by industry."""
+    return _question(spark, data_dir, 2)
+
+
+def guess_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share naming legacy systems their bottleneck, with the top seven bottlenecks."""
+    return _question(spark, data_dir, 3)
+
+
+def guess_enterprise_no_orchestration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the largest organisations without orchestration, by size."""
+    return _question(spark, data_dir, 4)
+
+
+def guess_healthcare_adhoc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of healthcare respondents modelling ad hoc, by industry."""
+    return _question(spark, data_dir, 5)
+
+
+def guess_shrink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share expecting their team to shrink, with the four outlooks."""
+    return _question(spark, data_dir, 6)
+
+
+def guess_modeling_well(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share saying modelling is going well, with every pain point."""
+    return _question(spark, data_dir, 7)
+
+
+def guess_manufacturing_fires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of manufacturing teams firefighting, by industry."""
+    return _question(spark, data_dir, 8)
+
+
+def guess_talent_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth outlook of those short of talent, by bottleneck."""
+    return _question(spark, data_dir, 9)
+
+
+def guess_managers_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Managers naming lack of leadership, against everyone else."""
+    return _question(spark, data_dir, 10)
+
+
+def guess_ai_platform_shrink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrinking teams among internal AI platform builders, by AI adoption."""
+    return _question(spark, data_dir, 11)
+
 # --- scoring ------------------------------------------------------------------
 
 def _hl_scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,6 +380,42 @@ def _guess_sql() -> str:
 
 BUILD_GUESS_BANK_SQL = _guess_sql()
 
+HL_BOTTLENECK_BY_ROLE_SQL = f"SELECT * FROM ({BUILD_HIGHER_LOWER_BANK_SQL}) WHERE series_id LIKE 'bottleneck_by_role:%'"
+
+HL_FIRES_BY_INDUSTRY_SQL = f"SELECT * FROM ({BUILD_HIGHER_LOWER_BANK_SQL}) WHERE series_id = 'fires_by_industry'"
+
+HL_ADHOC_BY_INDUSTRY_SQL = f"SELECT * FROM ({BUILD_HIGHER_LOWER_BANK_SQL}) WHERE series_id = 'adhoc_by_industry'"
+
+HL_NO_ORCHESTRATION_BY_SIZE_SQL = f"SELECT * FROM ({BUILD_HIGHER_LOWER_BANK_SQL}) WHERE series_id = 'no_orchestration_by_size'"
+
+HL_LEADERSHIP_BY_MANAGEMENT_SQL = f"SELECT * FROM ({BUILD_HIGHER_LOWER_BANK_SQL}) WHERE series_id = 'leadership_by_management'"
+
+HL_DAILY_AI_BY_INDUSTRY_SQL = f"SELECT * FROM ({BUILD_HIGHER_LOWER_BANK_SQL}) WHERE series_id = 'daily_ai_by_industry'"
+
+HL_FIRES_BY_SIZE_SQL = f"SELECT * FROM ({BUILD_HIGHER_LOWER_BANK_SQL}) WHERE series_id = 'fires_by_size'"
+
+GUESS_DAILY_AI_SQL = f"SELECT * FROM ({BUILD_GUESS_BANK_SQL}) WHERE question_no = 1"
+
+GUESS_FIRES_SQL = f"SELECT * FROM ({BUILD_GUESS_BANK_SQL}) WHERE question_no = 2"
+
+GUESS_LEGACY_SQL = f"SELECT * FROM ({BUILD_GUESS_BANK_SQL}) WHERE question_no = 3"
+
+GUESS_ENTERPRISE_NO_ORCHESTRATION_SQL = f"SELECT * FROM ({BUILD_GUESS_BANK_SQL}) WHERE question_no = 4"
+
+GUESS_HEALTHCARE_ADHOC_SQL = f"SELECT * FROM ({BUILD_GUESS_BANK_SQL}) WHERE question_no = 5"
+
+GUESS_SHRINK_SQL = f"SELECT * FROM ({BUILD_GUESS_BANK_SQL}) WHERE question_no = 6"
+
+GUESS_MODELING_WELL_SQL = f"SELECT * FROM ({BUILD_GUESS_BANK_SQL}) WHERE question_no = 7"
+
+GUESS_MANUFACTURING_FIRES_SQL = f"SELECT * FROM ({BUILD_GUESS_BANK_SQL}) WHERE question_no = 8"
+
+GUESS_TALENT_GROWTH_SQL = f"SELECT * FROM ({BUILD_GUESS_BANK_SQL}) WHERE question_no = 9"
+
+GUESS_MANAGERS_LEADERSHIP_SQL = f"SELECT * FROM ({BUILD_GUESS_BANK_SQL}) WHERE question_no = 10"
+
+GUESS_AI_PLATFORM_SHRINK_SQL = f"SELECT * FROM ({BUILD_GUESS_BANK_SQL}) WHERE question_no = 11"
+
 EVENTS = "SELECT DISTINCT * FROM game_events"
 
 HL_SCORED = f"""
@@ -399,4 +538,22 @@ JOBS = [
     "top_players",
     "player_stats",
     "approx_score_quantiles",
+    "hl_bottleneck_by_role",
+    "hl_fires_by_industry",
+    "hl_adhoc_by_industry",
+    "hl_no_orchestration_by_size",
+    "hl_leadership_by_management",
+    "hl_daily_ai_by_industry",
+    "hl_fires_by_size",
+    "guess_daily_ai",
+    "guess_fires",
+    "guess_legacy",
+    "guess_enterprise_no_orchestration",
+    "guess_healthcare_adhoc",
+    "guess_shrink",
+    "guess_modeling_well",
+    "guess_manufacturing_fires",
+    "guess_talent_growth",
+    "guess_managers_leadership",
+    "guess_ai_platform_shrink",
 ]

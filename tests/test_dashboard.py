@@ -43,3 +43,11 @@ MORE = [
 @pytest.mark.parametrize("job,sql,columns", MORE, ids=[c[0].__name__ for c in MORE])
 def test_more_matches_sql(spark, sf001, duck001, job, sql, columns):
     assert_same(job(spark, sf001), duck001, sql, columns)
+
+CHARTS = [n for n in q.JOBS if n.startswith("dist_")]
+
+
+@pytest.mark.parametrize("name", CHARTS)
+def test_chart_matches_sql(spark, sf001, duck001, name):
+    assert_same(getattr(q, name)(spark, sf001), duck001, getattr(q, name.upper() + "_SQL"),
+                ["label", "respondents", "pct", "position"])

@@ -35,3 +35,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql,columns", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, duck001, job, sql, columns):
     assert_same(job(spark, sf001), duck001, sql, columns)
+
+SINGLE = [n for n in q.JOBS if n.startswith("guess_") and n != "guess_question_error"] + [
+    n for n in q.JOBS if n.startswith("hl_") and n not in ("hl_growth_by_bottleneck", "hl_kimball_by_architecture",
+                                                           "hl_shrink_by_ai_adoption")
+]
+
+
+@pytest.mark.parametrize("name", SINGLE)
+def test_single_family_or_question_matches_sql(spark, sf001, duck001, name):
+    assert_same(getattr(q, name)(spark, sf001), duck001, getattr(q, name.upper() + "_SQL"))
