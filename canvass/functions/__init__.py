@@ -7,5 +7,6 @@ from canvass.functions.core import (
     pct,
     trim_text,
     clean_text,
+    format_metric,
     whole_pct,
 )

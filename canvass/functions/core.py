@@ -76,3 +76,16 @@ def pair_list(arr) -> Column:
         )
     )
     return F.when(F.size(a) >= 2, F.array_join(F.array_sort(pairs), PAIR_LIST_SEPARATOR))
+
+
+def format_metric(c, style: str = "pct1") -> Column:
+    """Report label of a number: ``pct0`` (``42%``), ``pct1`` (``42.5%``) or
+    ``count`` (``1,234``).  Percentages are rounded half to even first."""
+    x = _col(c)
+    if style == "pct0":
+        return F.format_string("%.0f%%", F.rint(x))
+    if style == "pct1":
+        return F.format_string("%.1f%%", F.rint(x * 10) / 10)
+    if style == "count":
+        return F.format_number(x, 0)
+    raise ValueError(f"unknown style {style!r}")

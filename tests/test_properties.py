@@ -211,3 +211,25 @@ def test_classifier_recovers_held_out_variants(spark, sf001):
     )
     assert total > 20
     assert right / total >= 0.5 and right > majority, (right, total, majority)
+
+
+def test_csv_reader_can_read_missing_value_tokens_as_null(spark):
+    folder = tempfile.mkdtemp(prefix="canvass-csv-")
+    with open(os.path.join(folder, "part.csv"), "w") as f:
+        f.write('id,role,flag\n1,N/A,true\n2,None,false\n3,Data Engineer,true\n')
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("role", T.StringType()),
+                           T.StructField("flag", T.BooleanType())])
+    plain = sorted(r["role"] for r in files.read_csv(spark, folder, schema).collect())
+    assert plain == ["Data Engineer", "N/A", "None"]
+    nulled = files.read_csv(spark, folder, schema, files.PANDAS_NA_TOKENS)
+    assert sorted((r["id"], r["role"]) for r in nulled.collect()) == [(1, None), (2, None), (3, "Data Engineer")]
+
+
+def test_format_metric(spark):
+    from canvass.functions import format_metric
+
+    df = spark.createDataFrame([(6.25, 1234567.0)], "p double, n double")
+    row = df.select(format_metric("p", "pct1"), format_metric("p", "pct0"), format_metric("n", "count")).first()
+    assert tuple(row) == ("6.2%", "6%", "1,234,567")
