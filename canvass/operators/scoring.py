@@ -35,9 +35,22 @@ def _running():
     return _game().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event; a redelivered event repeats its whole row."""
-    return events.dropDuplicates(["event_id"])
+# Columns the scorers read.
+SCORING_COLUMNS = [
+    "event_id", "player_id", "game_id", "mode", "event_type", "turn", "series_id", "anchor_label",
+    "compare_label", "said_higher", "question_no", "guess", "event_ts",
+]
+
+
+def distinct_events(events: DataFrame, columns: list | None = None) -> DataFrame:
+    """One row per event, keeping ``columns`` (default: all).
+
+    A redelivered event repeats its whole row, so deduplicating whole rows of
+    the needed columns (event id included) equals deduplicating by event id,
+    and it aggregates on keys only, which is cheaper than keeping the first
+    of every other column.
+    """
+    return (events.select(*columns) if columns else events).distinct()
 
 
 def answers(events: DataFrame, mode: str) -> DataFrame:
@@ -48,67 +61,118 @@ def answers(events: DataFrame, mode: str) -> DataFrame:
     )
 
 
-def _streaks(df: DataFrame, success: str) -> DataFrame:
-    """Add streak (consecutive successes ending here), best_streak and answered."""
-    idx = F.row_number().over(_game())
-    df = df.withColumn("answered", idx.cast("long"))
-    last_miss = F.max(F.when(~F.col(success), F.col("answered"))).over(_running())
+def by_game(events: DataFrame, columns: list | None = None) -> DataFrame:
+    """Distinct events hash-partitioned by game.
+
+    This is the only shuffle of the event log in scoring: the deduplication
+    (on whole rows, game id among them), the per-game window and per-game
+    aggregates are all satisfied by partitioning on the game id.
+    """
+    cols = columns or SCORING_COLUMNS
+    return _with_columns(events).select(*cols).repartition("game_id").distinct()
+
+
+def _with_columns(events: DataFrame) -> DataFrame:
+    """Add any scoring column the log lacks, as nulls of the declared type."""
+    from canvass.sources.tables import GAME_EVENTS
+
+    types = {f.name: f.dataType for f in GAME_EVENTS.fields}
+    missing = [c for c in SCORING_COLUMNS if c not in events.columns]
+    return events.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in missing])
+
+
+def score_events(events: DataFrame, hl_bank: DataFrame | None, guess_bank: DataFrame | None) -> DataFrame:
+    """Every event of every game with its judgement and running counters.
+
+    An answer is scored when it has a turn and matches a bank question of its
+    mode; other events (starts, unmatched answers) pass through unscored and
+    change no counter.  Columns added: scored, correct (Higher-or-Lower),
+    actual, error, points, streak, score, best_streak, answered.
+    """
+    keys = ["series_id", "anchor_label", "compare_label"]
+    df = _with_columns(events)
+    is_answer = (F.col("event_type") == "answer") & F.col("turn").isNotNull()
+    if hl_bank is not None:
+        hl = bounded(hl_bank.select(*keys, "anchor_value", "compare_value", F.lit(True).alias("_in_hl")))
+        df = df.join(hl, keys, "left")
+    else:
+        df = df.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
+                              [("anchor_value", "double"), ("compare_value", "double"), ("_in_hl", "boolean")]])
+    if guess_bank is not None:
+        gb = bounded(guess_bank.select("question_no", F.col("answer").alias("actual"), F.lit(True).alias("_in_g")))
+        df = df.join(gb, "question_no", "left")
+    else:
+        df = df.select("*", F.lit(None).cast("double").alias("actual"), F.lit(None).cast("boolean").alias("_in_g"))
+    is_hl, is_guess = F.col("mode") == HIGHER_LOWER, F.col("mode") == GUESS
+    scored = is_answer & ((is_hl & F.coalesce("_in_hl", F.lit(False))) | (is_guess & F.coalesce("_in_g", F.lit(False))))
+    correct = judge_higher_lower(F.col("said_higher"), F.col("anchor_value"), F.col("compare_value"))
+    error = F.abs(F.col("guess").cast("double") - F.col("actual"))
+    df = df.select(
+        *[c for c in df.columns if c not in ("_in_hl", "_in_g")],
+        scored.alias("scored"),
+        F.when(scored & is_hl, correct).alias("correct"),
+        F.when(scored & is_guess, error).alias("error"),
+        F.when(scored & is_guess, guess_points(error)).alias("_guess_points"),
+    )
+    success = F.when(is_hl, F.col("correct")).otherwise(F.col("_guess_points") >= 50)
+    running = _running()
+    df = df.withColumn("answered", F.count_if("scored").over(running))
+    last_miss = F.max(F.when(F.col("scored") & ~success, F.col("answered"))).over(running)
     df = df.withColumn(
-        "streak", F.when(F.col(success), F.col("answered") - F.coalesce(last_miss, F.lit(0))).otherwise(0).cast("long")
+        "streak",
+        F.when(F.col("scored") & success, F.col("answered") - F.coalesce(last_miss, F.lit(0))).otherwise(0).cast("long"),
     )
-    return df.withColumn("best_streak", F.max("streak").over(_running()))
+    points = F.when(is_hl, higher_lower_points(F.col("correct"), F.col("streak"))).otherwise(F.col("_guess_points"))
+    df = df.withColumn("points", F.when(F.col("scored"), points).otherwise(0).cast("long"))
+    return df.select(
+        "*",
+        F.sum("points").over(running).alias("score"),
+        F.coalesce(F.max(F.when(F.col("scored"), F.col("streak"))).over(running), F.lit(0)).alias("best_streak"),
+    ).drop("_guess_points")
 
 
 def score_higher_lower(events: DataFrame, bank: DataFrame) -> DataFrame:
     """Judge and score every Higher-or-Lower answer matching a bank question."""
-    keys = ["series_id", "anchor_label", "compare_label"]
-    judged = answers(events, HIGHER_LOWER).join(
-        bounded(bank.select(*keys, "anchor_value", "compare_value")), keys
-    ).withColumn("correct", judge_higher_lower(F.col("said_higher"), F.col("anchor_value"), F.col("compare_value")))
-    scored = _streaks(judged, "correct")
-    scored = scored.withColumn("points", higher_lower_points(F.col("correct"), F.col("streak")))
-    return scored.select(
-        "game_id", "player_id", "turn", "correct", "points", "streak",
-        F.sum("points").over(_running()).alias("score"),
-        "best_streak", "answered", streak_tier(F.col("streak")).alias("tier"),
-        *keys,
+    scored = score_events(by_game(events), bank, None)
+    return scored.where(F.col("scored") & (F.col("mode") == HIGHER_LOWER)).select(
+        "game_id", "player_id", "turn", "correct", "points", "streak", "score", "best_streak", "answered",
+        streak_tier(F.col("streak")).alias("tier"), "series_id", "anchor_label", "compare_label",
     )
 
 
 def score_guesses(events: DataFrame, bank: DataFrame) -> DataFrame:
     """Score every Guess-the-Number answer by its distance from the true share."""
-    judged = answers(events, GUESS).join(
-        bounded(bank.select("question_no", F.col("answer").alias("actual"))), "question_no"
-    )
-    error = F.abs(F.col("guess").cast("double") - F.col("actual"))
-    judged = judged.withColumn("error", error).withColumn("points", guess_points(F.col("error")))
-    judged = judged.withColumn("good", F.col("points") >= 50)
-    scored = _streaks(judged, "good")
-    return scored.select(
+    scored = score_events(by_game(events), None, bank)
+    return scored.where(F.col("scored") & (F.col("mode") == GUESS)).select(
         "game_id", "player_id", "turn", "question_no", "actual", "error", "points",
-        guess_reaction(F.col("points")).alias("reaction"), "streak",
-        F.sum("points").over(_running()).alias("score"), "best_streak", "answered", "guess",
+        guess_reaction(F.col("points")).alias("reaction"), "streak", "score", "best_streak", "answered", "guess",
     )
 
 
-def game_summaries(events: DataFrame, hl_scored: DataFrame, guess_scored: DataFrame) -> DataFrame:
-    """Final score, answers, last and best streak of every game; grades for guess games."""
-    games = events.groupBy("game_id").agg(F.min("player_id").alias("player_id"), F.min("mode").alias("mode"))
-    cols = ["game_id", "turn", "points", "streak"]
-    scored = hl_scored.select(*cols).unionByName(guess_scored.select(*cols))
+def game_summaries(scored: DataFrame, with_times: bool = False) -> DataFrame:
+    """Final score, answers, last and best streak of every game; grades for guess games.
+
+    ``scored`` is the output of ``score_events``: every event of every game,
+    so games without a scored answer are kept with zeros.  It is partitioned
+    by game already, so this aggregation needs no shuffle.  ``with_times``
+    adds the game's first and last event time.
+    """
+    times = [F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen")] if with_times else []
     totals = scored.groupBy("game_id").agg(
-        F.count("*").alias("answers"),
+        *times,
+        F.min("player_id").alias("player_id"),
+        F.min("mode").alias("mode"),
+        F.count_if("scored").alias("answers"),
         F.sum("points").alias("score"),
-        F.max_by("streak", "turn").alias("last_streak"),
-        F.max("streak").alias("best_streak"),
+        F.max_by(F.when(F.col("scored"), F.col("streak")), F.when(F.col("scored"), F.col("turn"))).alias("last_streak"),
+        F.max("best_streak").alias("best_streak"),
     )
-    joined = games.join(totals, "game_id", "left")
     zero = F.lit(0).cast("long")
-    n = F.coalesce("answers", zero)
-    score = F.coalesce("score", zero)
+    n = F.col("answers")
+    score = F.col("score")
     is_guess = F.col("mode") == GUESS
     avg = F.when(is_guess, F.try_divide(score, F.when(n > 0, n)))
-    return joined.select(
+    return totals.select(
         "game_id", "player_id", "mode",
         n.alias("answers"), score.alias("score"),
         F.coalesce("last_streak", zero).alias("last_streak"),
@@ -116,6 +180,7 @@ def game_summaries(events: DataFrame, hl_scored: DataFrame, guess_scored: DataFr
         F.when(is_guess, F.lit(GUESS_QUESTIONS * GUESS_MAX_POINTS).cast("long")).alias("max_score"),
         avg.cast("double").alias("avg_points"),
         F.when(is_guess & (n >= GUESS_QUESTIONS), grade(avg)).alias("grade"),
+        *(["first_seen", "last_seen"] if with_times else []),
     )
 
 
@@ -165,7 +230,8 @@ def leaderboard(summaries: DataFrame, k: int = 10, modes: list = GAME_MODES) ->
     )
 
 
-def player_stats(events: DataFrame, summaries: DataFrame) -> DataFrame:
+def player_stats(summaries: DataFrame) -> DataFrame:
+    """Career statistics per player from game summaries that carry event times."""
     careers = summaries.groupBy("player_id").agg(
         F.count_if(F.col("mode") == HIGHER_LOWER).alias("hl_games"),
         F.count_if(F.col("mode") == GUESS).alias("guess_games"),
@@ -173,9 +239,10 @@ def player_stats(events: DataFrame, summaries: DataFrame) -> DataFrame:
         F.max(F.when(F.col("mode") == HIGHER_LOWER, F.col("score"))).alias("best_hl_score"),
         F.max(F.when(F.col("mode") == GUESS, F.col("score"))).alias("best_guess_score"),
         F.max("best_streak").alias("best_streak"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
-    seen = events.groupBy("player_id").agg(F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen"))
-    return careers.join(seen, "player_id").select(
+    return careers.select(
         "player_id", "hl_games", "guess_games", "answers", "best_hl_score", "best_guess_score",
         F.coalesce("best_streak", F.lit(0).cast("long")).alias("best_streak"), "first_seen", "last_seen",
     )

@@ -16,29 +16,32 @@ def _expanded(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "survey_expanded")
 
 
+def _raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "game_events")
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.distinct_events(read_table(spark, data_dir, "game_events"))
+    """Distinct events with the columns the scorers read."""
+    return scoring.distinct_events(_raw_events(spark, data_dir), scoring.SCORING_COLUMNS)
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values of every game series from one scan, written once: it is tiny and
-    feeds several branches of each bank."""
-    return write_stage(rates.all_series_values(_expanded(spark, data_dir)), "series")
+    """Values of every game series from one scan (the group counts are staged)."""
+    return rates.all_series_values(_expanded(spark, data_dir))
 
 
 def _hl_bank(spark: SparkSession, data_dir: str, values: DataFrame | None = None) -> DataFrame:
-    """The Higher-or-Lower bank, written once so every consumer reads the small table."""
     values = values if values is not None else _series(spark, data_dir)
-    return write_stage(rates.higher_lower_bank(None, values=values), "higher_lower_bank")
+    return rates.higher_lower_bank(None, values=values)
 
 
 def _guess_bank(spark: SparkSession, data_dir: str, values: DataFrame | None = None) -> DataFrame:
     values = values if values is not None else _series(spark, data_dir)
-    return write_stage(rates.guess_bank(_expanded(spark, data_dir), values=values), "guess_bank")
+    return rates.guess_bank(_expanded(spark, data_dir), values=values)
 
 
 def _one_series_bank(spark: SparkSession, data_dir: str, series: rates.Series) -> DataFrame:
-    values = write_stage(rates.all_series_values(_expanded(spark, data_dir), [series]), "series")
+    values = rates.all_series_values(_expanded(spark, data_dir), [series])
     return rates.higher_lower_bank(None, [series], values)
 
 
@@ -46,7 +49,7 @@ def _one_series_bank(spark: SparkSession, data_dir: str, series: rates.Series) -
 
 def build_higher_lower_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ordered group pairs of the ten game series, written as the game's bank."""
-    return _hl_bank(spark, data_dir)
+    return write_stage(_hl_bank(spark, data_dir), "higher_lower_bank")
 
 
 def hl_growth_by_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +69,12 @@ def hl_shrink_by_ai_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_guess_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven Guess-the-Number questions, written as the game's bank."""
-    return _guess_bank(spark, data_dir)
+    return write_stage(_guess_bank(spark, data_dir), "guess_bank")
 
 
 def reveal_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every Higher-or-Lower question's reveal chart."""
-    series = rates.higher_lower_series()
-    values = write_stage(rates.all_series_values(_expanded(spark, data_dir), series), "series")
+    values = rates.all_series_values(_expanded(spark, data_dir), rates.higher_lower_series())
     return rates.reveal_rows(rates.comparison_pairs(values), values)
 
 
@@ -86,7 +88,7 @@ def deal_higher_lower_deck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _family(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
     series = [x for x in rates.higher_lower_series() if x.series_id.startswith(prefix)]
-    values = write_stage(rates.all_series_values(_expanded(spark, data_dir), series), "series")
+    values = rates.all_series_values(_expanded(spark, data_dir), series)
     return rates.higher_lower_bank(None, series, values)
 
 
@@ -186,11 +188,11 @@ def guess_ai_platform_shrink(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- scoring ------------------------------------------------------------------
 
 def _hl_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_higher_lower(_events(spark, data_dir), _hl_bank(spark, data_dir))
+    return scoring.score_higher_lower(_raw_events(spark, data_dir), _hl_bank(spark, data_dir))
 
 
 def _guess_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_guesses(_events(spark, data_dir), _guess_bank(spark, data_dir))
+    return scoring.score_guesses(_raw_events(spark, data_dir), _guess_bank(spark, data_dir))
 
 
 def score_higher_lower_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,14 +207,15 @@ def score_guess_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _guess_scored(spark, data_dir).drop("guess")
 
 
-def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _summaries(spark: SparkSession, data_dir: str, with_times: bool = False) -> DataFrame:
+    """Game summaries from one pass over the event log, scoring both modes at once."""
     values = _series(spark, data_dir)
-    events = _events(spark, data_dir)
-    return scoring.game_summaries(
-        events,
-        scoring.score_higher_lower(events, _hl_bank(spark, data_dir, values)),
-        scoring.score_guesses(events, _guess_bank(spark, data_dir, values)),
+    scored = scoring.score_events(
+        scoring.by_game(_raw_events(spark, data_dir)),
+        _hl_bank(spark, data_dir, values),
+        _guess_bank(spark, data_dir, values),
     )
+    return scoring.game_summaries(scored, with_times)
 
 
 def game_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +240,7 @@ def top_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career statistics of every player."""
-    return scoring.player_stats(_events(spark, data_dir), _summaries(spark, data_dir))
+    return scoring.player_stats(_summaries(spark, data_dir, with_times=True))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

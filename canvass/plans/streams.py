@@ -32,7 +32,7 @@ def ingest_game_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _live_scores(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     expanded = read_table(spark, data_dir, "survey_expanded")
-    values = write_stage(rates.all_series_values(expanded), "series")
+    values = rates.all_series_values(expanded)
     bank = rates.higher_lower_bank(None, values=values) if mode == HIGHER_LOWER else rates.guess_bank(expanded, values)
     sink, checkpoint = _folders(spark, f"{mode}-scores")
     snapshots = scores.run_live_scores(

@@ -164,6 +164,5 @@ def test_guess_scoring_and_grade(spark):
     scored = scoring.score_guesses(events, bank)
     got = scored.orderBy("turn").collect()
     assert [r["points"] for r in got] == [100, 75, 75, 50, 50, 25, 25, 10, 10, 0, 100]
-    hl = scored.limit(0).select("game_id", "turn", "points", "streak")
-    summary = scoring.game_summaries(events, hl, scored).first()
+    summary = scoring.game_summaries(scoring.score_events(scoring.by_game(events), None, bank)).first()
     assert (summary["score"], summary["max_score"], summary["best_streak"], summary["grade"]) == (520, 1100, 5, "Decent")
