@@ -17,6 +17,7 @@ from canvass.functions import pct
 from canvass.operators.ranking import ranked
 from canvass.operators.respondents import with_recodes
 from canvass.operators.selection import select_rows, with_total
+from canvass.session import write_stage
 
 
 def _labels(df: DataFrame, dims: list, extra: list | None = None) -> DataFrame:
@@ -32,6 +33,40 @@ def _labels(df: DataFrame, dims: list, extra: list | None = None) -> DataFrame:
     )
 
 
+def counts_with_totals(df: DataFrame, entries: list, totals: list) -> tuple[DataFrame, DataFrame]:
+    """Distinct ids per entry and per total, from one scan and one aggregation.
+
+    ``entries`` and ``totals`` are structs of ``(key, group, label)`` built
+    from each row (a null label drops the entry).  The small aggregated result
+    is written once and split into the entry counts and the totals, so the
+    input is read a single time.
+    """
+    tagged = [F.struct(F.lit(False).alias("_t"), e.alias("_e")) for e in entries] + [
+        F.struct(F.lit(True).alias("_t"), t.alias("_e")) for t in totals
+    ]
+    counts = write_stage(
+        df.select("id", F.explode(F.array(*tagged)).alias("_x"))
+        .select("id", "_x._t", "_x._e.*")
+        .where(F.col("label").isNotNull())
+        .groupBy("_t", "key", "group", "label")
+        .agg(F.count_distinct("id").alias("respondents")),
+        "counts",
+    )
+    return counts.where(~F.col("_t")).drop("_t"), counts.where(F.col("_t")).drop("_t", "label")
+
+
+def entry(key, group, label):
+    """An entry for ``counts_with_totals``."""
+    def as_col(x):
+        return x if not isinstance(x, str) else F.lit(x)
+
+    return F.struct(
+        as_col(key).cast("string").alias("key"),
+        (as_col(group) if group is not None else F.lit("")).cast("string").alias("group"),
+        as_col(label).cast("string").alias("label"),
+    )
+
+
 def label_counts(df: DataFrame, dims: list, id_col: str = "id") -> DataFrame:
     """``(dimension, label, respondents)`` for the non-null labels of each column."""
     if id_col != "id":
@@ -59,9 +94,26 @@ def distribution(
 
 
 def respondent_shares(df: DataFrame, dimension: str) -> DataFrame:
-    """``(label, respondents, pct)``: distinct ids per non-null label over all ids of ``df``."""
-    counts = label_counts(df, [dimension])
-    return with_total(counts, respondent_total(df, "_d")).select(
+    """``(label, respondents, pct)``: distinct ids per non-null label over all ids of ``df``.
+
+    The labels and the total come from one scan and one aggregation (the
+    total as an extra entry per row), written once since both are read.
+    """
+    entries = F.array(
+        F.struct(F.lit(False).alias("_total"), F.col(dimension).cast("string").alias("label")),
+        F.struct(F.lit(True).alias("_total"), F.lit("").alias("label")),
+    )
+    counts = write_stage(
+        df.select("id", F.explode(entries).alias("_e"))
+        .select("id", "_e.*")
+        .where(F.col("label").isNotNull())
+        .groupBy("_total", "label")
+        .agg(F.count_distinct("id").alias("respondents")),
+        "label-counts",
+    )
+    # A single row: the respondent total.
+    total = counts.where(F.col("_total")).select(F.col("respondents").alias("_d"))
+    return with_total(counts.where(~F.col("_total")), total).select(
         "label", "respondents", pct("respondents", "_d").alias("pct")
     )
 
@@ -76,13 +128,17 @@ def ordinal_distribution(
     """
     levels = levels or ORDINAL_LEVELS
     selected = select_rows(expanded, selections)
-    counts = label_counts(selected, list(levels))
+    counts, totals = counts_with_totals(
+        selected, [entry(d, None, F.col(d)) for d in levels], [entry("", None, F.lit(""))]
+    )
     place = None
     for dim, lv in levels.items():
         p = F.array_position(F.lit(lv), F.col("label"))
-        place = F.when(F.col("dimension") == dim, p) if place is None else place.when(F.col("dimension") == dim, p)
-    return with_total(counts, respondent_total(selected, "_d")).select(
-        "dimension",
+        place = F.when(F.col("key") == dim, p) if place is None else place.when(F.col("key") == dim, p)
+    # A single row: the respondent total.
+    total = totals.select(F.col("respondents").alias("_d"))
+    return with_total(counts, total).select(
+        F.col("key").alias("dimension"),
         "label",
         "respondents",
         pct("respondents", "_d").alias("pct"),
@@ -102,17 +158,11 @@ def grouped_distribution(
     included in that total).  Absent cells give no row.
     """
     selected = select_rows(with_recodes(expanded), selections).where(F.col(group_col).isNotNull())
-    selected = selected.select(
-        F.col(group_col).cast("string").alias("group_label"), F.col(label_col).cast("string").alias("label"), "id"
+    cells, totals = counts_with_totals(
+        selected, [entry("", F.col(group_col), F.col(label_col))], [entry("", F.col(group_col), F.lit(""))]
     )
-    cells = (
-        selected.where(F.col("label").isNotNull())
-        .groupBy("group_label", "label")
-        .agg(F.count_distinct("id").alias("respondents"))
-    )
-    totals = selected.groupBy("group_label").agg(F.count_distinct("id").alias("total"))
-    return cells.join(totals, "group_label").select(
-        "group_label", "label", "respondents", "total", pct("respondents", "total").alias("pct")
+    return cells.join(totals.withColumnRenamed("respondents", "total"), ["key", "group"]).select(
+        F.col("group").alias("group_label"), "label", "respondents", "total", pct("respondents", "total").alias("pct")
     )
 
 
@@ -135,13 +185,12 @@ def facet_values(expanded: DataFrame, dims: list) -> DataFrame:
 
 def pair_counts(expanded: DataFrame, pair_col: str = "pain_point_pair") -> DataFrame:
     """Respondents per option pair of a pipe-joined pair list, over all respondents."""
-    pairs = (
-        expanded.select("id", F.explode(F.split(F.col(pair_col), _literal(PAIR_LIST_SEPARATOR))).alias("pair"))
-        .groupBy("pair")
-        .agg(F.count_distinct("id").alias("respondents"))
-    )
-    shares = with_total(pairs, respondent_total(expanded, "_d")).select(
-        "pair", "respondents", pct("respondents", "_d").alias("pct")
+    pairs = expanded.select("id", F.col(pair_col), F.explode_outer(F.split(F.col(pair_col), _literal(PAIR_LIST_SEPARATOR))).alias("pair"))
+    counts, totals = counts_with_totals(pairs, [entry("", None, F.col("pair"))], [entry("", None, F.lit(""))])
+    # A single row: the respondent total.
+    total = totals.select(F.col("respondents").alias("_d"))
+    shares = with_total(counts, total).select(
+        F.col("label").alias("pair"), "respondents", pct("respondents", "_d").alias("pct")
     )
     return ranked(shares, [F.col("respondents").desc(), F.col("pair").asc()])
 

@@ -19,7 +19,8 @@ from canvass.config import (
     ORDINAL_LEVELS,
 )
 from canvass.functions import pct, whole_pct
-from canvass.operators.distributions import respondent_total
+from canvass.operators.distributions import entry, respondent_total
+from canvass.session import write_stage
 from canvass.operators.respondents import with_recodes
 from canvass.operators.selection import select_rows, spread_by_id, with_total
 
@@ -38,7 +39,7 @@ def kpis() -> list:
 # The grouped panel: bottleneck within role.
 GROUPED_PANEL = ("bottleneck_by_role", "role_clean", "bottleneck_clean")
 
-_KPI, _DIST, _ORD, _CELL, _GROUP = "kpi", "dist", "ord", "cell", "group"
+_KPI, _DIST, _ORD, _CELL, _GROUP, _TOTAL = "kpi", "dist", "ord", "cell", "group", "total"
 
 
 def _entry(kind, panel, group, label):
@@ -61,7 +62,8 @@ def dashboard_panels(expanded: DataFrame, selections: dict | None = None) -> Dat
     selected = spread_by_id(select_rows(with_recodes(expanded), selections))
     panel, group_col, label_col = GROUPED_PANEL
     entries = (
-        [_entry(_KPI, name, None, F.when(F.coalesce(p, F.lit(False)), F.lit(""))) for name, p in kpis()]
+        [_entry(_TOTAL, "", None, F.lit(""))]
+        + [_entry(_KPI, name, None, F.when(F.coalesce(p, F.lit(False)), F.lit(""))) for name, p in kpis()]
         + [_entry(_DIST, d, None, F.col(d)) for d, _ in DASHBOARD_DISTRIBUTIONS]
         + [_entry(_ORD, d, None, F.col(d)) for d in DASHBOARD_ORDINALS]
         + [
@@ -69,18 +71,26 @@ def dashboard_panels(expanded: DataFrame, selections: dict | None = None) -> Dat
             _entry(_GROUP, panel, F.col(group_col), F.when(F.col(group_col).isNotNull(), F.lit(""))),
         ]
     )
-    counts = (
+    # The only scan of the input: every panel, the respondent total and the
+    # group totals come out of one aggregation, written once (it is small).
+    counts = write_stage(
         selected.select("id", F.explode(F.array(*entries)).alias("_e"))
         .select("id", "_e.*")
         .where(F.col("label").isNotNull())
         .groupBy("kind", "panel", "group_label", "label")
-        .agg(F.count_distinct("id").alias("respondents"))
+        .agg(F.count_distinct("id").alias("respondents")),
+        "dashboard-counts",
     )
-    counts = with_total(counts, respondent_total(selected, "_d"))
+    # A single row: the respondent total.
+    total_row = counts.where(F.col("kind") == _TOTAL).select(F.col("respondents").alias("_d"))
     group_totals = counts.where(F.col("kind") == _GROUP).select(
         "panel", "group_label", F.col("respondents").alias("_group_total")
     )
-    rows = counts.where(F.col("kind") != _GROUP).join(group_totals, ["panel", "group_label"], "left")
+    rows = (
+        counts.where(~F.col("kind").isin(_GROUP, _TOTAL))
+        .join(group_totals, ["panel", "group_label"], "left")
+        .crossJoin(F.broadcast(total_row))
+    )
 
     total = F.when(F.col("kind") == _CELL, F.col("_group_total")).otherwise(F.col("_d"))
     rank = F.row_number().over(
@@ -120,22 +130,23 @@ def facet_cube(expanded: DataFrame, facets: list, dims: list) -> DataFrame:
     facet_entries = F.array(
         *[F.struct(F.lit(f).alias("facet"), F.col(f).cast("string").alias("facet_value")) for f in facets]
     )
-    dim_entries = F.array(
-        *[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("label")) for d in dims]
-    )
-    by_facet = base.select("id", F.explode(facet_entries).alias("_f"), dim_entries.alias("_dims")).where(
-        F.col("_f.facet_value").isNotNull()
-    )
-    cells = (
-        by_facet.select("id", "_f.facet", "_f.facet_value", F.explode("_dims").alias("_d"))
-        .select("id", "facet", "facet_value", "_d.dimension", "_d.label")
+    dim_entries = F.array(*[entry(d, None, F.col(d)) for d in dims] + [entry("", None, F.lit(""))])
+    by_facet = (
+        base.select("id", F.explode(facet_entries).alias("_f"), dim_entries.alias("_dims"))
+        .where(F.col("_f.facet_value").isNotNull())
+        .select("id", "_f.facet", "_f.facet_value", F.explode("_dims").alias("_d"))
+        .select("id", "facet", "facet_value", "_d.*")
         .where(F.col("label").isNotNull())
-        .groupBy("facet", "facet_value", "dimension", "label")
-        .agg(F.count_distinct("id").alias("respondents"))
     )
-    totals = by_facet.groupBy("_f.facet", "_f.facet_value").agg(F.count_distinct("id").alias("total"))
-    return cells.join(totals, ["facet", "facet_value"]).select(
-        "facet", "facet_value", "dimension", "label", "respondents", "total",
+    # One aggregation gives the cells and, under the empty key, each facet
+    # value's respondents; it is written once and split.
+    counts = write_stage(
+        by_facet.groupBy("facet", "facet_value", "key", "label").agg(F.count_distinct("id").alias("respondents")),
+        "facet-cube",
+    )
+    totals = counts.where(F.col("key") == "").select("facet", "facet_value", F.col("respondents").alias("total"))
+    return counts.where(F.col("key") != "").join(totals, ["facet", "facet_value"]).select(
+        "facet", "facet_value", F.col("key").alias("dimension"), "label", "respondents", "total",
         pct("respondents", "total").alias("pct"),
     )
 

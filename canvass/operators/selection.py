@@ -31,7 +31,8 @@ def selection_predicate(selections: dict | None = None) -> Column:
             conditions.append(F.col(facet).isin(DEFAULT_FACET_LEVELS[facet]))
         else:
             conditions.append(F.col(facet).isNotNull())
-    return F.coalesce(reduce(and_, conditions), F.lit(False))
+    # A plain conjunction, so each condition can be pushed into the scan.
+    return reduce(and_, conditions)
 
 
 def select_rows(df: DataFrame, selections: dict | None = None) -> DataFrame:
