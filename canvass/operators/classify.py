@@ -20,28 +20,47 @@ from canvass.operators.lookups import bounded
 GRAM = 3
 
 
-def trigrams(text: Column) -> Column:
-    """Distinct character trigrams of a text, lower-cased and space-normalised."""
-    s = F.concat(F.lit(" "), F.lower(F.regexp_replace(F.trim(text), r"\s+", " ")), F.lit(" "))
-    n = F.greatest(F.length(s) - GRAM + 1, F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(s, i, GRAM)))
+def normalized(text: Column) -> Column:
+    """Lower-cased text with runs of white space as one space, padded with a space."""
+    return F.concat(F.lit(" "), F.lower(F.regexp_replace(F.trim(text), r"\s+", " ")), F.lit(" "))
+
+
+def trigrams(normal: Column) -> Column:
+    """Distinct character trigrams of a ``normalized`` text.
+
+    Overlapping trigrams are the union of the non-overlapping three-character
+    runs starting at offsets 0, 1 and 2, so each text is scanned three times
+    in linear time.
+    """
+    runs = [F.regexp_extract_all(F.substring(normal, k + 1, 1 << 30), F.lit("(.{3})"), 1) for k in range(GRAM)]
+    return F.array_distinct(F.concat(*runs))
+
+
+def _grams(df: DataFrame, text_col: str, keep: list, size_col: str) -> DataFrame:
+    normal = df.select(*keep, normalized(F.col(text_col)).alias("_norm"))
+    grams = normal.select(*keep, trigrams(F.col("_norm")).alias("_g"))
+    return grams.select(*keep, F.size("_g").alias(size_col), F.explode("_g").alias("gram"))
 
 
 def nearest_category(texts: DataFrame, variants: DataFrame, min_score: float = 0.3) -> DataFrame:
     """Category of each ``(field, text)`` by its nearest variant of the same field.
 
     ``variants`` holds ``(field, variant, category)``.  Output: field, text,
-    category, nearest_variant, score (Jaccard of trigram sets; 0 with no
-    shared trigram).  At most ``min_score`` the category is ``Other``.  Ties go to the
+    category, nearest_variant, score (Jaccard of trigram sets, among
+    variants that can pass ``min_score``; 0 with none).  At most
+    ``min_score`` the category is ``Other``.  Ties go to the
     variant first in code-point order.
     """
-    v = variants.select("field", "variant", "category", trigrams(F.col("variant")).alias("_g"))
-    v = v.select("field", "variant", "category", F.size("_g").alias("_vn"), F.explode("_g").alias("gram"))
-    t = texts.select("field", "text", trigrams(F.col("text")).alias("_g")).select(
-        "field", "text", F.size("_g").alias("_tn"), F.explode("_g").alias("gram")
-    )
+    v = _grams(variants, "variant", ["field", "variant", "category"], "_vn")
+    t = _grams(texts, "text", ["field", "text"], "_tn")
+    # Jaccard(A, B) <= min(|A|, |B|) / max(|A|, |B|): a variant whose trigram
+    # count is too far from the answer's can never pass ``min_score``, so the
+    # join skips it (an exact filter, it changes no category).
+    v = bounded(v)
+    sizes_close = F.least(t["_tn"], v["_vn"]) > F.lit(min_score) * F.greatest(t["_tn"], v["_vn"])
     shared = (
-        t.join(bounded(v), ["field", "gram"])
+        t.join(v, (t["field"] == v["field"]) & (t["gram"] == v["gram"]) & sizes_close)
+        .select(t["field"], "text", "variant", "category", "_tn", "_vn")
         .groupBy("field", "text", "variant", "category", "_tn", "_vn")
         .agg(F.count("*").alias("_shared"))
         .withColumn("score", F.col("_shared") / (F.col("_tn") + F.col("_vn") - F.col("_shared")))
