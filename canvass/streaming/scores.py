@@ -1,24 +1,22 @@
-"""Live game scores from the answer stream, kept as per-game state.
+"""Live game scores from the answer stream.
 
 Answers are judged JVM-side (a stream-static join with the question bank,
-then the point rules) before they reach Python.  The state function, keyed
-by game, only orders answers: it buffers an answer that arrives ahead of an
-earlier turn, ignores a turn it has already applied (a redelivered event),
-and advances the running counters turn by turn.  After each micro-batch it
-appends a snapshot of every game it touched; the latest snapshot per game is
-the live score.  State is one small record per game, so it is spread by game
-and survives restarts through the checkpoint.
+then the point rules).  A streaming aggregation keeps, per game, the set of
+its judged answers - a game has few, so the state per game stays small, and
+a redelivered event adds nothing to a set.  After each micro-batch the games
+that changed are folded in turn order: starting from turn 0, each next turn
+is applied in sequence, so an answer that arrives ahead of an earlier turn
+waits until that turn arrives, and a turn already applied is never applied
+again.  The resulting snapshot of every changed game is written to its own
+folder per micro-batch (overwritten if the batch is retried); the latest
+snapshot per game is the live score.  Everything runs in the JVM, and the
+state lives in the checkpoint, so a stopped stream resumes where it was.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from canvass.config import GUESS, GUESS_MAX_POINTS, GUESS_QUESTIONS, HIGHER_LOWER, HL_POINTS_PER_STREAK, HL_STREAK_CAP
 from canvass.functions.game import grade, guess_points, judge_higher_lower
@@ -29,60 +27,37 @@ SNAPSHOT_SCHEMA = (
     "game_id long, player_id long, mode string, answers long, score long, streak long, "
     "best_streak long, version long"
 )
-STATE_SCHEMA = (
-    "player_id long, mode string, next_turn long, answers long, score long, streak long, "
-    "best_streak long, version long, pending string"
-)
 
 
-def _apply(state: dict, matched: bool, success: bool, points: int | None) -> None:
-    if not matched:
-        return
-    state["answers"] += 1
-    state["streak"] = state["streak"] + 1 if success else 0
-    if points is None:
-        points = HL_POINTS_PER_STREAK * min(state["streak"], HL_STREAK_CAP) if success else 0
-    state["score"] += int(points)
-    state["best_streak"] = max(state["best_streak"], state["streak"])
-
-
-def advance_games(key, batches: Iterator[pd.DataFrame], group_state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply a game's newly arrived answers in turn order and emit its snapshot."""
-    if group_state.exists:
-        (player_id, mode, next_turn, answers, score, streak, best, version, pending) = group_state.get
-        state = dict(player_id=player_id, mode=mode, next_turn=next_turn, answers=answers, score=score,
-                     streak=streak, best_streak=best, version=version)
-        waiting = {int(k): v for k, v in json.loads(pending).items()} if pending else {}
-    else:
-        state = dict(player_id=None, mode=None, next_turn=0, answers=0, score=0, streak=0, best_streak=0, version=0)
-        waiting = {}
-    for pdf in batches:
-        if state["player_id"] is None:
-            state["player_id"], state["mode"] = int(pdf["player_id"].iat[0]), pdf["mode"].iat[0]
-        is_answer = (pdf["event_type"] == "answer").to_numpy() & pdf["turn"].notna().to_numpy()
-        turns, matched, success, points = (
-            pdf["turn"].to_numpy(), pdf["matched"].to_numpy(), pdf["success"].to_numpy(), pdf["points"].to_numpy()
-        )
-        for i in is_answer.nonzero()[0]:
-            turn = int(turns[i])
-            if turn < state["next_turn"] or turn in waiting:
-                continue
-            p = None if pd.isna(points[i]) else int(points[i])
-            waiting[turn] = [bool(matched[i]), bool(success[i]), p]
-    while state["next_turn"] in waiting:
-        _apply(state, *waiting.pop(state["next_turn"]))
-        state["next_turn"] += 1
-    state["version"] += 1
-    group_state.update(
-        (state["player_id"], state["mode"], state["next_turn"], state["answers"], state["score"], state["streak"],
-         state["best_streak"], state["version"], json.dumps(waiting) if waiting else "")
-    )
-    yield pd.DataFrame(
-        {"game_id": [key[0]], "player_id": [state["player_id"]], "mode": [state["mode"]],
-         "answers": [state["answers"]], "score": [state["score"]], "streak": [state["streak"]],
-         "best_streak": [state["best_streak"]], "version": [state["version"]]}
+def _long(x) -> Column:
+    return (x if isinstance(x, Column) else F.lit(x)).cast("long")
+
+
+def fold_answers(answers: Column, mode: str) -> Column:
+    """Counters after applying the answers turn by turn from turn 0, up to the first gap."""
+    start = F.struct(
+        _long(0).alias("next"), _long(0).alias("answers"), _long(0).alias("score"),
+        _long(0).alias("streak"), _long(0).alias("best"),
     )
 
+    def step(acc, x):
+        streak = F.when(x["success"], acc["streak"] + 1).otherwise(0)
+        if mode == HIGHER_LOWER:
+            points = F.when(x["success"], F.lit(HL_POINTS_PER_STREAK) * F.least(streak, F.lit(HL_STREAK_CAP))).otherwise(0)
+        else:
+            points = x["points"]
+        scored = x["matched"]
+        applied = F.struct(
+            _long(acc["next"] + 1).alias("next"),
+            _long(F.when(scored, acc["answers"] + 1).otherwise(acc["answers"])).alias("answers"),
+            _long(F.when(scored, acc["score"] + points).otherwise(acc["score"])).alias("score"),
+            _long(F.when(scored, streak).otherwise(acc["streak"])).alias("streak"),
+            _long(F.when(scored, F.greatest(acc["best"], streak)).otherwise(acc["best"])).alias("best"),
+        )
+        return F.when(x["turn"] == acc["next"], applied).otherwise(acc)
+
+    return F.aggregate(F.array_sort(answers), start, step)
+
 
 def judged_answers(events: DataFrame, mode: str, bank: DataFrame) -> DataFrame:
     """Events of one mode with ``matched``, ``success`` and (for guesses) ``points``."""
@@ -104,7 +79,8 @@ def judged_answers(events: DataFrame, mode: str, bank: DataFrame) -> DataFrame:
         success = points >= 50
     return joined.select(
         "game_id", "player_id", "mode", "event_type", "turn",
-        F.coalesce("matched", F.lit(False)).alias("matched"), success.alias("success"), points.alias("points"),
+        F.coalesce("matched", F.lit(False)).alias("matched"), F.coalesce(success, F.lit(False)).alias("success"),
+        points.cast("long").alias("points"),
     )
 
 
@@ -112,13 +88,31 @@ def run_live_scores(
     spark: SparkSession, source: str, mode: str, bank: DataFrame, sink: str, checkpoint: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the events at ``source`` into per-game snapshots at ``sink``."""
+    """Stream the events at ``source`` into per-game snapshots under ``sink``."""
     events = read_stream(spark, source, GAME_EVENTS, files_per_batch)
-    snapshots = judged_answers(events, mode, bank).groupBy("game_id").applyInPandasWithState(
-        advance_games, SNAPSHOT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    judged = judged_answers(events, mode, bank)
+    answer = F.when(
+        (F.col("event_type") == "answer") & F.col("turn").isNotNull(),
+        F.struct("turn", "matched", "success", "points"),
+    )
+    games = judged.groupBy("game_id").agg(
+        F.min("player_id").alias("player_id"), F.min("mode").alias("mode"), F.collect_set(answer).alias("_answers")
+    )
+
+    def write_snapshots(batch: DataFrame, epoch: int) -> None:
+        folded = batch.select("game_id", "player_id", "mode", fold_answers(F.col("_answers"), mode).alias("_s"))
+        folded.select(
+            "game_id", "player_id", "mode",
+            F.col("_s.answers").alias("answers"), F.col("_s.score").alias("score"),
+            F.col("_s.streak").alias("streak"), F.col("_s.best").alias("best_streak"),
+            F.lit(epoch).cast("long").alias("version"),
+        ).write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
+
+    writer = games.writeStream.outputMode("update").foreachBatch(write_snapshots).option(
+        "checkpointLocation", checkpoint
     )
-    run_available(snapshots.writeStream.format("parquet").option("checkpointLocation", checkpoint), sink)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(sink)
+    run_available(writer)
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(sink).select(*[c.split()[0] for c in SNAPSHOT_SCHEMA.split(", ")])
 
 
 def latest(snapshots: DataFrame) -> DataFrame:
