@@ -20,19 +20,6 @@ from canvass.operators.selection import select_rows, with_total
 from canvass.session import write_stage
 
 
-def _labels(df: DataFrame, dims: list, extra: list | None = None) -> DataFrame:
-    """Rows of ``(dimension, label, id, *extra)`` for each non-null label."""
-    extra = extra or []
-    pairs = F.array(
-        *[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("label")) for d in dims]
-    )
-    return (
-        df.select(*extra, "id", F.explode(pairs).alias("_p"))
-        .select(*extra, "_p.dimension", "_p.label", "id")
-        .where(F.col("label").isNotNull())
-    )
-
-
 def counts_with_totals(df: DataFrame, entries: list, totals: list) -> tuple[DataFrame, DataFrame]:
     """Distinct ids per entry and per total, from one scan and one aggregation.
 
@@ -67,17 +54,6 @@ def entry(key, group, label):
     )
 
 
-def label_counts(df: DataFrame, dims: list, id_col: str = "id") -> DataFrame:
-    """``(dimension, label, respondents)`` for the non-null labels of each column."""
-    if id_col != "id":
-        df = df.withColumnRenamed(id_col, "id")
-    return _labels(df, dims).groupBy("dimension", "label").agg(F.count_distinct("id").alias("respondents"))
-
-
-def respondent_total(df: DataFrame, name: str = "total", id_col: str = "id") -> DataFrame:
-    return df.agg(F.count_distinct(id_col).alias(name))
-
-
 def distribution(
     expanded: DataFrame,
     dimension: str = "industry",
@@ -96,26 +72,12 @@ def distribution(
 def respondent_shares(df: DataFrame, dimension: str) -> DataFrame:
     """``(label, respondents, pct)``: distinct ids per non-null label over all ids of ``df``.
 
-    The labels and the total come from one scan and one aggregation (the
-    total as an extra entry per row), written once since both are read.
+    The labels and the total come from one scan and one aggregation.
     """
-    entries = F.array(
-        F.struct(F.lit(False).alias("_total"), F.col(dimension).cast("string").alias("label")),
-        F.struct(F.lit(True).alias("_total"), F.lit("").alias("label")),
-    )
-    counts = write_stage(
-        df.select("id", F.explode(entries).alias("_e"))
-        .select("id", "_e.*")
-        .where(F.col("label").isNotNull())
-        .groupBy("_total", "label")
-        .agg(F.count_distinct("id").alias("respondents")),
-        "label-counts",
-    )
+    counts, totals = counts_with_totals(df, [entry("", None, F.col(dimension))], [entry("", None, F.lit(""))])
     # A single row: the respondent total.
-    total = counts.where(F.col("_total")).select(F.col("respondents").alias("_d"))
-    return with_total(counts.where(~F.col("_total")), total).select(
-        "label", "respondents", pct("respondents", "_d").alias("pct")
-    )
+    total = totals.select(F.col("respondents").alias("_d"))
+    return with_total(counts, total).select("label", "respondents", pct("respondents", "_d").alias("pct"))
 
 
 def ordinal_distribution(

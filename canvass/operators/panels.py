@@ -19,7 +19,7 @@ from canvass.config import (
     ORDINAL_LEVELS,
 )
 from canvass.functions import pct, whole_pct
-from canvass.operators.distributions import entry, respondent_total
+from canvass.operators.distributions import entry
 from canvass.session import write_stage
 from canvass.operators.respondents import with_recodes
 from canvass.operators.selection import select_rows, spread_by_id, with_total

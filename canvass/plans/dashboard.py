@@ -14,7 +14,6 @@ from canvass.config import (
     DATA_DRIVEN_FACETS,
     DISTRIBUTION_DIMENSIONS,
     FACETS,
-    MULTISELECT_COLUMNS,
     ORDINAL_LEVELS,
     PAIN_PAIR_PRESETS,
 )

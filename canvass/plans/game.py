@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from canvass.config import DECK_SEED, HL_BOTTLENECKS, HL_ROLES, ORG_SIZE_LEVELS
 from canvass.operators import rates, scoring
-from canvass.plans.sqlparts import pct_sql, recodes_sql, sql_list
+from canvass.plans.sqlparts import pct_sql, recodes_sql
 from canvass.session import write_stage
 from canvass.sources.tables import read_table
 

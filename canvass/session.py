@@ -9,7 +9,6 @@ tests and single-machine runs need.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,12 +48,3 @@ def write_stage(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
