@@ -16,6 +16,7 @@ from tests.conftest import rows_of_spark
 
 
 def test_deck_deals_every_question_once_per_pass(spark):
+    # A made-up bank of six questions and two made-up games of eighteen turns.
     bank = spark.createDataFrame(
         [("s", f"a{i}", f"b{i}") for i in range(6)], "series_id string, anchor_label string, compare_label string"
     )
@@ -136,6 +137,7 @@ def test_csv_round_trip_keeps_awkward_text(spark):
 
 
 def test_csv_reader_drops_a_saved_index_column(spark):
+    # A made-up file in the shape pandas writes, with its index column.
     folder = tempfile.mkdtemp(prefix="canvass-csv-")
     with open(os.path.join(folder, "part.csv"), "w") as f:
         f.write(',id,role,flag\n0,1,"a, b",true\n1,2,,false\n')
@@ -154,6 +156,7 @@ def test_export_round_trip_job(spark, sf001):
 
 
 def test_storage_lookup_with_repeated_answer_fails(spark):
+    # A made-up lookup with one answer mapped twice.
     path = new_folder(spark, "storage")
     spark.createDataFrame([("Snowflake", "Cloud Data Warehouse"), ("Snowflake", "Lake / Lakehouse")],
                           "Original_Response string, Category string").write.parquet(path)
@@ -214,6 +217,7 @@ def test_classifier_recovers_held_out_variants(spark, sf001):
 
 
 def test_csv_reader_can_read_missing_value_tokens_as_null(spark):
+    # Made-up answers, two of them missing-value tokens.
     folder = tempfile.mkdtemp(prefix="canvass-csv-")
     with open(os.path.join(folder, "part.csv"), "w") as f:
         f.write('id,role,flag\n1,N/A,true\n2,None,false\n3,Data Engineer,true\n')
