@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from canvass.functions import pct
 from canvass.operators.respondents import with_recodes
 from canvass.operators.selection import select_rows, spread_by_id
+from canvass.session import write_stage
 
 MAX_COLUMNS = 10_000
 
@@ -36,14 +37,19 @@ def crosstab_counts(
 ) -> DataFrame:
     """``(row_label, col_label, respondents)`` over the full grid of present labels."""
     pairs = _axes(expanded, rows, cols, selections)
-    cells = pairs.groupBy("row_label", "col_label").agg(F.count_distinct("id").alias("respondents"))
+    # Every label of either axis occurs in some non-empty cell, so the axes
+    # come from the cells: the input is scanned once, the small cell table
+    # is written once and read for the labels, the grid and the counts.
+    cells = write_stage(
+        pairs.groupBy("row_label", "col_label").agg(F.count_distinct("id").alias("respondents")), "crosstab"
+    )
     col_labels = [
-        r[0] for r in pairs.select("col_label").distinct().orderBy("col_label").limit(max_columns + 1).collect()
+        r[0] for r in cells.select("col_label").distinct().orderBy("col_label").limit(max_columns + 1).collect()
     ]
     if len(col_labels) > max_columns:
         raise ValueError(f"column axis {cols!r} has more than {max_columns} labels")
     grid = (
-        pairs.select("row_label")
+        cells.select("row_label")
         .distinct()
         .select("row_label", F.explode(F.array(*[F.lit(c) for c in col_labels])).alias("col_label"))
     )

@@ -34,6 +34,9 @@ from canvass.session import write_stage
 
 BY_LIST, BY_LABEL, BY_COUNT, BY_FIRST_ID = "list", "label", "count", "first_id"
 
+# Series id and label of the group-stats row that counts all respondents.
+ALL = ""
+
 
 @dataclass(frozen=True)
 class Series:
@@ -127,13 +130,15 @@ GUESS_QUESTIONS = [
 
 
 def group_stats(expanded: DataFrame, series: list) -> DataFrame:
-    """``(series_id, label, ids, hits, first_id, all_ids)`` for every observed group.
+    """``(series_id, label, ids, hits, first_id)`` for every observed group.
 
-    ``ids`` counts the group's distinct respondents, ``hits`` those matching,
-    ``first_id`` is the group's smallest id and ``all_ids`` all respondents.
+    ``ids`` counts the group's distinct respondents, ``hits`` those matching
+    and ``first_id`` is the group's smallest id.  A row with an empty series
+    id and label counts all respondents.  One scan, one pass of aggregation.
     """
     df = spread_by_id(with_recodes(expanded)).withColumn("_all", _all_respondents())
     entries = F.array(
+        F.struct(F.lit(ALL).alias("series_id"), F.lit(ALL).alias("label"), F.lit(False).alias("hit")),
         *[
             F.struct(
                 F.lit(s.series_id).alias("series_id"),
@@ -141,7 +146,7 @@ def group_stats(expanded: DataFrame, series: list) -> DataFrame:
                 (F.coalesce(s.match(), F.lit(False)) if s.match else F.lit(False)).alias("hit"),
             )
             for s in series
-        ]
+        ],
     )
     # One row per (series, group, respondent) first, so the counts below are
     # plain counts rather than several distinct aggregates over every entry.
@@ -152,11 +157,9 @@ def group_stats(expanded: DataFrame, series: list) -> DataFrame:
         .groupBy("series_id", "label", "id")
         .agg(F.max("hit").alias("hit"))
     )
-    stats = members.groupBy("series_id", "label").agg(
+    return members.groupBy("series_id", "label").agg(
         F.count("*").alias("ids"), F.count_if("hit").alias("hits"), F.min("id").alias("first_id")
     )
-    # A global aggregate has exactly one row.
-    return stats.crossJoin(F.broadcast(df.agg(F.count_distinct("id").alias("all_ids"))))
 
 
 def _listed_groups(spark: SparkSession, series: list) -> DataFrame:
@@ -179,7 +182,9 @@ def series_values(stats: DataFrame, series: list) -> DataFrame:
     ).otherwise(pct(F.coalesce(F.col("ids"), F.lit(0)), "all_ids"))
 
     listed_ids = [s.series_id for s in series if s.groups]
-    all_ids = stats.select("all_ids").distinct()
+    # The all-respondents row: exactly one.
+    all_ids = stats.where(F.col("series_id") == ALL).select(F.col("ids").alias("all_ids"))
+    stats = stats.where(F.col("series_id") != ALL).crossJoin(F.broadcast(all_ids))
     listed = (
         _listed_groups(spark, series)
         .join(stats.where(F.col("series_id").isin(listed_ids)).drop("all_ids"), ["series_id", "label"], "left")
@@ -257,7 +262,7 @@ def higher_lower_bank(expanded: DataFrame, series: list | None = None, values: D
     """
     series = series or higher_lower_series()
     if values is None:
-        values = series_values(group_stats(expanded, series), series)
+        values = all_series_values(expanded, series)
     else:
         values = values.where(F.col("series_id").isin([s.series_id for s in series]))
     return comparison_pairs(values)

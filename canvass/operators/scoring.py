@@ -269,6 +269,8 @@ def deal_deck(events: DataFrame, bank: DataFrame, seed: int) -> DataFrame:
     passes that occur are dealt, each as N rows.
     """
     keys = ["series_id", "anchor_label", "compare_label"]
+    # The bank is a few hundred questions (pairs of survey groups), so
+    # numbering it in one window is cheap; it does not grow with the log.
     numbered = bank.select(*keys).withColumn(
         "_q", F.row_number().over(Window.orderBy(*keys)) - 1
     )

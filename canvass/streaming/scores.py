@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from canvass.config import GUESS, GUESS_MAX_POINTS, GUESS_QUESTIONS, HIGHER_LOWER, HL_POINTS_PER_STREAK, HL_STREAK_CAP
 from canvass.functions.game import grade, guess_points, judge_higher_lower
+from canvass.operators.lookups import bounded
 from canvass.sources.tables import GAME_EVENTS
 from canvass.streaming.source import read_stream, run_available
 
@@ -65,14 +66,14 @@ def judged_answers(events: DataFrame, mode: str, bank: DataFrame) -> DataFrame:
     if mode == HIGHER_LOWER:
         keys = ["series_id", "anchor_label", "compare_label"]
         joined = events.join(
-            F.broadcast(bank.select(*keys, "anchor_value", "compare_value", F.lit(True).alias("matched"))),
+            bounded(bank.select(*keys, "anchor_value", "compare_value", F.lit(True).alias("matched"))),
             keys, "left",
         )
         success = judge_higher_lower(F.col("said_higher"), F.col("anchor_value"), F.col("compare_value"))
         points = F.lit(None).cast("long")
     else:
         joined = events.join(
-            F.broadcast(bank.select("question_no", F.col("answer").alias("actual"), F.lit(True).alias("matched"))),
+            bounded(bank.select("question_no", F.col("answer").alias("actual"), F.lit(True).alias("matched"))),
             "question_no", "left",
         )
         points = guess_points(F.abs(F.col("guess").cast("double") - F.col("actual")))
