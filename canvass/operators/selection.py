@@ -59,14 +59,17 @@ def with_total(df: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def spread_by_id(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """Hash-partition rows by respondent before a step that multiplies them.
-
-    A cube emits dozens of entries per row; spreading the (much smaller)
-    input by id over the session's shuffle partitions keeps that fan-out
-    parallel even when the input arrives in few splits.  The partition count
-    is explicit, so adaptive execution does not merge the partitions back.
-    Rows of one respondent stay together, so a following per-id
-    deduplication needs no further shuffle.
+    """Hash-partition rows by respondent before a step that multiplies them,
+    when the input arrives in fewer splits than the session's shuffle partitions.
+
+    A cube emits dozens of entries per row; spreading a narrow input by id
+    keeps that fan-out parallel.  The partition count is explicit, so
+    adaptive execution does not merge the partitions back, and rows of one
+    respondent stay together, so a following per-id deduplication needs no
+    further shuffle.  A large input, already read in many splits, is left as
+    it is: no extra shuffle.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if df.rdd.getNumPartitions() >= partitions:
+        return df
     return df.repartition(partitions, id_col)
