@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions import pct
-from canvass.operators.respondents import with_recodes
+from canvass.operators.respondents import exploded, with_recodes
 from canvass.operators.selection import select_rows, spread_by_id
 from canvass.session import write_stage
 
@@ -22,7 +22,7 @@ MAX_COLUMNS = 10_000
 def _axes(expanded: DataFrame, rows: str, cols: str, selections: dict | None) -> DataFrame:
     if rows == cols:
         raise ValueError(f"a crosstab needs two different columns, got {rows!r} twice")
-    selected = select_rows(with_recodes(expanded), selections)
+    selected = exploded(select_rows(with_recodes(expanded), selections), [rows, cols])
     return selected.select(
         F.col(rows).cast("string").alias("row_label"), F.col(cols).cast("string").alias("col_label"), "id"
     ).where(F.col("row_label").isNotNull() & F.col("col_label").isNotNull())

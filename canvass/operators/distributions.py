@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from canvass.config import ORDINAL_LEVELS, PAIR_LIST_SEPARATOR
 from canvass.functions import pct
 from canvass.operators.ranking import ranked
-from canvass.operators.respondents import with_recodes
+from canvass.operators.respondents import exploded, with_recodes
 from canvass.operators.selection import select_rows, with_total
 from canvass.session import write_stage
 
@@ -65,7 +65,7 @@ def distribution(
     position ranks respondents descending, ties by label; with ``top_n`` only
     the first ``top_n`` labels remain (shares are computed before the cut).
     """
-    selected = select_rows(with_recodes(expanded), selections)
+    selected = exploded(select_rows(with_recodes(expanded), selections), [dimension])
     return ranked(respondent_shares(selected, dimension), [F.col("respondents").desc(), F.col("label").asc()], top_n)
 
 
@@ -119,7 +119,8 @@ def grouped_distribution(
     Each cell is over its group's own distinct respondents (null labels
     included in that total).  Absent cells give no row.
     """
-    selected = select_rows(with_recodes(expanded), selections).where(F.col(group_col).isNotNull())
+    selected = exploded(select_rows(with_recodes(expanded), selections), [group_col, label_col])
+    selected = selected.where(F.col(group_col).isNotNull())
     cells, totals = counts_with_totals(
         selected, [entry("", F.col(group_col), F.col(label_col))], [entry("", F.col(group_col), F.lit(""))]
     )

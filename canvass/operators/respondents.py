@@ -56,6 +56,31 @@ def respondent_base(expanded: DataFrame, id_col: str = "id") -> DataFrame:
     return one_per_id(expanded, kept, id_col)
 
 
+def respondents_with_options(expanded: DataFrame, id_col: str = "id") -> DataFrame:
+    """One row per respondent with the three multi-selects as sorted arrays.
+
+    The other columns come from the respondent's smallest row.  An id's
+    options are few, so each array is small; the operators accept this
+    table wherever they accept the expanded one.
+    """
+    base = respondent_base(expanded, id_col)
+    options = expanded.groupBy(id_col).agg(
+        *[F.array_sort(F.collect_set(c)).alias(c) for c in MULTISELECT_COLUMNS]
+    )
+    return base.join(options, id_col)
+
+
+def exploded(df: DataFrame, columns: list) -> DataFrame:
+    """``df`` with every array-typed column among ``columns`` exploded (an
+    empty array gives one null), so an operator reads one label per row."""
+    from pyspark.sql.types import ArrayType
+
+    for c in dict.fromkeys(columns):
+        if c in df.columns and isinstance(df.schema[c].dataType, ArrayType):
+            df = df.withColumn(c, F.explode_outer(c))
+    return df
+
+
 def one_per_id(expanded: DataFrame, columns: list, id_col: str = "id") -> DataFrame:
     """One row per id holding ``columns``, from the id's smallest row."""
     first = expanded.groupBy(id_col).agg(F.min(F.struct(*columns)).alias("_r"))

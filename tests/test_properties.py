@@ -237,3 +237,28 @@ def test_format_metric(spark):
     df = spark.createDataFrame([(6.25, 1234567.0)], "p double, n double")
     row = df.select(format_metric("p", "pct1"), format_metric("p", "pct0"), format_metric("n", "count")).first()
     assert tuple(row) == ("6.2%", "6%", "1,234,567")
+
+
+def test_array_and_expanded_inputs_agree(spark, sf001):
+    from canvass.operators import crosstab, respondents
+
+    expanded = read_table(spark, sf001, "survey_expanded")
+    arrays = respondents.respondents_with_options(expanded)
+    assert arrays.count() == expanded.select("id").distinct().count()
+    for d in ["team_focus", "ai_helps_with", "industry"]:
+        assert rows_of_spark(distributions.distribution(arrays, d)) == rows_of_spark(
+            distributions.distribution(expanded, d)
+        )
+    a = crosstab.crosstab_counts(arrays, "modeling_pain_points", "region")
+    b = crosstab.crosstab_counts(expanded, "modeling_pain_points", "region")
+    assert rows_of_spark(a) == rows_of_spark(b)
+
+
+def test_partitioned_export_prunes_by_folder(spark, sf001):
+    expanded = read_table(spark, sf001, "survey_expanded")
+    path = new_folder(spark, "by-region")
+    files.write_parquet(expanded, path, ["region"])
+    back = spark.read.parquet(path).where(F.col("region") == "Europe")
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(region" in plan
+    assert back.count() == expanded.where(F.col("region") == "Europe").count()
