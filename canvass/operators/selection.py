@@ -69,7 +69,8 @@ def spread_by_id(df: DataFrame, id_col: str = "id") -> DataFrame:
     further shuffle.  A large input, already read in many splits, is left as
     it is: no extra shuffle.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    partitions = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= partitions:
         return df
     return df.repartition(partitions, id_col)
