@@ -145,8 +145,8 @@ def export_expanded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     files.write_parquet(expanded, parquet_path)
     from_csv = files.read_csv(spark, csv_path, SURVEY_EXPANDED)
     from_parquet = files.read_parquet(spark, parquet_path, SURVEY_EXPANDED)
-    for name, copy in [("CSV", from_csv), ("Parquet", from_parquet)]:
-        if not files.same_rows(copy, expanded):
+    for name, ok in zip(["CSV", "Parquet"], files.copies_match(expanded, [from_csv, from_parquet])):
+        if not ok:
             raise RuntimeError(f"the {name} copy of the expanded table differs from the input")
     return from_csv
 

@@ -262,3 +262,11 @@ def test_partitioned_export_prunes_by_folder(spark, sf001):
     plan = back._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(region" in plan
     assert back.count() == expanded.where(F.col("region") == "Europe").count()
+
+
+def test_copy_check_finds_each_difference(spark):
+    # Made-up rows: one copy loses a row, the other gains a duplicate.
+    df = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "id long, role string")
+    missing = spark.createDataFrame([(1, "a"), (2, None)], "id long, role string")
+    extra = spark.createDataFrame([(1, "a"), (2, None), (2, None), (1, "a")], "id long, role string")
+    assert files.copies_match(df, [df, missing, extra]) == [True, False, False]
