@@ -173,6 +173,18 @@ def test_repeated_rows_change_no_distinct_metric(spark, sf001):
         assert rows_of_spark(a) == rows_of_spark(b)
 
 
+def test_large_rankings_take_the_distributed_path(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10)
+    df = spark.createDataFrame([(f"l{i:03d}", i % 7) for i in range(200)], "label string, n long")
+    order = [F.col("n").desc(), F.col("label").asc()]
+    got = ranking.ranked(df, order)
+    from pyspark.sql import Window
+
+    want = df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    assert rows_of_spark(got) == rows_of_spark(want)
+    assert "_part" not in got.columns
+
+
 def test_positions_match_a_single_window(spark):
     rows = [(f"label{i % 97}", i % 13) for i in range(2000)]
     df = spark.createDataFrame(rows, "label string, n long").groupBy("label").agg(F.sum("n").alias("n"))
