@@ -27,10 +27,10 @@ def work_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set: a cluster session needs a shared "
             "folder for checkpoints and written stages"
         )
-    folder = tempfile.mkdtemp(prefix="canvass-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    # Local mode only: a fresh folder, registered as the context's checkpoint
+    # folder (the setting itself cannot change once the session runs).
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="canvass-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
