@@ -40,10 +40,19 @@ def test_deck_deals_every_question_once_per_pass(spark):
     assert rows_of_spark(dealt) == rows_of_spark(scoring.deal_deck(events, bank, 42))
 
 
-def test_deck_job_covers_every_answer_turn(spark, sf001):
-    dealt = game.deal_higher_lower_deck(spark, sf001)
-    events = scoring.distinct_events(read_table(spark, sf001, "game_events"))
-    turns = events.where("mode = 'higher_lower' AND event_type = 'answer'").select("game_id", "turn").distinct()
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request):
+    from tests.conftest import data_dir
+
+    return data_dir(request.param)
+
+
+def test_deck_job_covers_every_answer_turn(spark, folder):
+    dealt = game.deal_higher_lower_deck(spark, folder)
+    events = scoring.distinct_events(read_table(spark, folder, "game_events"))
+    turns = events.where("mode = 'higher_lower' AND event_type = 'answer' AND turn IS NOT NULL").select(
+        "game_id", "turn"
+    ).distinct()
     assert dealt.count() == turns.count()
     assert dealt.select("game_id", "turn").distinct().count() == turns.count()
 
@@ -54,9 +63,9 @@ def _within(approx, exact, rel, small_abs, small_limit):
     return abs(approx - exact) <= rel * exact
 
 
-def test_approx_distributions_within_bounds(spark, sf001):
-    approx = {(r[0], r[1]): (r[2], r[3]) for r in dashboard.approx_dimension_distribution(spark, sf001).collect()}
-    expanded = read_table(spark, sf001, "survey_expanded")
+def test_approx_distributions_within_bounds(spark, folder):
+    approx = {(r[0], r[1]): (r[2], r[3]) for r in dashboard.approx_dimension_distribution(spark, folder).collect()}
+    expanded = read_table(spark, folder, "survey_expanded")
     from canvass.config import DISTRIBUTION_DIMENSIONS
     from canvass.operators.respondents import with_recodes
     from canvass.operators.selection import select_rows
@@ -73,17 +82,17 @@ def test_approx_distributions_within_bounds(spark, sf001):
         assert _within(ap, p, 0.02, 0.2, 10), (k, ap, p)
 
 
-def test_approx_crosstab_within_bounds(spark, sf001):
-    approx = {tuple(r[:4]): r[4] for r in dashboard.approx_crosstab_counts(spark, sf001).collect()}
-    exact = {tuple(r[:4]): r[4] for r in dashboard.crosstab_all_dimension_pairs(spark, sf001).collect()}
+def test_approx_crosstab_within_bounds(spark, folder):
+    approx = {tuple(r[:4]): r[4] for r in dashboard.approx_crosstab_counts(spark, folder).collect()}
+    exact = {tuple(r[:4]): r[4] for r in dashboard.crosstab_all_dimension_pairs(spark, folder).collect()}
     assert set(approx) == set(exact)
     assert all(_within(approx[k], n, 0.02, 2, 100) for k, n in exact.items())
 
 
-def test_score_quantiles_rank_error(spark, sf001):
-    quantiles = game.approx_score_quantiles(spark, sf001).collect()
+def test_score_quantiles_rank_error(spark, folder):
+    quantiles = game.approx_score_quantiles(spark, folder).collect()
     scores = {}
-    for r in game.game_summaries(spark, sf001).where("answers >= 1").collect():
+    for r in game.game_summaries(spark, folder).where("answers >= 1").collect():
         scores.setdefault(r["mode"], []).append(r["score"])
     assert {r["mode"] for r in quantiles} == set(scores)
     for r in quantiles:
