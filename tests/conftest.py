@@ -1,6 +1,5 @@
 import math
 import os
-import tempfile
 from datetime import datetime, timezone
 
 import duckdb
@@ -16,14 +15,12 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="canvass-test-")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("canvass-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", checkpoints)
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
