@@ -64,3 +64,32 @@ def ranked(df: DataFrame, order: list[Column], n: int | None = None, name: str =
     if df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return with_position(df, order, name)
+
+
+def running_count_by_key(
+    df: DataFrame, key: str, order: list[Column], flag: Column, name: str
+) -> DataFrame:
+    """Add ``name``: how many rows with ``flag`` true the key has up to and
+    including this row, in ``order``, without putting one key in one task.
+
+    Rows are range-partitioned by (key, order), so a key holding a large
+    share of all rows spans several partitions.  Each partition counts
+    within its slice of each key; the slices' totals (one row per key and
+    partition) give each slice's offset.  ``order`` must be a total order
+    within a key.
+    """
+    sort = [F.col(key)] + order
+    tagged = (
+        df.withColumn("_flag", F.coalesce(flag, F.lit(False)).cast("long"))
+        .repartitionByRange(*sort)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    tagged = write_stage(tagged, "running-count")
+    within = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn("_local", F.sum("_flag").over(within))
+    slices = tagged.groupBy(key, "_part").agg(F.sum("_flag").alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(key, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return local.join(offsets, [key, "_part"]).select(
+        *[F.col(c) for c in df.columns], (F.col("_offset") + F.col("_local")).alias(name)
+    )

@@ -23,6 +23,7 @@ from canvass.functions.game import (
     streak_tier,
 )
 from canvass.operators.lookups import bounded
+from canvass.operators.ranking import running_count_by_key
 from canvass.session import write_stage
 
 
@@ -260,6 +261,21 @@ def score_quantiles(summaries: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy:
     )
 
 
+def number_games(events: DataFrame) -> DataFrame:
+    """Each event with the number of its player's game, counted from start events.
+
+    Picking a mode or replaying starts a new game and resets every counter;
+    ``game_no`` is how many start events the player has up to and including
+    this event, in event time (ties by event id), so events before a player's
+    first start get 0.  The shared kiosk account's long history is split
+    across tasks rather than numbered in one.
+    """
+    distinct = distinct_events(events, ["event_id", "player_id", "game_id", "mode", "event_type", "event_ts"])
+    return running_count_by_key(
+        distinct, "player_id", [F.col("event_ts"), F.col("event_id")], F.col("event_type") == "start", "game_no"
+    )
+
+
 def deal_deck(events: DataFrame, bank: DataFrame, seed: int) -> DataFrame:
     """Question dealt at each turn of each Higher-or-Lower game.
 

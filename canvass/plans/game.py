@@ -78,6 +78,11 @@ def reveal_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.reveal_rows(rates.comparison_pairs(values), values)
 
 
+def number_player_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with the sequence number of its player's game, from start events."""
+    return scoring.number_games(_raw_events(spark, data_dir))
+
+
 def deal_higher_lower_deck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The question dealt at each turn of each Higher-or-Lower game."""
     return scoring.deal_deck(_events(spark, data_dir), _hl_bank(spark, data_dir), DECK_SEED)
@@ -421,6 +426,14 @@ GUESS_AI_PLATFORM_SHRINK_SQL = f"SELECT * FROM ({BUILD_GUESS_BANK_SQL}) WHERE qu
 
 EVENTS = "SELECT DISTINCT * FROM game_events"
 
+NUMBER_PLAYER_GAMES_SQL = """
+WITH e AS (SELECT DISTINCT event_id, player_id, game_id, mode, event_type, event_ts FROM game_events)
+SELECT *, sum(CASE WHEN event_type = 'start' THEN 1 ELSE 0 END) OVER (
+           PARTITION BY player_id ORDER BY event_ts, event_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS game_no
+FROM e
+"""
+
 HL_SCORED = f"""
 WITH e AS ({EVENTS}),
 bank AS ({BUILD_HIGHER_LOWER_BANK_SQL}),
@@ -533,6 +546,7 @@ JOBS = [
     "build_guess_bank",
     "reveal_chart_rows",
     "deal_higher_lower_deck",
+    "number_player_games",
     "score_higher_lower_answers",
     "score_guess_answers",
     "game_summaries",

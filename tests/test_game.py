@@ -45,3 +45,8 @@ SINGLE = [n for n in q.JOBS if n.startswith("guess_") and n != "guess_question_e
 @pytest.mark.parametrize("name", SINGLE)
 def test_single_family_or_question_matches_sql(spark, sf001, duck001, name):
     assert_same(getattr(q, name)(spark, sf001), duck001, getattr(q, name.upper() + "_SQL"))
+
+
+def test_number_player_games_matches_sql(spark, sf001, duck001):
+    assert_same(q.number_player_games(spark, sf001), duck001, q.NUMBER_PLAYER_GAMES_SQL,
+                ["event_id", "player_id", "game_id", "mode", "event_type", "event_ts", "game_no"])

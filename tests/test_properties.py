@@ -291,3 +291,15 @@ def test_copy_check_finds_each_difference(spark):
     missing = spark.createDataFrame([(1, "a"), (2, None)], "id long, role string")
     extra = spark.createDataFrame([(1, "a"), (2, None), (2, None), (1, "a")], "id long, role string")
     assert files.copies_match(df, [df, missing, extra]) == [True, False, False]
+
+
+def test_running_count_splits_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    # Made-up rows: one key holds most of them, so it spans several partitions.
+    rows = [(1 if i % 10 else 2 + i % 5, i, i % 3 == 0) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, t long, f boolean")
+    got = ranking.running_count_by_key(df.repartition(6), "k", [F.col("t")], F.col("f"), "n")
+    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("n", F.sum(F.col("f").cast("long")).over(w))
+    assert rows_of_spark(got) == rows_of_spark(want)
