@@ -8,7 +8,7 @@ is not a table anyone can read and is refused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions import pct
@@ -63,10 +63,17 @@ def crosstab_pct(counts: DataFrame, over: str) -> DataFrame:
 
     ``over`` is ``"col_label"`` for column percentages, ``"row_label"`` for
     row percentages.  On a multi-select axis a respondent counts once per
-    cell, so the sum can exceed the distinct respondents.
+    cell, so the sum can exceed the distinct respondents.  Sums are
+    aggregated and joined back: column sums are at most ``MAX_COLUMNS`` rows
+    and are broadcast; row sums are joined by row, and a row has at most
+    ``MAX_COLUMNS`` cells.  No task ever holds a whole column.
     """
-    line = Window.partitionBy(over)
-    return counts.withColumn("pct", pct(F.col("respondents"), F.sum("respondents").over(line)))
+    sums = counts.groupBy(over).agg(F.sum("respondents").alias("_sum"))
+    if over == "col_label":
+        sums = F.broadcast(sums)
+    return counts.join(sums, over).select(
+        "row_label", "col_label", "respondents", pct(F.col("respondents"), F.col("_sum")).alias("pct")
+    )
 
 
 def _dimension_pairs(base: DataFrame, dims: list) -> DataFrame:
