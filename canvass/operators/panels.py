@@ -86,8 +86,15 @@ def dashboard_panels(expanded: DataFrame, selections: dict | None = None) -> Dat
     group_totals = counts.where(F.col("kind") == _GROUP).select(
         "panel", "group_label", F.col("respondents").alias("_group_total")
     )
+    # Every KPI has a row, with 0 respondents when nobody matches.
+    kpi_names = selected.sparkSession.createDataFrame([(k,) for k, _ in kpis()], "panel string")
+    kpi_rows = kpi_names.join(counts.where(F.col("kind") == _KPI), "panel", "left").select(
+        F.lit(_KPI).alias("kind"), "panel", F.lit(None).cast("string").alias("group_label"),
+        F.lit("").alias("label"), F.coalesce("respondents", F.lit(0)).cast("long").alias("respondents"),
+    )
     rows = (
-        counts.where(~F.col("kind").isin(_GROUP, _TOTAL))
+        counts.where(~F.col("kind").isin(_GROUP, _TOTAL, _KPI))
+        .unionByName(kpi_rows)
         .join(group_totals, ["panel", "group_label"], "left")
         .crossJoin(F.broadcast(total_row))
     )

@@ -431,9 +431,9 @@ def _dashboard_sql() -> str:
         "fires": "fights_fires",
     }
     parts = [
-        f"SELECT '{k}' AS panel, NULL AS group_label, NULL AS label, count(DISTINCT id) AS respondents, "
-        f"d AS total, round_even(CAST(count(DISTINCT id) AS DOUBLE) / NULLIF(d, 0) * 100, 0) AS pct, "
-        f"CAST(NULL AS INTEGER) AS position FROM s, dd WHERE {cond} GROUP BY d"
+        f"SELECT '{k}' AS panel, NULL AS group_label, NULL AS label, n AS respondents, d AS total, "
+        f"round_even(CAST(n AS DOUBLE) / NULLIF(d, 0) * 100, 0) AS pct, CAST(NULL AS INTEGER) AS position "
+        f"FROM (SELECT (SELECT count(DISTINCT id) FROM s WHERE {cond}) AS n, d FROM dd)"
         for k, cond in kpis.items()
     ]
     for dim, top in DASHBOARD_DISTRIBUTIONS:

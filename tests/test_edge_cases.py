@@ -166,3 +166,16 @@ def test_guess_scoring_and_grade(spark):
     assert [r["points"] for r in got] == [100, 75, 75, 50, 50, 25, 25, 10, 10, 0, 100]
     summary = scoring.game_summaries(scoring.score_events(scoring.by_game(events), None, bank)).first()
     assert (summary["score"], summary["max_score"], summary["best_streak"], summary["grade"]) == (520, 1100, 5, "Decent")
+
+
+def test_dashboard_keeps_every_kpi_when_nobody_matches(survey):
+    from canvass.operators import panels
+
+    nobody_grows = (
+        survey.withColumn("team_growth_2026", F.lit("Shrink"))
+        .withColumn("Category", F.lit("Lake / Lakehouse"))
+        .withColumn("ai_adoption", F.lit("Experimenting"))
+    )
+    rows = {r["panel"]: r for r in panels.dashboard_panels(nobody_grows).collect() if r["label"] is None}
+    assert set(rows) == {"daily_ai", "legacy", "grow", "fires"}
+    assert (rows["grow"]["respondents"], rows["grow"]["pct"], rows["grow"]["total"]) == (0, 0.0, 5)
