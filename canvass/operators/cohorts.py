@@ -31,13 +31,17 @@ def cohort_membership(selected: DataFrame, pairs: list, pair_col: str = "pain_po
 
 def cohort_sizes(expanded: DataFrame, pairs: list, selections: dict | None = None) -> DataFrame:
     members = cohort_membership(select_rows(expanded, selections), pairs)
+    sizes = members.groupBy("pair").agg(
+        F.count_if("in_cohort").alias("in_cohort"),
+        F.count_if("in_rest").alias("rest"),
+        F.count("*").alias("total"),
+    )
+    # Every preset pair has a row, with zeros when nobody is selected.
+    presets = expanded.sparkSession.createDataFrame([(p,) for p in pairs], "pair string")
+    zero = F.lit(0).cast("long")
     return (
-        members.groupBy("pair")
-        .agg(
-            F.count_if("in_cohort").alias("in_cohort"),
-            F.count_if("in_rest").alias("rest"),
-            F.count("*").alias("total"),
-        )
+        presets.join(sizes, "pair", "left")
+        .select("pair", *[F.coalesce(c, zero).alias(c) for c in ["in_cohort", "rest", "total"]])
         .select(
             "pair", "in_cohort", "rest", "total",
             pct("in_cohort", "total").alias("in_pct"), pct("rest", "total").alias("rest_pct"),

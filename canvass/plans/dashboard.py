@@ -393,10 +393,12 @@ m AS (SELECT pair, id,
       FROM s CROSS JOIN pairs GROUP BY 1, 2)"""
 
 PAIN_PAIR_COHORT_SIZES_SQL = f"""
-WITH {_MEMBERSHIP}
-SELECT pair, count_if(has) AS in_cohort, count_if(rest) AS rest, count(*) AS total,
-       {pct_sql('count_if(has)', 'count(*)')} AS in_pct, {pct_sql('count_if(rest)', 'count(*)')} AS rest_pct
-FROM m GROUP BY pair
+WITH {_MEMBERSHIP},
+c AS (SELECT pair, count_if(has) AS in_cohort, count_if(rest) AS rest, count(*) AS total FROM m GROUP BY pair)
+SELECT pairs.pair, coalesce(in_cohort, 0) AS in_cohort, coalesce(rest, 0) AS rest, coalesce(total, 0) AS total,
+       {pct_sql('coalesce(in_cohort, 0)', 'coalesce(total, 0)')} AS in_pct,
+       {pct_sql('coalesce(rest, 0)', 'coalesce(total, 0)')} AS rest_pct
+FROM pairs LEFT JOIN c ON pairs.pair = c.pair
 """
 
 

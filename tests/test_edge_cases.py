@@ -179,3 +179,10 @@ def test_dashboard_keeps_every_kpi_when_nobody_matches(survey):
     rows = {r["panel"]: r for r in panels.dashboard_panels(nobody_grows).collect() if r["label"] is None}
     assert set(rows) == {"daily_ai", "legacy", "grow", "fires"}
     assert (rows["grow"]["respondents"], rows["grow"]["pct"], rows["grow"]["total"]) == (0, 0.0, 5)
+
+
+def test_cohort_sizes_list_every_pair_when_nobody_is_selected(survey):
+    rows = cohorts.cohort_sizes(survey, [f"{OWN} + {FAST}", f"{HARD} + {TOOLS}"], {"industry": []}).collect()
+    assert sorted((r["pair"], r["in_cohort"], r["rest"], r["total"], r["in_pct"]) for r in rows) == [
+        (f"{HARD} + {TOOLS}", 0, 0, 0, None), (f"{OWN} + {FAST}", 0, 0, 0, None),
+    ]
