@@ -81,8 +81,10 @@ def dashboard_panels(expanded: DataFrame, selections: dict | None = None) -> Dat
         .agg(F.count_distinct("id").alias("respondents")),
         "dashboard-counts",
     )
-    # A single row: the respondent total.
-    total_row = counts.where(F.col("kind") == _TOTAL).select(F.col("respondents").alias("_d"))
+    # A global aggregate: always exactly one row, 0 when nobody is selected.
+    total_row = counts.where(F.col("kind") == _TOTAL).agg(
+        F.coalesce(F.max("respondents"), F.lit(0)).cast("long").alias("_d")
+    )
     group_totals = counts.where(F.col("kind") == _GROUP).select(
         "panel", "group_label", F.col("respondents").alias("_group_total")
     )

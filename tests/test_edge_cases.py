@@ -186,3 +186,13 @@ def test_cohort_sizes_list_every_pair_when_nobody_is_selected(survey):
     assert sorted((r["pair"], r["in_cohort"], r["rest"], r["total"], r["in_pct"]) for r in rows) == [
         (f"{HARD} + {TOOLS}", 0, 0, 0, None), (f"{OWN} + {FAST}", 0, 0, 0, None),
     ]
+
+
+def test_dashboard_for_nobody_keeps_the_kpis(survey):
+    from canvass.operators import panels
+
+    full = survey.withColumn("Category", F.lit("Lake / Lakehouse")).withColumn("ai_adoption", F.lit("Experimenting"))
+    rows = panels.dashboard_panels(full, {"industry": []}).collect()
+    assert sorted((r["panel"], r["respondents"], r["total"], r["pct"]) for r in rows) == [
+        ("daily_ai", 0, 0, None), ("fires", 0, 0, None), ("grow", 0, 0, None), ("legacy", 0, 0, None),
+    ]
