@@ -2,14 +2,12 @@
 
 Jobs that cut lineage (written stages) or run streams (checkpoints and sinks)
 need a folder every executor can reach.  The cluster names it in
-``spark.checkpoint.dir``; we read it from the session.  Only a local-mode
-session without that setting gets a fresh folder of its own, which is what
-tests and single-machine runs need.
+``spark.checkpoint.dir``; without that setting we use the session's warehouse
+folder, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,20 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written stages of this session."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError(
-            "spark.checkpoint.dir is not set: a cluster session needs a shared "
-            "folder for checkpoints and written stages"
-        )
-    # Local mode only: a fresh folder, registered as the context's checkpoint
-    # folder (the setting itself cannot change once the session runs).
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="canvass-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_stages").rstrip("/")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -47,4 +33,4 @@ def write_stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

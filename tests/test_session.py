@@ -1,47 +1,40 @@
-"""Where jobs keep their stages: the configured folder, or a local fallback."""
+"""Where jobs keep their stages: the configured folder, else the warehouse."""
 
-import pytest
-
-from canvass.session import work_dir
+from canvass.session import new_folder, work_dir, write_stage
 
 
 class FakeContext:
-    def __init__(self, master, folder=None):
-        self.master, self.folder = master, folder
-
     def getCheckpointDir(self):
-        return self.folder
+        return None
 
-    def setCheckpointDir(self, path):
-        self.folder = path + "/sub"
 
+class FakeSession:
+    """A session with only the given settings."""
 
-class FakeConf:
-    def __init__(self, value):
-        self.value = value
+    def __init__(self, **settings):
+        self.conf = {key.replace("_", "."): value for key, value in settings.items()}
+        self.sparkContext = FakeContext()
 
-    def get(self, key, default=None):
-        return self.value if key == "spark.checkpoint.dir" and self.value else default
 
-    def set(self, key, value):
-        raise AssertionError("the checkpoint setting cannot change at run time")
+def test_configured_folder_wins():
+    session = FakeSession(spark_checkpoint_dir="hdfs://shared/ckpt/", spark_sql_warehouse_dir="hdfs://shared/tables")
+    assert work_dir(session) == "hdfs://shared/ckpt"
 
 
-class FakeSession:
-    def __init__(self, master, setting=None):
-        self.conf, self.sparkContext = FakeConf(setting), FakeContext(master)
+def test_warehouse_is_used_without_a_checkpoint_folder():
+    assert work_dir(FakeSession(spark_sql_warehouse_dir="hdfs://shared/tables/")) == "hdfs://shared/tables/_stages"
 
 
-def test_configured_folder_wins():
-    assert work_dir(FakeSession("yarn", "hdfs://shared/ckpt/")) == "hdfs://shared/ckpt"
+def test_folders_are_new_each_time(spark):
+    assert new_folder(spark, "a") != new_folder(spark, "a")
 
 
-def test_local_session_gets_its_own_folder_once():
-    session = FakeSession("local[4]")
-    first = work_dir(session)
-    assert first.endswith("/sub") and work_dir(session) == first
+def test_written_stage_keeps_rows_and_columns(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id long, text string")
+    stage = write_stage(rows, "stage")
+    assert stage.columns == ["id", "text"]
+    assert sorted(map(tuple, stage.collect())) == [(1, "a"), (2, None)]
 
 
-def test_cluster_without_shared_folder_is_refused():
-    with pytest.raises(ValueError):
-        work_dir(FakeSession("spark://master:7077"))
+def test_empty_stage_can_be_read(spark):
+    assert write_stage(spark.createDataFrame([], "id long"), "stage").count() == 0
