@@ -11,16 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm import exact_dedup, mixing, sharding, token_files
+from canvass.llm import exact_dedup, mixing, near_duplicates, pieces, quality, sharding, token_files
 from canvass.llm.common import read_documents
+from canvass.llm.stages import INDEX_BUCKETS, SOURCE_WEIGHTS
 from canvass.session import new_folder
 
-#: Weights of the sources in a mix, in source order, repeating.
-SOURCE_WEIGHTS = [5, 2, 1]
-
 SHARDS = 24
 
-INDEX_BUCKETS = 32
+
+def near_duplicates_by_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of each document, and the links that its text has in it."""
+    return near_duplicates.near_duplicate_classes(read_documents(spark, data_dir))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,28 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for each document, by a classifier that never saw a third of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    documents = read_documents(spark, data_dir)
+    network = quality.learn_quality(documents, read_documents(spark, data_dir, "labels").where(~held_out))
+    return quality.score_quality(documents.select("doc_id", "text"), network).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids, and whether decoding them gives the text back."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode_pieces(read_documents(spark, data_dir).select("doc_id", "text"), model_file)
+    return pieces.decode_pieces(encoded, model_file).select(
+        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", pieces.restores().alias("restored")
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and place in it; shards are nearly equal in bytes."""
     placed = sharding.assign_shards(read_documents(spark, data_dir), SHARDS)

@@ -34,12 +34,14 @@ class Table:
     def __post_init__(self) -> None:
         self.frequencies = np.asarray(self.frequencies, dtype=np.uint64)
         self.starts = np.cumsum(self.frequencies) - self.frequencies
-        self._slots = None
+        self._slots = self._index = None
 
     @classmethod
     def of(cls, values: np.ndarray) -> Table:
         """Scaled frequencies of the values; each that occurs gets at least 1."""
-        symbols, counts = np.unique(values, return_counts=True)
+        counts = np.bincount(values)
+        symbols = np.flatnonzero(counts)
+        counts = counts[symbols]
         scale = 1 << SCALE_BITS
         if len(symbols) > scale // 2:
             raise ValueError(f"{len(symbols)} different symbols do not fit {SCALE_BITS} scale bits")
@@ -49,6 +51,13 @@ class Table:
             scaled[counts.argmax()] += scale - scaled.sum()
         return cls(symbols.astype(np.uint32), scaled)
 
+    def index(self, values: np.ndarray) -> np.ndarray:
+        """The place of each value among the symbols."""
+        if self._index is None:
+            self._index = np.zeros(int(self.symbols.max(initial=0)) + 1, dtype=np.int64)
+            self._index[self.symbols] = np.arange(len(self.symbols))
+        return self._index[values]
+
     def slots(self) -> np.ndarray:
         """The symbol's index for each of the 2**SCALE_BITS slots."""
         if self._slots is None:
@@ -74,7 +83,7 @@ def _lanes_for(count: int) -> int:
 
 def encode_block(values: np.ndarray, table: Table) -> Block:
     lanes = _lanes_for(len(values))
-    index = np.searchsorted(table.symbols, values)
+    index = table.index(values)
     frequency, start = table.frequencies[index], table.starts[index]
     state = np.full(lanes, _LOW, dtype=np.uint64)
     rows = -(-len(values) // lanes)

@@ -48,22 +48,6 @@ _SEGMENT_TYPE = pa.schema(
 )
 
 
-def encode_texts(documents: DataFrame, model: str, end_id: int) -> DataFrame:
-    """``doc_id, ids``: the ids of each text and the end id, packed little-endian."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(model)
-        end = np.array([end_id], dtype=encoder.dtype).tobytes()
-        for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(at, TEXTS_AT_ONCE)
-                ids = [coded + end for coded in encoder.encode(batch.column("text").to_pylist())]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    rows = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, ids binary")
-
-
 def _segment(part: int, start: int, doc_ids: list, pieces: list) -> pa.RecordBatch:
     ids = np.concatenate(pieces)
     table = Table.of(ids)
@@ -94,24 +78,30 @@ def _segment(part: int, start: int, doc_ids: list, pieces: list) -> pa.RecordBat
 def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_id: int = 0) -> None:
     """Encode all documents and write them to ``path`` in ascending ``doc_id`` order."""
     model = Path(tokenizer_file).read_text(encoding="utf-8")  # sent to the workers, which may not see the file
-    dtype = word_encoder(model).dtype
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, held, doc_ids, pieces = 0, 0, [], []
-        for batch in batches:
-            part = batch.column("part")[0].as_py() if batch.num_rows else 0
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), strict=True):
-                doc_ids.append(doc_id)
-                pieces.append(np.frombuffer(ids.as_py(), dtype=dtype))
-                held += len(pieces[-1])
-                if held >= SEGMENT_IDS:
-                    yield _segment(part, start, doc_ids, pieces)
-                    start, held, doc_ids, pieces = start + held, 0, [], []
+        encoder = word_encoder(model)
+        end = np.array([end_id], dtype=encoder.dtype)
+        part, start, held, doc_ids, pieces = 0, 0, 0, [], []
+        for whole in batches:
+            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(at, TEXTS_AT_ONCE)
+                part = batch.column("part")[0].as_py()
+                coded = encoder.encode(batch.column("text").to_pylist())
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coded, strict=True):
+                    doc_ids.append(doc_id)
+                    pieces.append(np.append(np.frombuffer(ids, encoder.dtype), end))
+                    held += len(pieces[-1])
+                    if held >= SEGMENT_IDS:
+                        yield _segment(part, start, doc_ids, pieces)
+                        start, held, doc_ids, pieces = start + held, 0, [], []
         if pieces:
             yield _segment(part, start, doc_ids, pieces)
 
+    # Texts are put in order before they are encoded: finding the ranges reads the
+    # rows twice, and ids would have to be made twice.
     (
-        encode_texts(documents, model, end_id)
+        documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
         .withColumn("part", F.spark_partition_id())

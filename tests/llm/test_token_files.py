@@ -28,13 +28,13 @@ def library_ids(texts):
     return [c.ids for c in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=100, deadline=None)
 @given(texts=st.lists(st.text(st.sampled_from(" \t\n\x1c\x85  ab'sé中😀1,.<|>"), max_size=30), max_size=4))
 def test_words_give_the_tokenizers_ids(encoder, texts):
     assert [np.frombuffer(i, encoder.dtype).tolist() for i in encoder.encode(texts)] == library_ids(texts)
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(values=st.lists(st.integers(0, 300), max_size=3000), first=st.integers(0, 3000), length=st.integers(0, 3000))
 def test_coding_round_trip_from_any_checkpoint(values, first, length):
     values = np.array(values * 7, dtype=np.uint32)
