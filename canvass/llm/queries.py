@@ -11,10 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm import exact_dedup, mixing, near_duplicates, pieces, quality, sharding, token_files
+from canvass.llm import exact_dedup, fingerprints, mixing, near_duplicates, personal_data, pieces, quality, sharding, token_files
 from canvass.llm.common import read_documents
 from canvass.llm.stages import INDEX_BUCKETS, SOURCE_WEIGHTS
-from canvass.session import new_folder
+from canvass.session import new_folder, write_stage
 
 SHARDS = 24
 
@@ -54,6 +54,53 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: base spans counted and summed up, and all spans listed."""
+    found = personal_data.personal_data(read_documents(spark, data_dir))
+    counts = [personal_data.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    base = F.sha2(personal_data.spans_as_text(F.col("base")), 256)
+    return found.select(
+        "doc_id", *counts, base.alias("base_sha256"), personal_data.spans_as_text(F.concat("base", "added")).alias("spans")
+    )
+
+
+def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, set against that of its edited text and of the next document.
+
+    ``near_documents`` counts the documents whose fingerprint lies within the
+    search radius; it is looked up for every document whose id is divisible by 20.
+    """
+    documents = read_documents(spark, data_dir)
+    chain = write_stage(fingerprints.with_next(documents), "chain")
+    texts = fingerprints.edited_texts(documents, chain)
+    versions = F.array(
+        F.struct(F.lit(None).cast("string").alias("edited_sha256"), "text"),
+        F.struct(F.sha2("edited", 256).alias("edited_sha256"), F.col("edited").alias("text")),
+    )
+    both = texts.select("doc_id", F.explode(versions).alias("v")).select("doc_id", "v.*")
+    found = write_stage(fingerprints.fingerprints(both, ["doc_id", "edited_sha256"]), "fingerprints")
+    own = found.where("edited_sha256 is null").select("doc_id", "bits")
+    edited = found.where("edited_sha256 is not null").withColumnRenamed("bits", "edited_bits")
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("bits").alias("next_bits"))
+
+    searched = own.where("doc_id % 20 = 0")
+    counts = own.groupBy(F.col("bits").alias("near_bits")).agg(F.count("*").alias("documents"))
+    near = fingerprints.find_near(searched, own).join(counts, "near_bits").groupBy("bits").agg(F.sum("documents").alias("near_documents"))
+    near = searched.join(near, "bits").select("doc_id", "near_documents")
+
+    rows = chain.join(own, "doc_id").join(edited, "doc_id").join(following, "next_id").join(near, "doc_id", "left")
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprints.as_text(F.col("bits")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_bits")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("bits"), F.col("edited_bits")).alias("near_edited"),
+        fingerprints.likeness(F.col("bits"), F.col("next_bits")).alias("near_next"),
+        "near_documents",
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and place in it; shards are nearly equal in bytes."""
     placed = sharding.assign_shards(read_documents(spark, data_dir), SHARDS)
