@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.config import OTHER
-from canvass.operators.lookups import bounded
 
 GRAM = 3
 
@@ -56,7 +55,6 @@ def nearest_category(texts: DataFrame, variants: DataFrame, min_score: float = 0
     # Jaccard(A, B) <= min(|A|, |B|) / max(|A|, |B|): a variant whose trigram
     # count is too far from the answer's can never pass ``min_score``, so the
     # join skips it (an exact filter, it changes no category).
-    v = bounded(v)
     sizes_close = F.least(t["_tn"], v["_vn"]) > F.lit(min_score) * F.greatest(t["_tn"], v["_vn"])
     shared = (
         t.join(v, (t["field"] == v["field"]) & (t["gram"] == v["gram"]) & sizes_close)

@@ -24,7 +24,6 @@ from canvass.config import (
     OTHER,
 )
 from canvass.functions import clean_text, options, pair_list
-from canvass.operators.lookups import bounded
 
 SUBMISSION_KEY = ["id", "submitted_at"]
 
@@ -61,7 +60,7 @@ def normalize(df: DataFrame, column: str, mappings: DataFrame, output: str, fiel
 
     No match gives ``Other``; a null or blank answer gives null.
     """
-    lookup = bounded(variant_lookup(mappings, field or column))
+    lookup = variant_lookup(mappings, field or column)
     text = clean_text(column)
     joined = df.withColumn("_key", F.lower(text)).join(lookup, "_key", "left")
     return joined.withColumn(
@@ -71,7 +70,7 @@ def normalize(df: DataFrame, column: str, mappings: DataFrame, output: str, fiel
 
 def storage_category(df: DataFrame, storage: DataFrame, column: str = "storage_environment") -> DataFrame:
     """Add ``Category``: exact match of the trimmed storage answer, else null."""
-    lookup = bounded(
+    lookup = (
         storage.groupBy(F.col("Original_Response").alias("_skey")).agg(F.min("Category").alias("_scat"))
     )
     joined = df.withColumn("_skey", clean_text(column)).join(lookup, "_skey", "left")

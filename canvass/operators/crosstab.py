@@ -1,9 +1,7 @@
 """Crosstabs of two survey dimensions by distinct respondents.
 
 The dense form lists every (row label, column label) of the labels present,
-with zeros for empty cells.  The column labels are gathered on the driver to
-build the grid, behind a bound on their number; a crosstab wider than that
-is not a table anyone can read and is refused.
+with zeros for empty cells.
 """
 
 from __future__ import annotations
@@ -13,11 +11,9 @@ from pyspark.sql import functions as F
 
 from canvass.functions import pct
 from canvass.operators.respondents import exploded, with_recodes
-from canvass.operators.selection import select_rows, spread_by_id
+from canvass.operators.selection import select_rows, grouped_by_id
 from canvass.session import write_stage
 
-MAX_COLUMNS = 10_000
-
 
 def _axes(expanded: DataFrame, rows: str, cols: str, selections: dict | None) -> DataFrame:
     if rows == cols:
@@ -33,7 +29,6 @@ def crosstab_counts(
     rows: str = "role_clean",
     cols: str = "region",
     selections: dict | None = None,
-    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """``(row_label, col_label, respondents)`` over the full grid of present labels."""
     pairs = _axes(expanded, rows, cols, selections)
@@ -43,16 +38,8 @@ def crosstab_counts(
     cells = write_stage(
         pairs.groupBy("row_label", "col_label").agg(F.count_distinct("id").alias("respondents")), "crosstab"
     )
-    col_labels = [
-        r[0] for r in cells.select("col_label").distinct().orderBy("col_label").limit(max_columns + 1).collect()
-    ]
-    if len(col_labels) > max_columns:
-        raise ValueError(f"column axis {cols!r} has more than {max_columns} labels")
-    grid = (
-        cells.select("row_label")
-        .distinct()
-        .select("row_label", F.explode(F.array(*[F.lit(c) for c in col_labels])).alias("col_label"))
-    )
+    # The dense form is the product of the two axes by definition.
+    grid = cells.select("row_label").distinct().crossJoin(cells.select("col_label").distinct())
     return grid.join(cells, ["row_label", "col_label"], "left").select(
         "row_label", "col_label", F.coalesce("respondents", F.lit(0)).cast("long").alias("respondents")
     )
@@ -64,13 +51,9 @@ def crosstab_pct(counts: DataFrame, over: str) -> DataFrame:
     ``over`` is ``"col_label"`` for column percentages, ``"row_label"`` for
     row percentages.  On a multi-select axis a respondent counts once per
     cell, so the sum can exceed the distinct respondents.  Sums are
-    aggregated and joined back: column sums are at most ``MAX_COLUMNS`` rows
-    and are broadcast; row sums are joined by row, and a row has at most
-    ``MAX_COLUMNS`` cells.  No task ever holds a whole column.
+    aggregated and joined back, so no task has to hold a whole column.
     """
     sums = counts.groupBy(over).agg(F.sum("respondents").alias("_sum"))
-    if over == "col_label":
-        sums = F.broadcast(sums)
     return counts.join(sums, over).select(
         "row_label", "col_label", "respondents", pct(F.col("respondents"), F.col("_sum")).alias("pct")
     )
@@ -106,7 +89,7 @@ def all_dimension_pairs(expanded: DataFrame, dims: list) -> DataFrame:
     Each unordered pair is counted once and mirrored, since swapping the axes
     gives the same counts.
     """
-    base = spread_by_id(
+    base = grouped_by_id(
         with_recodes(expanded).select("id", *[F.col(d).cast("string").alias(d) for d in dims])
     ).distinct()
     cells = _dimension_pairs(base, dims).groupBy("row_dim", "col_dim", "row_label", "col_label").agg(
@@ -120,7 +103,9 @@ def approx_dimension_pairs(expanded: DataFrame, dims: list, rsd: float = 0.01) -
 
     The sketches merge map-side, so no ``(cell, id)`` pairs are shuffled.
     """
-    base = spread_by_id(with_recodes(expanded))
+    base = grouped_by_id(
+        with_recodes(expanded).select("id", *[F.col(d).cast("string").alias(d) for d in dims])
+    ).distinct()
     cells = _dimension_pairs(base, dims).groupBy("row_dim", "col_dim", "row_label", "col_label").agg(
         F.approx_count_distinct("id", rsd).alias("respondents")
     )

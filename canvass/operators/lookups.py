@@ -1,25 +1,10 @@
-"""Joins against small curated lookup tables, broadcast only behind a size check."""
+"""Checks on small curated lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup we broadcast; a bigger one is joined with a shuffle instead.
-BROADCAST_ROWS = 200_000
-
-
-def bounded(lookup: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``lookup`` marked for broadcast when it has at most ``limit`` rows.
-
-    The count stops after ``limit + 1`` rows, so the check costs little even
-    when the table is large; beyond the limit the planner picks a shuffle join.
-    """
-    if lookup.limit(limit + 1).count() <= limit:
-        return F.broadcast(lookup)
-    return lookup
-
-
 def assert_unique(df: DataFrame, key: str, what: str) -> None:
     """Fail when ``key`` repeats in ``df``."""
     repeated = df.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()

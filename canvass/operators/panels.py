@@ -22,7 +22,7 @@ from canvass.functions import pct, whole_pct
 from canvass.operators.distributions import entry
 from canvass.session import write_stage
 from canvass.operators.respondents import with_recodes
-from canvass.operators.selection import select_rows, spread_by_id, with_total
+from canvass.operators.selection import select_rows, grouped_by_id, with_total
 
 
 
@@ -59,7 +59,7 @@ def dashboard_panels(expanded: DataFrame, selections: dict | None = None) -> Dat
     total is its group's respondents; everywhere else total is all selected
     respondents.
     """
-    selected = spread_by_id(select_rows(with_recodes(expanded), selections))
+    selected = grouped_by_id(select_rows(with_recodes(expanded), selections))
     panel, group_col, label_col = GROUPED_PANEL
     entries = (
         [_entry(_TOTAL, "", None, F.lit(""))]
@@ -135,7 +135,7 @@ def facet_cube(expanded: DataFrame, facets: list, dims: list) -> DataFrame:
     respondents counts ids holding the facet value and the label on one row;
     total counts ids with the facet value.  No top-n cut.
     """
-    base = spread_by_id(with_recodes(expanded))
+    base = grouped_by_id(with_recodes(expanded))
     facet_entries = F.array(
         *[F.struct(F.lit(f).alias("facet"), F.col(f).cast("string").alias("facet_value")) for f in facets]
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from canvass.config import AI_FREQUENCY_LEVELS, GROWTH_LEVELS, NORMALIZED_FIELDS, ORG_SIZE_LEVELS
 from canvass.functions import clean_text, trim_text
-from canvass.operators.lookups import bounded
 
 # Fixed-choice questions and their allowed answers.
 FIXED_CHOICES = {
@@ -68,7 +67,7 @@ def unmapped_texts(submissions: DataFrame, mappings: DataFrame, storage: DataFra
     keys = mappings.select("field", F.lower("Original_Response").alias("key")).unionByName(
         storage.select(F.lit("storage_environment").alias("field"), F.col("Original_Response").alias("key"))
     ).distinct()
-    missing = answers.join(bounded(keys), ["field", "key"], "left_anti")
+    missing = answers.join(keys, ["field", "key"], "left_anti")
     return missing.groupBy("field", "text").agg(
         F.count_distinct("id", "submitted_at").alias("submissions"),
         F.count_distinct("id").alias("respondents"),

@@ -47,23 +47,9 @@ def top_rows(df: DataFrame, order: list[Column], n: int, name: str = "position")
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-# Largest result ranked in a single window; beyond it the ranking is distributed.
-SINGLE_TASK_ROWS = 100_000
-
-
 def ranked(df: DataFrame, order: list[Column], n: int | None = None, name: str = "position") -> DataFrame:
-    """Positions by ``order``; with ``n`` > 0 only the first ``n`` rows remain.
-
-    A result shown (by a count stopping at the limit) to hold at most
-    ``SINGLE_TASK_ROWS`` rows is numbered in one window; a larger one takes
-    the distributed path of ``with_position``.  Pass a small, already
-    computed result (such as a written aggregate): the check runs it.
-    """
-    if n:
-        return top_rows(df, order, n, name)
-    if df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return with_position(df, order, name)
+    """Positions by ``order``; with ``n`` > 0 only the first ``n`` rows remain."""
+    return top_rows(df, order, n, name) if n else with_position(df, order, name)
 
 
 def running_count_by_key(

@@ -29,7 +29,7 @@ from canvass.config import (
 )
 from canvass.functions import pct
 from canvass.operators.respondents import with_recodes
-from canvass.operators.selection import spread_by_id
+from canvass.operators.selection import grouped_by_id
 from canvass.session import write_stage
 
 BY_LIST, BY_LABEL, BY_COUNT, BY_FIRST_ID = "list", "label", "count", "first_id"
@@ -136,7 +136,7 @@ def group_stats(expanded: DataFrame, series: list) -> DataFrame:
     and ``first_id`` is the group's smallest id.  A row with an empty series
     id and label counts all respondents.  One scan, one pass of aggregation.
     """
-    df = spread_by_id(with_recodes(expanded)).withColumn("_all", _all_respondents())
+    df = grouped_by_id(with_recodes(expanded)).withColumn("_all", _all_respondents())
     entries = F.array(
         F.struct(F.lit(ALL).alias("series_id"), F.lit(ALL).alias("label"), F.lit(False).alias("hit")),
         *[

@@ -22,14 +22,13 @@ from canvass.functions.game import (
     judge_higher_lower,
     streak_tier,
 )
-from canvass.operators.lookups import bounded
 from canvass.operators.ranking import running_count_by_key
 from canvass.session import write_stage
 
 
-
 def _game():
-    return Window.partitionBy("game_id").orderBy("turn")
+    """A game's events in order: by turn, and those without a turn last, by time."""
+    return Window.partitionBy("game_id").orderBy(F.col("turn").asc_nulls_last(), "event_ts", "event_id")
 
 
 def _running():
@@ -55,11 +54,8 @@ def distinct_events(events: DataFrame, columns: list | None = None) -> DataFrame
 
 
 def answers(events: DataFrame, mode: str) -> DataFrame:
-    """Answer events of one mode.  An answer without a turn cannot be placed in
-    the game's order, so it is left out (the live scorer ignores it too)."""
-    return events.where(
-        (F.col("event_type") == "answer") & (F.col("mode") == mode) & F.col("turn").isNotNull()
-    )
+    """Answer events of one mode."""
+    return events.where((F.col("event_type") == "answer") & (F.col("mode") == mode))
 
 
 def by_game(events: DataFrame, columns: list | None = None) -> DataFrame:
@@ -85,22 +81,21 @@ def _with_columns(events: DataFrame) -> DataFrame:
 def score_events(events: DataFrame, hl_bank: DataFrame | None, guess_bank: DataFrame | None) -> DataFrame:
     """Every event of every game with its judgement and running counters.
 
-    An answer is scored when it has a turn and matches a bank question of its
-    mode; other events (starts, unmatched answers) pass through unscored and
+    An answer is scored when it matches a bank question of its mode; other events (starts, unmatched answers) pass through unscored and
     change no counter.  Columns added: scored, correct (Higher-or-Lower),
     actual, error, points, streak, score, best_streak, answered.
     """
     keys = ["series_id", "anchor_label", "compare_label"]
     df = _with_columns(events)
-    is_answer = (F.col("event_type") == "answer") & F.col("turn").isNotNull()
+    is_answer = F.col("event_type") == "answer"
     if hl_bank is not None:
-        hl = bounded(hl_bank.select(*keys, "anchor_value", "compare_value", F.lit(True).alias("_in_hl")))
+        hl = hl_bank.select(*keys, "anchor_value", "compare_value", F.lit(True).alias("_in_hl"))
         df = df.join(hl, keys, "left")
     else:
         df = df.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
                               [("anchor_value", "double"), ("compare_value", "double"), ("_in_hl", "boolean")]])
     if guess_bank is not None:
-        gb = bounded(guess_bank.select("question_no", F.col("answer").alias("actual"), F.lit(True).alias("_in_g")))
+        gb = guess_bank.select("question_no", F.col("answer").alias("actual"), F.lit(True).alias("_in_g"))
         df = df.join(gb, "question_no", "left")
     else:
         df = df.select("*", F.lit(None).cast("double").alias("actual"), F.lit(None).cast("boolean").alias("_in_g"))
@@ -165,7 +160,7 @@ def game_summaries(scored: DataFrame, with_times: bool = False) -> DataFrame:
         F.min("mode").alias("mode"),
         F.count_if("scored").alias("answers"),
         F.sum("points").alias("score"),
-        F.max_by(F.when(F.col("scored"), F.col("streak")), F.when(F.col("scored"), F.col("turn"))).alias("last_streak"),
+        F.max_by(F.when(F.col("scored"), F.col("streak")), F.when(F.col("scored"), F.col("answered"))).alias("last_streak"),
         F.max("best_streak").alias("best_streak"),
     )
     zero = F.lit(0).cast("long")
@@ -299,7 +294,7 @@ def deal_deck(events: DataFrame, bank: DataFrame, seed: int) -> DataFrame:
     )
     passes = turns.select("_pass").distinct().select("_pass", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_q"))
     shuffle_key = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("_pass").cast("string"), *[F.col(k) for k in keys]))
-    deck = passes.join(bounded(numbered), "_q").withColumn(
+    deck = passes.join(numbered, "_q").withColumn(
         "_slot",
         (F.row_number().over(Window.partitionBy("_pass").orderBy(shuffle_key, *keys)) - 1).cast("long"),
     )

@@ -58,19 +58,13 @@ def with_total(df: DataFrame, totals: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(totals))
 
 
-def spread_by_id(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """Hash-partition rows by respondent before a step that multiplies them,
-    when the input is read from fewer files than the session's shuffle partitions.
-
-    A cube emits dozens of entries per row; spreading a narrow input by id
-    keeps that fan-out parallel.  The partition count is explicit, so
-    adaptive execution does not merge the partitions back, and rows of one
-    respondent stay together, so a following per-id deduplication needs no
-    further shuffle.  A large input, read from many files, is left as it is:
-    no extra shuffle.  Counting input files runs no job.
+def grouped_by_id(df: DataFrame, id_col: str = "id") -> DataFrame:
+    """Hash-partition rows by respondent before a step that multiplies them.
+
+    A cube emits dozens of entries per row; an explicit partition count keeps
+    that fan-out parallel on narrow inputs too.  Rows of one respondent stay
+    together, so a per-id deduplication that follows needs no further shuffle.
     """
     setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     partitions = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= partitions:
-        return df
     return df.repartition(partitions, id_col)

@@ -437,13 +437,13 @@ FROM e
 HL_SCORED = f"""
 WITH e AS ({EVENTS}),
 bank AS ({BUILD_HIGHER_LOWER_BANK_SQL}),
-j AS (SELECT e.game_id, e.player_id, e.turn, e.series_id, e.anchor_label, e.compare_label,
+j AS (SELECT e.game_id, e.player_id, e.turn, e.event_ts, e.event_id, e.series_id, e.anchor_label, e.compare_label,
              coalesce(e.said_higher = coalesce(b.compare_value >= b.anchor_value, false), false) AS correct
       FROM e JOIN bank b ON e.series_id = b.series_id AND e.anchor_label = b.anchor_label
                         AND e.compare_label = b.compare_label
-      WHERE e.event_type = 'answer' AND e.mode = 'higher_lower' AND e.turn IS NOT NULL),
-n AS (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY turn) AS answered FROM j),
-m AS (SELECT *, max(CASE WHEN NOT correct THEN answered END) OVER (PARTITION BY game_id ORDER BY turn
+      WHERE e.event_type = 'answer' AND e.mode = 'higher_lower'),
+n AS (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY turn NULLS LAST, event_ts, event_id) AS answered FROM j),
+m AS (SELECT *, max(CASE WHEN NOT correct THEN answered END) OVER (PARTITION BY game_id ORDER BY turn NULLS LAST, event_ts, event_id
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_miss FROM n),
 st AS (SELECT *, CASE WHEN correct THEN answered - coalesce(last_miss, 0) ELSE 0 END AS streak FROM m),
 p AS (SELECT *, CASE WHEN correct THEN 10 * least(streak, 5) ELSE 0 END AS points FROM st)
@@ -452,7 +452,7 @@ SELECT game_id, player_id, turn, correct, points, streak,
        CAST(CASE WHEN streak >= 10 THEN 4 WHEN streak >= 7 THEN 3 WHEN streak >= 5 THEN 2
                  WHEN streak >= 3 THEN 1 ELSE 0 END AS INTEGER) AS tier,
        series_id, anchor_label, compare_label
-FROM p WINDOW w AS (PARTITION BY game_id ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+FROM p WINDOW w AS (PARTITION BY game_id ORDER BY turn NULLS LAST, event_ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
 SCORE_HIGHER_LOWER_ANSWERS_SQL = f"""
@@ -462,21 +462,21 @@ SELECT game_id, player_id, turn, correct, points, streak, score, best_streak, an
 GUESS_SCORED = f"""
 WITH e AS ({EVENTS}),
 bank AS ({BUILD_GUESS_BANK_SQL}),
-j AS (SELECT e.game_id, e.player_id, e.turn, e.question_no, b.answer AS actual, e.guess,
+j AS (SELECT e.game_id, e.player_id, e.turn, e.event_ts, e.event_id, e.question_no, b.answer AS actual, e.guess,
              abs(CAST(e.guess AS DOUBLE) - b.answer) AS error
       FROM e JOIN bank b ON e.question_no = b.question_no
-      WHERE e.event_type = 'answer' AND e.mode = 'guess' AND e.turn IS NOT NULL),
+      WHERE e.event_type = 'answer' AND e.mode = 'guess'),
 p AS (SELECT *, CASE WHEN error <= 2 THEN 100 WHEN error <= 5 THEN 75 WHEN error <= 10 THEN 50
                      WHEN error <= 20 THEN 25 WHEN error <= 25 THEN 10 ELSE 0 END AS points FROM j),
-n AS (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY turn) AS answered FROM p),
-m AS (SELECT *, max(CASE WHEN points < 50 THEN answered END) OVER (PARTITION BY game_id ORDER BY turn
+n AS (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY turn NULLS LAST, event_ts, event_id) AS answered FROM p),
+m AS (SELECT *, max(CASE WHEN points < 50 THEN answered END) OVER (PARTITION BY game_id ORDER BY turn NULLS LAST, event_ts, event_id
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_miss FROM n),
 st AS (SELECT *, CASE WHEN points >= 50 THEN answered - coalesce(last_miss, 0) ELSE 0 END AS streak FROM m)
 SELECT game_id, player_id, turn, question_no, actual, error, points,
        CASE WHEN points >= 100 THEN 'bullseye' WHEN points >= 50 THEN 'nice' WHEN points >= 10 THEN 'close'
             ELSE 'way_off' END AS reaction,
        streak, sum(points) OVER w AS score, max(streak) OVER w AS best_streak, answered, guess
-FROM st WINDOW w AS (PARTITION BY game_id ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+FROM st WINDOW w AS (PARTITION BY game_id ORDER BY turn NULLS LAST, event_ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
 SCORE_GUESS_ANSWERS_SQL = f"""
@@ -486,9 +486,9 @@ FROM ({GUESS_SCORED})
 
 SUMMARIES = f"""
 WITH g AS (SELECT game_id, min(player_id) AS player_id, min(mode) AS mode FROM ({EVENTS}) GROUP BY 1),
-s AS (SELECT game_id, turn, points, streak FROM ({HL_SCORED})
-      UNION ALL SELECT game_id, turn, points, streak FROM ({GUESS_SCORED})),
-t AS (SELECT game_id, count(*) AS answers, sum(points) AS score, arg_max(streak, turn) AS last_streak,
+s AS (SELECT game_id, answered, points, streak FROM ({HL_SCORED})
+      UNION ALL SELECT game_id, answered, points, streak FROM ({GUESS_SCORED})),
+t AS (SELECT game_id, count(*) AS answers, sum(points) AS score, arg_max(streak, answered) AS last_streak,
              max(streak) AS best_streak FROM s GROUP BY 1)
 SELECT g.game_id, player_id, mode, coalesce(answers, 0) AS answers, coalesce(score, 0) AS score,
        coalesce(last_streak, 0) AS last_streak, coalesce(best_streak, 0) AS best_streak,

@@ -4,10 +4,9 @@ Answers are judged JVM-side (a stream-static join with the question bank,
 then the point rules).  A streaming aggregation keeps, per game, the set of
 its judged answers - a game has few, so the state per game stays small, and
 a redelivered event adds nothing to a set.  After each micro-batch the games
-that changed are folded in turn order: starting from turn 0, each next turn
-is applied in sequence, so an answer that arrives ahead of an earlier turn
-waits until that turn arrives, and a turn already applied is never applied
-again.  The resulting snapshot of every changed game is written to its own
+that changed are folded anew in turn order (answers without a turn come last,
+by time), so a late answer takes its place among those scored before, and a
+turn that never arrives holds nothing back.  The resulting snapshot of every changed game is written to its own
 folder per micro-batch (overwritten if the batch is retried); the latest
 snapshot per game is the live score.  Everything runs in the JVM, and the
 state lives in the checkpoint, so a stopped stream resumes where it was.
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 from canvass.config import GUESS, GUESS_MAX_POINTS, GUESS_QUESTIONS, HIGHER_LOWER, HL_POINTS_PER_STREAK, HL_STREAK_CAP
 from canvass.functions.game import grade, guess_points, judge_higher_lower
-from canvass.operators.lookups import bounded
 from canvass.sources.tables import GAME_EVENTS
 from canvass.streaming.source import read_stream, run_available
 
@@ -35,9 +33,9 @@ def _long(x) -> Column:
 
 
 def fold_answers(answers: Column, mode: str) -> Column:
-    """Counters after applying the answers turn by turn from turn 0, up to the first gap."""
+    """Counters after applying all answers in order."""
     start = F.struct(
-        _long(0).alias("next"), _long(0).alias("answers"), _long(0).alias("score"),
+        _long(0).alias("answers"), _long(0).alias("score"),
         _long(0).alias("streak"), _long(0).alias("best"),
     )
 
@@ -48,14 +46,12 @@ def fold_answers(answers: Column, mode: str) -> Column:
         else:
             points = x["points"]
         scored = x["matched"]
-        applied = F.struct(
-            _long(acc["next"] + 1).alias("next"),
+        return F.struct(
             _long(F.when(scored, acc["answers"] + 1).otherwise(acc["answers"])).alias("answers"),
             _long(F.when(scored, acc["score"] + points).otherwise(acc["score"])).alias("score"),
             _long(F.when(scored, streak).otherwise(acc["streak"])).alias("streak"),
             _long(F.when(scored, F.greatest(acc["best"], streak)).otherwise(acc["best"])).alias("best"),
         )
-        return F.when(x["turn"] == acc["next"], applied).otherwise(acc)
 
     return F.aggregate(F.array_sort(answers), start, step)
 
@@ -66,20 +62,20 @@ def judged_answers(events: DataFrame, mode: str, bank: DataFrame) -> DataFrame:
     if mode == HIGHER_LOWER:
         keys = ["series_id", "anchor_label", "compare_label"]
         joined = events.join(
-            bounded(bank.select(*keys, "anchor_value", "compare_value", F.lit(True).alias("matched"))),
+            bank.select(*keys, "anchor_value", "compare_value", F.lit(True).alias("matched")),
             keys, "left",
         )
         success = judge_higher_lower(F.col("said_higher"), F.col("anchor_value"), F.col("compare_value"))
         points = F.lit(None).cast("long")
     else:
         joined = events.join(
-            bounded(bank.select("question_no", F.col("answer").alias("actual"), F.lit(True).alias("matched"))),
+            bank.select("question_no", F.col("answer").alias("actual"), F.lit(True).alias("matched")),
             "question_no", "left",
         )
         points = guess_points(F.abs(F.col("guess").cast("double") - F.col("actual")))
         success = points >= 50
     return joined.select(
-        "game_id", "player_id", "mode", "event_type", "turn",
+        "game_id", "player_id", "mode", "event_type", "turn", "event_ts", "event_id",
         F.coalesce("matched", F.lit(False)).alias("matched"), F.coalesce(success, F.lit(False)).alias("success"),
         points.cast("long").alias("points"),
     )
@@ -93,8 +89,10 @@ def run_live_scores(
     events = read_stream(spark, source, GAME_EVENTS, files_per_batch)
     judged = judged_answers(events, mode, bank)
     answer = F.when(
-        (F.col("event_type") == "answer") & F.col("turn").isNotNull(),
-        F.struct("turn", "matched", "success", "points"),
+        F.col("event_type") == "answer",
+        F.struct(
+            F.col("turn").isNull().alias("unplaced"), "turn", "event_ts", "event_id", "matched", "success", "points"
+        ),
     )
     games = judged.groupBy("game_id").agg(
         F.min("player_id").alias("player_id"), F.min("mode").alias("mode"), F.collect_set(answer).alias("_answers")

@@ -2,20 +2,15 @@
 (nulls, repeated rows, repeated keys) and compared with DuckDB."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from canvass.plans import dashboard, game, preparation, streams
 from tests.conftest import assert_same, data_dir, duck_for
 
-# The live scorers apply a game's answers strictly in turn order and wait for
-# a missing turn; games with a gap are compared separately below.
-LIVE_SCORERS = {"stream_higher_lower_scores", "stream_guess_scores"}
-
 CASES = [
     (module, name)
     for module in (dashboard, preparation, game, streams)
     for name in module.JOBS
-    if hasattr(module, name.upper() + "_SQL") and name not in LIVE_SCORERS
+    if hasattr(module, name.upper() + "_SQL")
 ]
 
 
@@ -32,19 +27,3 @@ def duck_odd(odd):
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_odd_rows_match_sql(spark, odd, duck_odd, module, name):
     assert_same(getattr(module, name)(spark, odd), duck_odd, getattr(module, name.upper() + "_SQL"))
-
-
-GAPLESS = """
-SELECT game_id FROM game_events WHERE event_type = 'answer' GROUP BY game_id
-HAVING count(*) FILTER (WHERE turn IS NULL) = 0
-   AND count(DISTINCT turn) = max(turn) + 1 AND min(turn) = 0
-UNION SELECT game_id FROM game_events GROUP BY game_id HAVING count(*) FILTER (WHERE event_type = 'answer') = 0
-"""
-
-
-@pytest.mark.parametrize("name", sorted(LIVE_SCORERS))
-def test_live_scores_on_gapless_games(spark, odd, duck_odd, name):
-    gapless = [r[0] for r in duck_odd.sql(GAPLESS).fetchall()]
-    got = getattr(streams, name)(spark, odd).where(F.col("game_id").isin(gapless))
-    sql = f"SELECT * FROM ({getattr(streams, name.upper() + '_SQL')}) WHERE game_id IN ({GAPLESS})"
-    assert_same(got, duck_odd, sql)

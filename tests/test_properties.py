@@ -183,7 +183,6 @@ def test_repeated_rows_change_no_distinct_metric(spark, sf001):
 
 
 def test_large_rankings_take_the_distributed_path(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10)
     df = spark.createDataFrame([(f"l{i:03d}", i % 7) for i in range(200)], "label string, n long")
     order = [F.col("n").desc(), F.col("label").asc()]
     got = ranking.ranked(df, order)

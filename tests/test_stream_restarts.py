@@ -11,7 +11,7 @@ from canvass.plans import game, preparation
 from canvass.session import write_stage
 from canvass.sources.tables import read_table, table_path
 from canvass.streaming import events, respondents, scores
-from tests.conftest import rows_of_spark
+from tests.conftest import data_dir, rows_of_spark
 
 
 def split_table(source: str, parts: int) -> list:
@@ -68,6 +68,14 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf001, event_parts):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_ingest_keeps_late_rows(spark):
+    """Rows out of the order of receipt, in several batches with a restart."""
+    odd = data_dir("odd")
+    got = run_twice(lambda src, sink, cp, n: events.ingest(spark, src, sink, cp, n), split_table(table_path(odd, "game_events"), 6))
+    assert got.count() == read_table(spark, odd, "game_events").select("event_id").distinct().count()
+    assert got.select("event_id").distinct().count() == got.count()
+
+
 @pytest.mark.parametrize("mode", ["higher_lower", "guess"])
 def test_live_scores_equal_batch_summaries(spark, sf001, event_parts, mode):
     expanded = read_table(spark, sf001, "survey_expanded")
