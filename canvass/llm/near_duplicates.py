@@ -201,14 +201,15 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     placed = met.select("bucket", "node", "n_grams", "signs").join(classes, "node", "left")
     placed = write_stage(placed.withColumn("class_id", F.coalesce("class_id", "node")), "placed")
     mixed = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-    apart = placed.join(mixed.select("bucket"), "bucket")
-    others = apart.select("bucket", F.col("node").alias("b"), F.col("class_id").alias("b_class"), F.col("n_grams").alias("b_grams"), F.col("signs").alias("b_signs"))
+    apart = placed.join(mixed.select("bucket"), "bucket").join(copies.select("node", "bands"), "node")
+    others = apart.select("bucket", F.col("node").alias("b"), F.col("class_id").alias("b_class"), F.col("n_grams").alias("b_grams"), F.col("signs").alias("b_signs"), F.col("bands").alias("b_bands"))
     # Sets whose sizes differ too much cannot be this similar; sets whose signs do, hardly ever.
     sizes_fit = F.least("n_grams", "b_grams") >= F.lit(similarity) * F.greatest("n_grams", "b_grams")
     unlike = sum((F.bit_count(F.col("signs")[k].bitwiseXOR(F.col("b_signs")[k])) for k in range(SIGN_WORDS)), F.lit(0))
     new = (F.col("class_id") < F.col("b_class")) & sizes_fit & (unlike <= most_unlike(similarity))
-    second = apart.withColumnRenamed("node", "a").join(others, "bucket").where(new)
-    second = second.select("a", "b").distinct()
+    # A pair that meets in several buckets counts in the first of them.
+    new &= F.element_at(F.array_intersect("bands", "b_bands"), 1) == F.col("bucket")
+    second = apart.withColumnRenamed("node", "a").join(others, "bucket").where(new).select("a", "b")
     more = write_stage(verified(second, sets, similarity), "links")
     if not more.isEmpty():
         links = write_stage(links.union(more).distinct(), "links")
