@@ -123,10 +123,11 @@ def upsert_survey_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions with out-of-level fixed-choice answers, with the failing column.
 
-    The failures are written to a quarantine table; the passing submissions
-    are what later steps read.
+    The failures are written to a quarantine table, the passing submissions,
+    unchanged, to a table of their own.
     """
-    _, failures = quality.split_valid(_submissions(spark, data_dir))
+    valid, failures = quality.split_valid(_submissions(spark, data_dir))
+    files.write_parquet(valid, new_folder(spark, "valid-submissions"))
     out = new_folder(spark, "quarantine")
     files.write_parquet(failures, out)
     return spark.read.parquet(out)
