@@ -73,6 +73,15 @@ ANSWER_COLUMNS = [
 # Facet filters of the dashboard; a missing selection means "the default".
 FACETS = ["role_clean", "org_size", "industry", "region", "ai_usage_frequency", "management_vs_non"]
 DEFAULT_FACET_LEVELS = {"org_size": ORG_SIZE_LEVELS, "ai_usage_frequency": AI_FREQUENCY_LEVELS}
+# Named selections of the dashboard.  A size is listed in both spellings of its
+# dash, since answers typed by hand carry either.
+NAMED_SELECTIONS = {
+    "segment": {
+        "role_clean": ["Data Engineer", "Analytics Engineer", "Astronaut"],
+        "org_size": ["50–199", "50-199", "200–999"],
+    },
+    "nobody": {"region": []},
+}
 DATA_DRIVEN_FACETS = ["role_clean", "industry", "region", "management_vs_non"]
 
 # Distribution panels of the dashboard (column, top-n cut or None).

@@ -59,6 +59,15 @@ def crosstab_pct(counts: DataFrame, over: str) -> DataFrame:
     )
 
 
+def crosstab_shares(counts: DataFrame) -> DataFrame:
+    """Each cell with its share of its column (``col_pct``) and of its row (``row_pct``)."""
+    shares = crosstab_pct(counts, "col_label").withColumnRenamed("pct", "col_pct")
+    sums = counts.groupBy("row_label").agg(F.sum("respondents").alias("_sum"))
+    return shares.join(sums, "row_label").select(
+        "row_label", "col_label", "respondents", "col_pct", pct(F.col("respondents"), F.col("_sum")).alias("row_pct")
+    )
+
+
 def _dimension_pairs(base: DataFrame, dims: list) -> DataFrame:
     """``(id, row_dim, col_dim, row_label, col_label)`` for each unordered pair of
     non-null dimensions on a row (the first dimension earlier in ``dims``).

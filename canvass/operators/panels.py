@@ -1,7 +1,7 @@
 """Whole-dashboard computations that share one scan.
 
-``dashboard_panels`` computes every KPI, distribution and the grouped panel
-for one facet selection.  Each selected row emits one ``(panel, group, label)``
+``dashboards`` computes every KPI, distribution and the grouped panel for any
+number of facet selections.  Each selected row emits one ``(panel, group, label)``
 entry per panel; one aggregation of distinct ids over all entries then
 replaces a scan per panel.  ``facet_cube`` does the same for every
 single-value facet filter at once.
@@ -9,6 +9,9 @@ single-value facet filter at once.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ from canvass.functions import pct, whole_pct
 from canvass.operators.distributions import entry
 from canvass.session import write_stage
 from canvass.operators.respondents import with_recodes
-from canvass.operators.selection import select_rows, grouped_by_id, with_total
+from canvass.operators.selection import grouped_by_id, select_rows, selection_predicate, with_total
 
 
 
@@ -59,7 +62,20 @@ def dashboard_panels(expanded: DataFrame, selections: dict | None = None) -> Dat
     total is its group's respondents; everywhere else total is all selected
     respondents.
     """
-    selected = grouped_by_id(select_rows(with_recodes(expanded), selections))
+    return dashboards(expanded, {"": selections}).drop("selection")
+
+
+def dashboards(expanded: DataFrame, named: dict) -> DataFrame:
+    """``dashboard_panels`` for each of the ``named`` selections, which ``selection`` names.
+
+    A row counts in every selection that it passes.  A selection that nobody
+    passes keeps its KPI rows only.
+    """
+    spark = expanded.sparkSession
+    passes = {name: selection_predicate(selections) for name, selections in named.items()}
+    names = F.array_compact(F.array(*[F.when(p, F.lit(name)) for name, p in passes.items()]))
+    selected = grouped_by_id(with_recodes(expanded).where(reduce(or_, passes.values())))
+    selected = selected.withColumn("selection", F.explode(names))
     panel, group_col, label_col = GROUPED_PANEL
     entries = (
         [_entry(_TOTAL, "", None, F.lit(""))]
@@ -74,36 +90,36 @@ def dashboard_panels(expanded: DataFrame, selections: dict | None = None) -> Dat
     # The only scan of the input: every panel, the respondent total and the
     # group totals come out of one aggregation, written once (it is small).
     counts = write_stage(
-        selected.select("id", F.explode(F.array(*entries)).alias("_e"))
-        .select("id", "_e.*")
+        selected.select("selection", "id", F.explode(F.array(*entries)).alias("_e"))
+        .select("selection", "id", "_e.*")
         .where(F.col("label").isNotNull())
-        .groupBy("kind", "panel", "group_label", "label")
+        .groupBy("selection", "kind", "panel", "group_label", "label")
         .agg(F.count_distinct("id").alias("respondents")),
         "dashboard-counts",
     )
-    # A global aggregate: always exactly one row, 0 when nobody is selected.
-    total_row = counts.where(F.col("kind") == _TOTAL).agg(
-        F.coalesce(F.max("respondents"), F.lit(0)).cast("long").alias("_d")
-    )
+    # One row per selection, with 0 when nobody is selected.
+    totals = spark.createDataFrame([(name,) for name in named], "selection string").join(
+        counts.where(F.col("kind") == _TOTAL), "selection", "left"
+    ).select("selection", F.coalesce("respondents", F.lit(0)).cast("long").alias("_d"))
     group_totals = counts.where(F.col("kind") == _GROUP).select(
-        "panel", "group_label", F.col("respondents").alias("_group_total")
+        "selection", "panel", "group_label", F.col("respondents").alias("_group_total")
     )
     # Every KPI has a row, with 0 respondents when nobody matches.
-    kpi_names = selected.sparkSession.createDataFrame([(k,) for k, _ in kpis()], "panel string")
-    kpi_rows = kpi_names.join(counts.where(F.col("kind") == _KPI), "panel", "left").select(
-        F.lit(_KPI).alias("kind"), "panel", F.lit(None).cast("string").alias("group_label"),
+    kpi_names = spark.createDataFrame([(name, k) for name in named for k, _ in kpis()], "selection string, panel string")
+    kpi_rows = kpi_names.join(counts.where(F.col("kind") == _KPI), ["selection", "panel"], "left").select(
+        "selection", F.lit(_KPI).alias("kind"), "panel", F.lit(None).cast("string").alias("group_label"),
         F.lit("").alias("label"), F.coalesce("respondents", F.lit(0)).cast("long").alias("respondents"),
     )
     rows = (
         counts.where(~F.col("kind").isin(_GROUP, _TOTAL, _KPI))
         .unionByName(kpi_rows)
-        .join(group_totals, ["panel", "group_label"], "left")
-        .crossJoin(F.broadcast(total_row))
+        .join(group_totals, ["selection", "panel", "group_label"], "left")
+        .join(totals, "selection")
     )
 
     total = F.when(F.col("kind") == _CELL, F.col("_group_total")).otherwise(F.col("_d"))
     rank = F.row_number().over(
-        Window.partitionBy("panel").orderBy(F.col("respondents").desc(), F.col("label").asc())
+        Window.partitionBy("selection", "panel").orderBy(F.col("respondents").desc(), F.col("label").asc())
     )
     level = None
     for d in DASHBOARD_ORDINALS:
@@ -117,6 +133,7 @@ def dashboard_panels(expanded: DataFrame, selections: dict | None = None) -> Dat
         if n:
             top = F.when(F.col("panel") == d, F.lit(n)).otherwise(top)
     out = rows.select(
+        "selection",
         "panel",
         "group_label",
         F.when(F.col("kind") != _KPI, F.col("label")).alias("label"),

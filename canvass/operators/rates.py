@@ -268,21 +268,30 @@ def higher_lower_bank(expanded: DataFrame, series: list | None = None, values: D
     return comparison_pairs(values)
 
 
-def guess_bank(expanded: DataFrame, values: DataFrame | None = None) -> DataFrame:
-    """The eleven Guess-the-Number questions with answers, series and highlights."""
-    if values is None:
-        values = all_series_values(expanded)
-    spark = expanded.sparkSession
+def guess_answers(spark: SparkSession, values: DataFrame) -> DataFrame:
+    """``question_no, answer, highlight`` and ``chart_series`` of the guess questions."""
     specs = spark.createDataFrame(
         GUESS_QUESTIONS,
         "question_no int, answer_series string, answer_label string, highlight string, chart_series string",
     )
-    answers = specs.join(
-        values.select(F.col("series_id").alias("answer_series"), F.col("label").alias("answer_label"),
-                      F.col("value").alias("answer")),
-        ["answer_series", "answer_label"],
-        "left",
+    known = values.select(
+        F.col("series_id").alias("answer_series"), F.col("label").alias("answer_label"), F.col("value").alias("answer")
     )
+    return specs.join(known, ["answer_series", "answer_label"], "left").drop("answer_series", "answer_label")
+
+
+def guess_question(expanded: DataFrame, number: int) -> DataFrame:
+    """One guess question, computed from the series of its answer and of its chart only."""
+    needed = {name for q in GUESS_QUESTIONS if q[0] == number for name in (q[1], q[4])}
+    series = [s for s in game_series() if s.series_id in needed]
+    return guess_bank(expanded, all_series_values(expanded, series)).where(F.col("question_no") == number)
+
+
+def guess_bank(expanded: DataFrame, values: DataFrame | None = None) -> DataFrame:
+    """The eleven Guess-the-Number questions with answers, series and highlights."""
+    if values is None:
+        values = all_series_values(expanded)
+    answers = guess_answers(expanded.sparkSession, values)
     charts = pack_series(values).withColumnRenamed("series_id", "chart_series")
     return answers.join(charts, "chart_series", "left").select(
         "question_no", "answer", "highlight", "chart_labels", "chart_values"
@@ -308,3 +317,17 @@ def reveal_rows(bank: DataFrame, values: DataFrame) -> DataFrame:
         .otherwise(F.lit("none"))
     )
     return rows.select("series_id", "anchor_label", "compare_label", "label", "value", tag.alias("tag"), "rank")
+
+
+def guess_reveal_rows(bank: DataFrame) -> DataFrame:
+    """One row per guess question and entry of its chart, the asked group tagged, ranked by value."""
+    entries = bank.select("question_no", "highlight", F.explode(F.arrays_zip("chart_labels", "chart_values")).alias("_e"))
+    label, value = F.col("_e.chart_labels"), F.col("_e.chart_values")
+    by_value = Window.partitionBy("question_no").orderBy(value.asc_nulls_last(), label)
+    return entries.select(
+        "question_no",
+        label.alias("label"),
+        value.alias("value"),
+        F.when(label == F.col("highlight"), F.lit("primary")).otherwise(F.lit("none")).alias("tag"),
+        F.row_number().over(by_value).cast("int").alias("rank"),
+    )

@@ -129,8 +129,8 @@ def score_events(events: DataFrame, hl_bank: DataFrame | None, guess_bank: DataF
 
 def score_higher_lower(events: DataFrame, bank: DataFrame) -> DataFrame:
     """Judge and score every Higher-or-Lower answer matching a bank question."""
-    scored = score_events(by_game(events), bank, None)
-    return scored.where(F.col("scored") & (F.col("mode") == HIGHER_LOWER)).select(
+    scored = score_events(by_game(answers(events, HIGHER_LOWER)), bank, None)
+    return scored.where("scored").select(
         "game_id", "player_id", "turn", "correct", "points", "streak", "score", "best_streak", "answered",
         streak_tier(F.col("streak")).alias("tier"), "series_id", "anchor_label", "compare_label",
     )
@@ -138,8 +138,8 @@ def score_higher_lower(events: DataFrame, bank: DataFrame) -> DataFrame:
 
 def score_guesses(events: DataFrame, bank: DataFrame) -> DataFrame:
     """Score every Guess-the-Number answer by its distance from the true share."""
-    scored = score_events(by_game(events), None, bank)
-    return scored.where(F.col("scored") & (F.col("mode") == GUESS)).select(
+    scored = score_events(by_game(answers(events, GUESS)), None, bank)
+    return scored.where("scored").select(
         "game_id", "player_id", "turn", "question_no", "actual", "error", "points",
         guess_reaction(F.col("points")).alias("reaction"), "streak", "score", "best_streak", "answered", "guess",
     )
@@ -298,4 +298,18 @@ def deal_deck(events: DataFrame, bank: DataFrame, seed: int) -> DataFrame:
         "_slot",
         (F.row_number().over(Window.partitionBy("_pass").orderBy(shuffle_key, *keys)) - 1).cast("long"),
     )
-    return turns.join(deck, ["_pass", "_slot"]).select("game_id", "turn", *keys)
+    # Every game has a turn 0, so the deck's keys are hot.  Written out, its size
+    # is known, and the planner sends the deck to the turns, not the reverse.
+    return turns.join(write_stage(deck, "deck"), ["_pass", "_slot"]).select("game_id", "turn", *keys)
+
+
+def deal_guesses(events: DataFrame, questions: DataFrame) -> DataFrame:
+    """Question asked at each turn of each guess game: in order of number, over and over.
+
+    ``questions`` has the fixed list of guess questions, one row each.
+    """
+    turns = answers(events, GUESS).where(F.col("turn").isNotNull()).select("game_id", "turn").distinct()
+    number = (F.pmod(F.col("turn"), F.lit(GUESS_QUESTIONS)) + 1).cast("int")
+    return turns.withColumn("question_no", number).join(F.broadcast(questions), "question_no").select(
+        "game_id", "turn", "question_no", "answer", "highlight"
+    )

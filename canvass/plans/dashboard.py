@@ -14,6 +14,7 @@ from canvass.config import (
     DATA_DRIVEN_FACETS,
     DISTRIBUTION_DIMENSIONS,
     FACETS,
+    NAMED_SELECTIONS,
     ORDINAL_LEVELS,
     PAIN_PAIR_PRESETS,
 )
@@ -122,6 +123,24 @@ def survey_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.dashboard_panels(_expanded(spark, data_dir))
 
 
+def survey_dashboard_for_selection(
+    spark: SparkSession, data_dir: str, selections: dict = NAMED_SELECTIONS
+) -> DataFrame:
+    """The same panels for each of several named facet selections, from one scan."""
+    return panels.dashboards(_expanded(spark, data_dir), selections)
+
+
+def crosstab_for_dimensions(
+    spark: SparkSession,
+    data_dir: str,
+    rows: str = "team_focus",
+    cols: str = "modeling_pain_points",
+    selection: dict | None = None,
+) -> DataFrame:
+    """Any two dimensions against each other, with column and row percentages."""
+    return crosstab.crosstab_shares(crosstab.crosstab_counts(_expanded(spark, data_dir), rows, cols, selection))
+
+
 # --- respondent grain ---------------------------------------------------------
 
 def respondent_base(spark: SparkSession, data_dir: str) -> DataFrame:

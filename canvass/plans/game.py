@@ -78,6 +78,11 @@ def reveal_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.reveal_rows(rates.comparison_pairs(values), values)
 
 
+def reveal_guess_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the chart shown after each guess, with the asked group tagged."""
+    return rates.guess_reveal_rows(_guess_bank(spark, data_dir))
+
+
 def number_player_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the sequence number of its player's game, from start events."""
     return scoring.number_games(_raw_events(spark, data_dir))
@@ -88,6 +93,11 @@ def deal_higher_lower_deck(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.deal_deck(_events(spark, data_dir), _hl_bank(spark, data_dir), DECK_SEED)
 
 
+def deal_guess_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The question asked at each turn of each Guess-the-Number game."""
+    return scoring.deal_guesses(_raw_events(spark, data_dir), rates.guess_answers(spark, _series(spark, data_dir)))
+
+
 
 # --- the game's question families and guess questions, one job each ---------
 
@@ -133,7 +143,7 @@ def hl_fires_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _question(spark: SparkSession, data_dir: str, number: int) -> DataFrame:
-    return rates.guess_bank(_expanded(spark, data_dir)).where(F.col("question_no") == number)
+    return rates.guess_question(_expanded(spark, data_dir), number)
 
 
 def guess_daily_ai(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ All rows here are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
-from canvass.operators import cohorts, crosstab, distributions, rates, scoring, selection
+from canvass.operators import cohorts, crosstab, distributions, panels, rates, scoring, selection
 from canvass.functions import pct
 
 OWN, FAST, HARD, TOOLS, WELL = (
@@ -196,3 +196,47 @@ def test_dashboard_for_nobody_keeps_the_kpis(survey):
     assert sorted((r["panel"], r["respondents"], r["total"], r["pct"]) for r in rows) == [
         ("daily_ai", 0, 0, None), ("fires", 0, 0, None), ("grow", 0, 0, None), ("legacy", 0, 0, None),
     ]
+
+
+def test_dashboards_of_named_selections(survey):
+    survey = survey.withColumns({c: F.lit("x") for c in ("Category", "ai_adoption")})
+    named = {"engineers": {"role_clean": ["Data Engineer", "Nobody's role"]}, "dashes": {"org_size": ["50-199"]}, "none": {"region": []}}
+    rows = panels.dashboards(survey, named).collect()
+    legacy = {r["selection"]: (r["respondents"], r["total"], r["pct"]) for r in rows if r["panel"] == "legacy"}
+    assert legacy == {"engineers": (2, 3, 67.0), "dashes": (1, 1, 100.0), "none": (0, 0, None)}
+    assert len([r for r in rows if r["selection"] == "none"]) == 4
+    cells = {(r["group_label"], r["label"]): r["total"] for r in rows if r["selection"] == "dashes" and r["panel"] == "bottleneck_by_role"}
+    assert cells == {("Analytics Engineer", "Legacy / tech debt"): 1}
+
+
+def test_crosstab_of_two_multiselects(survey):
+    counts = crosstab.crosstab_counts(survey, "team_focus", "modeling_pain_points")
+    cells = {(r["row_label"], r["col_label"]): tuple(r)[2:] for r in crosstab.crosstab_shares(counts).collect()}
+    assert len(cells) == 2 * 5
+    # Respondents 1 and 3 fight fires under pressure; 1 and 2 build pipelines under it.
+    assert cells[FIRES, FAST] == (2, 50.0, 66.7)
+    assert cells["Pipelines", FAST] == (2, 50.0, 25.0)
+    assert cells[FIRES, TOOLS] == (0, 0.0, 0.0)
+
+
+def test_guess_charts_tag_the_asked_group_and_rank_nulls_last(spark):
+    bank = spark.createDataFrame(
+        [(1, "b", ["a", "b", "c", "d"], [5.0, None, 5.0, 1.0]), (2, None, ["a"], [3.0]), (3, "z", ["a"], [3.0])],
+        "question_no int, highlight string, chart_labels array<string>, chart_values array<double>",
+    )
+    rows = {(r["question_no"], r["label"]): (r["tag"], r["rank"]) for r in rates.guess_reveal_rows(bank).collect()}
+    assert rows == {
+        (1, "d"): ("none", 1), (1, "a"): ("none", 2), (1, "c"): ("none", 3), (1, "b"): ("primary", 4),
+        (2, "a"): ("none", 1), (3, "a"): ("none", 1),
+    }
+
+
+def test_guess_questions_start_over_after_the_last(spark):
+    events = spark.createDataFrame(
+        [(7, 0, "guess", "answer"), (7, 0, "guess", "answer"), (7, 11, "guess", "answer"), (7, 12, "guess", "answer"),
+         (7, None, "guess", "answer"), (7, 3, "guess", "start"), (8, 1, "higher_lower", "answer")],
+        "game_id long, turn long, mode string, event_type string",
+    )
+    questions = spark.createDataFrame([(n, float(n), None) for n in range(1, 12)], "question_no int, answer double, highlight string")
+    dealt = {(r["game_id"], r["turn"]): r["question_no"] for r in scoring.deal_guesses(events, questions).collect()}
+    assert dealt == {(7, 0): 1, (7, 11): 1, (7, 12): 2}
