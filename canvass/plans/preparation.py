@@ -113,11 +113,20 @@ def prepare_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_survey_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all submissions into a respondent table (latest wins) and write it."""
+    """Merge the newest day's submissions into the respondent table (latest wins).
+
+    The table first takes in all earlier submissions; each version of it is
+    written to a folder of its own, so a failed merge leaves the last one whole.
+    """
     responses = read_table(spark, data_dir, "survey_responses")
-    out = new_folder(spark, "respondents")
-    files.write_parquet(merging.upsert(None, responses), out)
-    return files.read_parquet(spark, out, SURVEY_RESPONSES)
+    newest = responses.agg(F.max(F.to_date("submitted_at"))).first()[0]
+    is_new = F.coalesce(F.to_date("submitted_at") == F.lit(newest), F.lit(False))
+    table = None
+    for batch in (responses.where(~is_new), responses.where(is_new)):
+        out = new_folder(spark, "respondents")
+        files.write_parquet(merging.upsert(table, batch), out)
+        table = files.read_parquet(spark, out, SURVEY_RESPONSES)
+    return table
 
 
 def quarantine_invalid_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
