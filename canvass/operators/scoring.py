@@ -78,12 +78,11 @@ def _with_columns(events: DataFrame) -> DataFrame:
     return events.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in missing])
 
 
-def score_events(events: DataFrame, hl_bank: DataFrame | None, guess_bank: DataFrame | None) -> DataFrame:
-    """Every event of every game with its judgement and running counters.
+def judge_events(events: DataFrame, hl_bank: DataFrame | None, guess_bank: DataFrame | None) -> DataFrame:
+    """Every event with its judgement, which depends on no other event.
 
-    An answer is scored when it matches a bank question of its mode; other events (starts, unmatched answers) pass through unscored and
-    change no counter.  Columns added: scored, correct (Higher-or-Lower),
-    actual, error, points, streak, score, best_streak, answered.
+    An answer is scored when it matches a bank question of its mode.  Columns
+    added: scored, correct (Higher-or-Lower), actual, error and guess_points.
     """
     keys = ["series_id", "anchor_label", "compare_label"]
     df = _with_columns(events)
@@ -103,14 +102,25 @@ def score_events(events: DataFrame, hl_bank: DataFrame | None, guess_bank: DataF
     scored = is_answer & ((is_hl & F.coalesce("_in_hl", F.lit(False))) | (is_guess & F.coalesce("_in_g", F.lit(False))))
     correct = judge_higher_lower(F.col("said_higher"), F.col("anchor_value"), F.col("compare_value"))
     error = F.abs(F.col("guess").cast("double") - F.col("actual"))
-    df = df.select(
+    return df.select(
         *[c for c in df.columns if c not in ("_in_hl", "_in_g")],
         scored.alias("scored"),
         F.when(scored & is_hl, correct).alias("correct"),
         F.when(scored & is_guess, error).alias("error"),
-        F.when(scored & is_guess, guess_points(error)).alias("_guess_points"),
+        F.when(scored & is_guess, guess_points(error)).alias("guess_points"),
     )
-    success = F.when(is_hl, F.col("correct")).otherwise(F.col("_guess_points") >= 50)
+
+
+def score_events(events: DataFrame, hl_bank: DataFrame | None, guess_bank: DataFrame | None) -> DataFrame:
+    """Every event of every game with its judgement and running counters.
+
+    Unscored events (starts, unmatched answers) pass through and change no
+    counter.  Columns added: scored, correct (Higher-or-Lower), actual, error,
+    points, streak, score, best_streak, answered.
+    """
+    df = judge_events(events, hl_bank, guess_bank)
+    is_hl = F.col("mode") == HIGHER_LOWER
+    success = F.when(is_hl, F.col("correct")).otherwise(F.col("guess_points") >= 50)
     running = _running()
     df = df.withColumn("answered", F.count_if("scored").over(running))
     last_miss = F.max(F.when(F.col("scored") & ~success, F.col("answered"))).over(running)
@@ -118,13 +128,13 @@ def score_events(events: DataFrame, hl_bank: DataFrame | None, guess_bank: DataF
         "streak",
         F.when(F.col("scored") & success, F.col("answered") - F.coalesce(last_miss, F.lit(0))).otherwise(0).cast("long"),
     )
-    points = F.when(is_hl, higher_lower_points(F.col("correct"), F.col("streak"))).otherwise(F.col("_guess_points"))
+    points = F.when(is_hl, higher_lower_points(F.col("correct"), F.col("streak"))).otherwise(F.col("guess_points"))
     df = df.withColumn("points", F.when(F.col("scored"), points).otherwise(0).cast("long"))
     return df.select(
         "*",
         F.sum("points").over(running).alias("score"),
         F.coalesce(F.max(F.when(F.col("scored"), F.col("streak"))).over(running), F.lit(0)).alias("best_streak"),
-    ).drop("_guess_points")
+    ).drop("guess_points")
 
 
 def score_higher_lower(events: DataFrame, bank: DataFrame) -> DataFrame:
@@ -190,14 +200,16 @@ def question_accuracy(hl_scored: DataFrame) -> DataFrame:
     )
 
 
-def guess_errors(guess_scored: DataFrame) -> DataFrame:
+def guess_errors(events: DataFrame, bank: DataFrame) -> DataFrame:
+    """How far guesses are off, per question; the order of a game's answers plays no part."""
+    guesses = distinct_events(_with_columns(answers(events, GUESS)), SCORING_COLUMNS)
     with_guess = F.col("guess").isNotNull()
-    return guess_scored.groupBy("question_no").agg(
+    return judge_events(guesses, None, bank).where("scored").groupBy("question_no").agg(
         F.first("actual", ignorenulls=True).alias("actual"),
         F.count_if(with_guess).alias("answers"),
         F.avg(F.when(with_guess, F.col("error"))).alias("mean_error"),
-        F.avg(F.when(with_guess, F.col("points"))).alias("mean_points"),
-        F.count_if(with_guess & (F.col("points") == 100)).alias("bullseyes"),
+        F.avg(F.when(with_guess, F.col("guess_points"))).alias("mean_points"),
+        F.count_if(with_guess & (F.col("guess_points") == 100)).alias("bullseyes"),
     )
 
 

@@ -245,7 +245,7 @@ def question_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guess_question_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far guesses land from each Guess-the-Number answer."""
-    return scoring.guess_errors(_guess_scored(spark, data_dir))
+    return scoring.guess_errors(_raw_events(spark, data_dir), _guess_bank(spark, data_dir))
 
 
 def top_players(spark: SparkSession, data_dir: str) -> DataFrame:

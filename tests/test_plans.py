@@ -1,6 +1,6 @@
 """Physical-plan properties that matter at scale."""
 
-from canvass.operators import cleaning
+from canvass.operators import cleaning, scoring
 from canvass.operators.selection import select_rows
 from canvass.plans import game, preparation
 from canvass.sources.tables import read_table
@@ -32,3 +32,9 @@ def test_lookups_are_broadcast(spark, sf001):
     mappings = read_table(spark, sf001, "response_mappings")
     plan = plan_of(cleaning.normalize(responses, "role", mappings, "role_clean"))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_guess_errors_need_no_window_over_games(spark, sf001):
+    events = read_table(spark, sf001, "game_events")
+    bank = spark.createDataFrame([(1, 50.0)], "question_no int, answer double")
+    assert "Window" not in plan_of(scoring.guess_errors(events, bank))
