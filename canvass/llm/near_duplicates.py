@@ -45,6 +45,9 @@ ROWS_PER_BAND = 10
 #: Words of 64 bits that hold one bit of each of so many MinHash values.
 SIGN_WORDS = 7
 
+#: Carries all bits of a MinHash value into its highest one.
+_SPREAD = np.uint32(0x9E3779B1)
+
 #: N-grams of a text that are hashed at a time.
 _GRAMS_AT_ONCE = 4096
 
@@ -55,9 +58,9 @@ def bands_for(similarity: float, recall: float, rows: int) -> int:
 
 
 def most_unlike(similarity: float) -> int:
-    """Sign bits in which a pair of this similarity may differ, with three standard deviations to spare."""
+    """Sign bits in which a pair of this similarity may differ, with five standard deviations to spare."""
     bits, rate = 64 * SIGN_WORDS, (1 - similarity) / 2
-    return math.ceil(bits * rate + 3 * math.sqrt(bits * rate * (1 - rate)))
+    return math.ceil(bits * rate + 5 * math.sqrt(bits * rate * (1 - rate)))
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -101,7 +104,10 @@ def signature(grams: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray]:
         some = short[at : at + _GRAMS_AT_ONCE]
         np.minimum(lowest, ((some[:, None] ^ flips) * factors).min(axis=0), out=lowest)
     keys = _mixed((lowest.reshape(joins.shape) * joins).sum(axis=1, dtype=np.uint64))
-    return keys.view(np.int64), np.packbits(lowest[: 64 * SIGN_WORDS] & 1).view(np.int64)
+    # The lowest bit of a product depends on the lowest bit of the n-gram's hash alone, so it
+    # would be the same for every value that one n-gram gives; the highest depends on all bits.
+    signs = (lowest[: 64 * SIGN_WORDS] * _SPREAD) >> np.uint32(31)
+    return keys.view(np.int64), np.packbits(signs.astype(bool)).view(np.int64)
 
 
 def sketch(documents: DataFrame, bands: int) -> DataFrame:

@@ -3,14 +3,18 @@
 import random
 from itertools import combinations
 
+import numpy as np
+
 from canvass.llm.near_duplicates import (
     NGRAM,
     ROWS_PER_BAND,
     SIMILARITY,
     bands_for,
     connected,
+    most_unlike,
     near_duplicate_classes,
     ngram_hashes,
+    signature,
 )
 
 SCHEMA = "doc_id long, text string, node string, bands string"
@@ -60,6 +64,15 @@ def test_bands_reach_the_recall():
     assert 1 - (1 - 0.8**ROWS_PER_BAND) ** bands >= 0.995 > 1 - (1 - 0.8**ROWS_PER_BAND) ** (bands - 1)
 
 
+def test_signs_of_short_similar_texts_stay_within_the_bound():
+    draw = np.random.default_rng(4)
+    for size in (5, 10, 50):
+        for _ in range(100):
+            grams = draw.integers(0, 1 << 64, size, dtype=np.uint64)
+            signs = [signature(some, 47)[1].view(np.uint64) for some in (grams, grams[: size * 4 // 5])]
+            assert np.bitwise_count(signs[0] ^ signs[1]).sum() <= most_unlike(0.8)
+
+
 def test_ngrams_are_a_set_of_word_runs():
     assert len(ngram_hashes("a b c d e f a b c d e")) == len(grams("a b c d e f a b c d e"))
     assert ngram_hashes("A b").tolist() == ngram_hashes("a  b").tolist() != ngram_hashes("b a").tolist()
