@@ -14,6 +14,9 @@ a class.
 3. Buckets whose texts are not all in one class by then may hide a link; there,
    every pair from different classes whose sizes and signatures allow the
    similarity is compared.
+4. Within each settled class all n-gram sets are compared, to count the links of
+   each.  A large class is dealt into parts, and every two parts are compared in a
+   task of their own, which gives counts only.
 
 Defined cases: words are what white space separates, in lower case; a text of
 fewer than five words is one n-gram; texts without words, null texts included,
@@ -48,7 +51,11 @@ SIGN_WORDS = 7
 #: Carries all bits of a MinHash value into its highest one.
 _SPREAD = np.uint32(0x9E3779B1)
 
-#: N-grams of a text that are hashed at a time.
+#: About how many n-gram sets, and n-grams in them, a part of a class has.
+PART_SETS = 256
+PART_GRAMS = 1 << 20
+
+#: N-grams of a text that are hashed at a time, or of two parts that are compared at a time.
 _GRAMS_AT_ONCE = 4096
 
 
@@ -173,12 +180,61 @@ def connected(links: DataFrame) -> DataFrame:
         classes = write_stage(offers.join(target, "class_id").select("node", F.col("target").alias("class_id")), "classes")
 
 
+def shared_grams(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many n-grams each of the ``left`` sets has in common with each of the ``right`` ones."""
+    _, grams = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    order = np.argsort(grams, kind="stable")
+    rows, grams = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())[order], grams[order]
+    shared = np.zeros((len(left), len(right)))
+    for at in range(0, int(grams[-1]) + 1, _GRAMS_AT_ONCE):
+        low, high = np.searchsorted(grams, (at, at + _GRAMS_AT_ONCE))
+        has = np.zeros((len(sets), _GRAMS_AT_ONCE), np.float32)
+        has[rows[low:high], grams[low:high] - at] = 1
+        shared += has[left] @ has[right].T
+    return shared
+
+
+def count_links(classes: DataFrame, copies: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``node, links``: the other n-gram sets in each node's class that are at least this similar to its own."""
+
+    def compare(met: pa.Table) -> pa.Table:
+        grams, parts = met.column("grams").combine_chunks(), met.column("part").to_numpy()
+        low, high = met.column("low")[0].as_py(), met.column("high")[0].as_py()
+        left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
+        links = np.zeros(len(parts), np.int64)
+        if len(left) and len(right):
+            sizes = grams.value_lengths().to_numpy().astype(np.int64)
+            both = shared_grams(grams, left, right)
+            similar = both >= similarity * (sizes[left][:, None] + sizes[right] - both)
+            links[left] += similar.sum(axis=1)
+            if low == high:
+                links -= 1  # each set is similar to itself
+            else:
+                links[right] += similar.sum(axis=0)
+        return pa.table({"node": met.column("node"), "links": links})
+
+    sizes = (
+        classes.join(copies.select("node", "n_grams"), "node")
+        .groupBy("class_id")
+        .agg(F.count("*").alias("sets"), F.sum("n_grams").alias("all_grams"))
+        .select("class_id", "sets", F.ceil(F.greatest(F.col("sets") / PART_SETS, F.col("all_grams") / PART_GRAMS)).cast("int").alias("parts"))
+    )
+    placed = write_stage(classes.join(sizes, "class_id"), "parts")
+    part = F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")
+    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    dealt = placed.where("sets > 2").select("class_id", "node", "parts", part).join(sets, "node").select("class_id", "node", "grams", "part", others)
+    dealt = dealt.select("class_id", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "grams", "part")
+    counted = dealt.groupBy("class_id", "low", "high").applyInArrow(compare, "node long, links long")
+    pairs = placed.where("sets = 2").select("node", F.lit(1).cast("long").alias("links"))  # linked to each other
+    return counted.groupBy("node").agg(F.sum("links").alias("links")).union(pairs)
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """The class of each document: ``doc_id, class_id, copies, links``.
 
     ``class_id`` is the smallest ``doc_id`` of the class, ``copies`` the number of
     documents with the same n-gram set, and ``links`` the number of other n-gram
-    sets that this one was compared with and found similar to.
+    sets in the class that are similar to this one.
     """
     bands = bands_for(similarity, recall, ROWS_PER_BAND)
     sketches = write_stage(sketch(documents, bands), "sketches")
@@ -218,10 +274,9 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     second = apart.withColumnRenamed("node", "a").join(others, "bucket").where(new).select("a", "b")
     more = write_stage(verified(second, sets, similarity), "links")
     if not more.isEmpty():
-        links = write_stage(links.union(more).distinct(), "links")
-        classes = connected(links)
+        classes = connected(write_stage(links.union(more).distinct(), "links"))
 
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    counts = count_links(classes, copies, sets, similarity)
     settled = write_stage(
         copies.select("copy_key", "node", "copies")
         .join(classes, "node", "left")

@@ -36,6 +36,11 @@ def brute_force_classes(texts):
     return label
 
 
+def brute_force_links(texts):
+    sets = [frozenset(grams(t)) for t in texts]
+    return [sum(s != o and len(s & o) >= SIMILARITY * len(s | o) > 0 for o in set(sets)) for s in sets]
+
+
 def test_classes_match_all_pairs(spark):
     draw = random.Random(5)
     words = [f"w{i}" for i in range(400)]
@@ -52,9 +57,22 @@ def test_classes_match_all_pairs(spark):
     assert [r.class_id for r in sorted(got)] == brute_force_classes(texts)
     sets = [grams(t) for t in texts]
     assert all(r.copies == sum(s == sets[r.doc_id] for s in sets) for r in got)
+    assert {r.doc_id: r.links for r in got} == dict(enumerate(brute_force_links(texts)))
     assert all((r.links > 0) == any(o.class_id == r.class_id and sets[o.doc_id] != sets[r.doc_id] for o in got) for r in got)
 
 
+def test_links_of_a_large_class_are_all_counted(spark):
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(600):
+        at = draw.randrange(len(base))
+        texts.append(" ".join([*base[:at], f"own{i}", *base[at + 1 :]]))
+    got = near_duplicate_classes(spark.createDataFrame([(i, t, "own", "own") for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert {r.class_id for r in got} == {0}
+    assert {r.doc_id: r.links for r in got} == dict(enumerate(brute_force_links(texts)))
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
