@@ -8,9 +8,9 @@ The votes for two bits are counted in the halves of one 64-bit sum, so that a
 fingerprint takes plain sums only.
 
 To find fingerprints that differ in at most ``radius`` bits, the fingerprint is
-cut into ``radius + 1`` blocks: two near ones agree on at least one block.  There
-is a table for each block, in which it comes first, and only fingerprints that
-share it are compared.
+cut into so many blocks that two near ones differ in at most one bit of at least
+one block.  There is a table for each block; a fingerprint is looked up there by
+its own block and by each that differs from it in one bit.
 
 Defined cases: a null text counts as empty; a text without words has the
 fingerprint 0; words are parted by ASCII white space; equal texts have equal
@@ -34,8 +34,9 @@ BITS = 64 * len(SEEDS)
 _HALVES = 0x0000000100000001
 _LOW_HALF = 0xFFFFFFFF
 
-#: Bits in which near documents may differ.
-RADIUS = 3
+#: Bits in which near documents may differ.  Of the pairs of different texts with a
+#: Jaccard similarity of at least 0.8 on word five-grams, over 0.9 lie within it.
+RADIUS = 15
 
 
 def _weight(word: Column) -> Column:
@@ -86,23 +87,34 @@ def find_near(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> Dat
 
     Both tables have ``bits``; equal fingerprints are looked up once.
     """
-    width = -(-BITS // (radius + 1))
-
-    def tables(rows: DataFrame, name: str) -> DataFrame:
-        blocks = []
-        for table in range(radius + 1):
-            first, last = table * width, min((table + 1) * width, BITS)
-            parts = []
-            for i in range(len(SEEDS)):  # a block can reach over two numbers
-                low, high = max(first, 64 * i) - 64 * i, min(last, 64 * (i + 1)) - 64 * i
-                if low < high:
-                    part = F.shiftrightunsigned(F.col(name)[i], low)
-                    parts.append(part if high - low == 64 else part.bitwiseAND(F.lit((1 << (high - low)) - 1)))
-            blocks.append(F.struct(F.lit(table).alias("table"), F.xxhash64(*parts).alias("block")))
-        return rows.select(F.col("bits").alias(name)).distinct().select(name, F.explode(F.array(*blocks)).alias("_b")).select(name, "_b.*")
-
-    met = tables(queries, "bits").join(tables(known, "near_bits"), ["table", "block"])
-    return met.where(differing_bits(F.col("bits"), F.col("near_bits")) <= radius).select("bits", "near_bits").distinct()
+    tables = radius // 2 + 1
+    edges = [BITS * table // tables for table in range(tables + 1)]
+
+    def block(bits: Column, table: int) -> Column:
+        """The table's bits as one number."""
+        (word, low), width = divmod(edges[table], 64), edges[table + 1] - edges[table]
+        value = F.shiftrightunsigned(bits[word], low)
+        if low + width > 64:  # it reaches over two numbers
+            value = value.bitwiseOR(F.shiftleft(bits[word + 1], 64 - low))
+        return value if width == 64 else value.bitwiseAND(F.lit((1 << width) - 1))
+
+    def flipped(value: Column, table: int) -> Column:
+        places = F.sequence(F.lit(0), F.lit(edges[table + 1] - edges[table] - 1))
+        return F.transform(places, lambda place: value.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place)))
+
+    def entries(rows: DataFrame, name: str, looked_up: bool) -> DataFrame:
+        def of(table: int) -> Column:
+            own = block(F.col(name), table)
+            values = F.concat(F.array(own), flipped(own, table)) if looked_up else F.array(own)
+            return F.transform(values, lambda value: F.struct(F.lit(table).alias("table"), value.alias("block")))
+
+        return rows.select(F.col("bits").alias(name)).distinct().select(name, F.inline(F.concat(*map(of, range(tables)))))
+
+    a, b = F.col("bits"), F.col("near_bits")
+    # A pair that meets in several tables counts in the first of them.
+    first = F.coalesce(*[F.when(F.bit_count(block(a, t).bitwiseXOR(block(b, t))) <= 1, F.lit(t)) for t in range(tables)])
+    met = entries(queries, "bits", True).join(entries(known, "near_bits", False), ["table", "block"])
+    return met.where((differing_bits(a, b) <= radius) & (first == F.col("table"))).select("bits", "near_bits")
 
 
 def with_next(documents: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from canvass.llm.fingerprints import BITS, edited_texts, find_near, fingerprints, likeness, with_next
@@ -22,15 +23,34 @@ def test_likeness_follows_the_texts(spark):
     assert {tuple(r.bits) for r in got.where("doc_id >= 4").collect()} == {(0, 0)}
 
 
-def test_search_finds_every_pair_in_the_radius(spark):
+def test_search_finds_near_copies(spark):
+    draw = random.Random(6)
+    words = ["".join(draw.choices("abcdefghijk", k=draw.randint(2, 10))) for _ in range(3000)]
+    rows = []
+    for i in range(60):
+        text = draw.choices(words, k=300)
+        copy = list(text)
+        for at in range(20, 300, 60):  # five words: 271 of 321 five-grams stay common
+            copy[at] = draw.choice(words)
+        rows += [(2 * i, " ".join(text), "own"), (2 * i + 1, " ".join(copy), "own")]
+    prints = {r.doc_id: tuple(r.bits) for r in fingerprints(spark.createDataFrame(rows, SCHEMA), ["doc_id"]).collect()}
+    table = spark.createDataFrame([(list(p),) for p in prints.values()], "bits array<long>")
+    found = {(tuple(r.bits), tuple(r.near_bits)) for r in find_near(table, table).collect()}
+    assert sum((prints[2 * i], prints[2 * i + 1]) in found for i in range(60)) >= 54
+
+
+@pytest.mark.parametrize("radius", [3, 4, 15])
+def test_search_finds_every_pair_in_the_radius(spark, radius):
     draw = random.Random(3)
     signed = lambda v: v - (1 << 64) if v >> 63 else v
     prints = [draw.getrandbits(BITS) for _ in range(20)]
-    prints += [p ^ sum(1 << b for b in draw.sample(range(BITS), n)) for p in prints for n in (1, 3, 4)]
+    prints += [p ^ sum(1 << b for b in draw.sample(range(BITS), n)) for p in prints for n in (1, 3, 4, 5, 14, 15, 16)]
     rows = [([signed(p & (1 << 64) - 1), signed(p >> 64)],) for p in prints]
     table = spark.createDataFrame(rows, "bits array<long>")
-    got = {(tuple(r.bits), tuple(r.near_bits)) for r in find_near(table, table, 3).collect()}
-    assert got == {(tuple(a[0]), tuple(b[0])) for a, p in zip(rows, prints) for b, q in zip(rows, prints) if (p ^ q).bit_count() <= 3}
+    found = [(tuple(r.bits), tuple(r.near_bits)) for r in find_near(table, table, radius).collect()]
+    got = set(found)
+    assert len(found) == len(got)
+    assert got == {(tuple(a[0]), tuple(b[0])) for a, p in zip(rows, prints) for b, q in zip(rows, prints) if (p ^ q).bit_count() <= radius}
 
 
 def test_edited_texts_borrow_from_the_next(spark):
