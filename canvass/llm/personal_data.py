@@ -8,9 +8,10 @@ them; those above a threshold are added unless they touch a base span.
 
 No labels exist for this, so the trees learn from the documents themselves:
 base spans, as they stand and rewritten in the looser forms, are positive
-examples; proposals that touch no base span are negative.  The threshold of each
-kind is the lowest at which ``PRECISION`` of the accepted examples in a part kept
-from training are positive.  At most ``TRAINING_ROWS`` examples are used.
+examples; proposals that touch no base span are negative, except those that may
+well be disguised data themselves: they are no examples.  The trees learn from at
+most ``TRAINING_ROWS`` examples of each kind.  The threshold of a kind is the lowest
+at which ``PRECISION`` of all its other examples that are accepted are positive.
 
 Everything runs as column expressions: the fitted trees are turned into one.
 
@@ -100,7 +101,6 @@ def _matches(text: Column, pattern: str) -> Column:
 def _features(kind: Column, value: Column, before: Column) -> Column:
     """Format and context of a span, as numbers."""
     digits = _digits(value)
-    hinted = reduce(lambda rest, k: F.when(kind == k, F.regexp_like(before, F.lit(_HINTS[k]))).otherwise(rest), KINDS, F.lit(False))
     columns = [
         *[kind == k for k in KINDS],
         F.length(value),
@@ -112,7 +112,7 @@ def _features(kind: Column, value: Column, before: Column) -> Column:
         F.regexp_count(value, F.lit("@|[(\\[]at[)\\]]")),
         F.regexp_count(value, F.lit(r"\.")),
         F.size(F.split(value, "[^0-9A-Za-z]+")),
-        hinted,
+        _hinted(kind, before),
         F.regexp_like(before, F.lit(r"[A-Za-z0-9_=\"]$")),
     ]
     return F.array(*[c.cast("double") for c in columns])
@@ -129,6 +129,26 @@ def _loosened(kind: Column, value: Column) -> Column:
     )
 
 
+def _hinted(kind: Column, before: Column) -> Column:
+    return reduce(lambda rest, k: F.when(kind == k, F.regexp_like(before, F.lit(_HINTS[k]))).otherwise(rest), KINDS, F.lit(False))
+
+
+def _maybe_disguised(kind: Column, value: Column, before: Column) -> Column:
+    """Whether a proposal passes the strict checks once its disguise is undone.
+
+    Plain numbers can look like an IP address or a phone number; there, the words
+    before it must speak of one as well.
+    """
+    dotted = F.regexp_replace(value, ",", ".")
+    ip = F.regexp_like(dotted, F.lit(r"^[0-9]+(\.[0-9]+){3}$")) & _valid("ip", dotted)
+    phone = F.length(_digits(value)).between(7, 15)
+    return (
+        F.when(kind == "email", F.regexp_like(value, F.lit(r"[(\[]at[)\]]")))
+        .when(kind == "card", _valid("card", value))
+        .otherwise(F.when(kind == "ip", ip).otherwise(phone) & _hinted(kind, before))
+    )
+
+
 def find_spans(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``base`` spans and ``proposed`` spans (``kind, start, end, value, before``)."""
     text = F.col("_text")
@@ -182,20 +202,26 @@ def fit_judge(found: DataFrame) -> tuple[list[tuple[float, object]], dict[str, f
     strict = base.select("kind", "value", "before", F.lit(1.0).alias("label"))
     loose = base.select("kind", _loosened(F.col("kind"), F.col("value")).alias("value"), "before", F.lit(1.0).alias("label"))
     other = found.select(F.explode("proposed").alias("s")).select("s.kind", "s.value", "s.before", F.lit(0.0).alias("label"))
+    other = other.where(~_maybe_disguised(F.col("kind"), F.col("value"), F.col("before")))
     order = F.xxhash64("kind", "value", "before", "label")
-    examples = strict.union(loose).union(other).distinct().withColumn("_order", order).orderBy("_order").limit(TRAINING_ROWS)
-    rows = write_stage(
-        examples.withColumn("features", _features(F.col("kind"), F.col("value"), F.col("before"))).withColumn(
-            "kept", F.pmod("_order", F.lit(4)) == 0
-        ),
+    examples = write_stage(
+        strict.union(loose)
+        .union(other)
+        .distinct()
+        .select("kind", "label", order.alias("order"), _features(F.col("kind"), F.col("value"), F.col("before")).alias("features")),
         "examples",
     )
-    training = rows.where("not kept").select("label", array_to_vector("features").alias("features"))
+    learnable = examples.where(F.pmod("order", F.lit(4)) != 0)
+    samples = [learnable.where(F.col("kind") == kind).orderBy("order").limit(TRAINING_ROWS) for kind in KINDS]
+    sample = write_stage(reduce(DataFrame.union, samples), "sample")
+    training = sample.select("label", array_to_vector("features").alias("features"))
     if training.select("label").distinct().count() < 2:
         return [], {}
     model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=3, cacheNodeIds=False).fit(training)
     judge = list(zip(model.treeWeights, model.trees, strict=True))
-    ranked = rows.where("kept").select("kind", "label", F.round(likelihood(judge, F.col("features")), 2).alias("score"))
+    last = {r.kind: r.last for r in sample.groupBy("kind").agg(F.max("order").alias("last")).collect()}
+    learned = reduce(lambda rest, k: F.when(F.col("kind") == k, F.col("order") <= last[k]).otherwise(rest), last, F.lit(False))
+    ranked = examples.where((F.pmod("order", F.lit(4)) == 0) | ~learned).select("kind", "label", F.round(likelihood(judge, F.col("features")), 2).alias("score"))
     steps = ranked.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("all"))
     above = steps.alias("t").join(steps.alias("u"), (F.col("t.kind") == F.col("u.kind")) & (F.col("u.score") >= F.col("t.score")))
     precise = above.groupBy("t.kind", "t.score").agg((F.sum("u.right") / F.sum("u.all")).alias("precision"))

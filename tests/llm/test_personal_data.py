@@ -61,6 +61,13 @@ def test_disguised_data_is_added_and_clean_text_left_alone(spark):
     assert [s.kind for s in found[1000]] == ["email"] and not found[1001]
 
 
+def test_many_disguised_addresses_are_all_added(spark):
+    rows = [(i, f"write to person.{i}@mail{i % 7}.example.com now, by 2024-10-{10 + i % 19} 12:30") for i in range(400)]
+    rows += [(1000 + i, f"write to other.{i} (at) mail{i % 7}.example (dot) com now") for i in range(200)]
+    found = {r.doc_id: r.added for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all([s.kind for s in found[1000 + i]] == ["email"] for i in range(200))
+
+
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
