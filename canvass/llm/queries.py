@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm import exact_dedup, fingerprints, mixing, near_duplicates, personal_data, pieces, quality, sharding, token_files
+from canvass.llm import contamination, exact_dedup, fingerprints, mixing, near_duplicates, personal_data, pieces, quality, sharding, token_files
 from canvass.llm.common import read_documents
 from canvass.llm.stages import INDEX_BUCKETS, SOURCE_WEIGHTS
 from canvass.session import new_folder, write_stage
@@ -125,3 +125,17 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     index = exact_dedup.open_index(spark, "digests_" + path.rsplit("-", 1)[1], path, INDEX_BUCKETS)
     decided = exact_dedup.add_to_index(read_documents(spark, data_dir), index, INDEX_BUCKETS)
     return decided.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of the benchmark, and of which items."""
+    found = contamination.find_passages(read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark"))
+    hits = F.aggregate("hits", F.lit(0).cast("long"), lambda total, bound: bound - total)  # ends less starts
+    return found.select(
+        "doc_id",
+        "n_words",
+        hits.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (hits > 0).alias("contaminated"),
+    )
