@@ -12,11 +12,13 @@ a class.
    first text only, on the full n-gram sets, so a bucket of any size gives as many
    pairs as it has texts.
 3. Buckets whose texts are not all in one class by then may hide a link; there,
-   every pair from different classes whose sizes and signatures allow the
-   similarity is compared.
-4. Within each settled class all n-gram sets are compared, to count the links of
-   each.  A large class is dealt into parts, and every two parts are compared in a
-   task of their own, which gives counts only.
+   all n-gram sets are compared.
+4. If asked for, all n-gram sets of each settled class are compared, to count the
+   links of each.
+
+A bucket or class in which all sets are compared is dealt into parts, and every two
+parts are compared in a task of their own.  A task returns counts, or links that
+join up what is similar (fewer than it has sets), never all similar pairs.
 
 Defined cases: words are what white space separates, in lower case; a text of
 fewer than five words is one n-gram; texts without words, null texts included,
@@ -45,12 +47,6 @@ SIMILARITY = 0.8
 RECALL = 0.995
 ROWS_PER_BAND = 10
 
-#: Words of 64 bits that hold one bit of each of so many MinHash values.
-SIGN_WORDS = 7
-
-#: Carries all bits of a MinHash value into its highest one.
-_SPREAD = np.uint32(0x9E3779B1)
-
 #: About how many n-gram sets, and n-grams in them, a part of a class has.
 PART_SETS = 256
 PART_GRAMS = 1 << 20
@@ -64,12 +60,6 @@ def bands_for(similarity: float, recall: float, rows: int) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
-def most_unlike(similarity: float) -> int:
-    """Sign bits in which a pair of this similarity may differ, with five standard deviations to spare."""
-    bits, rate = 64 * SIGN_WORDS, (1 - similarity) / 2
-    return math.ceil(bits * rate + 5 * math.sqrt(bits * rate * (1 - rate)))
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of a well-known integer hash)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -100,41 +90,32 @@ def _factors(bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     )
 
 
-def signature(grams: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray]:
-    """One key per band of the MinHash signature (none for an empty set), and its sign bits."""
+def signature(grams: np.ndarray, bands: int) -> np.ndarray:
+    """One key per band of the MinHash signature (none for an empty set)."""
     if not len(grams):
-        return np.empty(0, np.int64), np.zeros(SIGN_WORDS, np.int64)
+        return np.empty(0, np.int64)
     flips, factors, joins = _factors(bands)
     short = (grams >> np.uint64(32)).astype(np.uint32)
     lowest = np.full(len(flips), np.iinfo(np.uint32).max, np.uint32)
     for at in range(0, len(short), _GRAMS_AT_ONCE):
         some = short[at : at + _GRAMS_AT_ONCE]
         np.minimum(lowest, ((some[:, None] ^ flips) * factors).min(axis=0), out=lowest)
-    keys = _mixed((lowest.reshape(joins.shape) * joins).sum(axis=1, dtype=np.uint64))
-    # The lowest bit of a product depends on the lowest bit of the n-gram's hash alone, so it
-    # would be the same for every value that one n-gram gives; the highest depends on all bits.
-    signs = (lowest[: 64 * SIGN_WORDS] * _SPREAD) >> np.uint32(31)
-    return keys.view(np.int64), np.packbits(signs.astype(bool)).view(np.int64)
+    return _mixed((lowest.reshape(joins.shape) * joins).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
 def sketch(documents: DataFrame, bands: int) -> DataFrame:
-    """``doc_id, copy_key`` (equal for equal n-gram sets), ``n_grams, bands`` and ``signs`` of each document."""
+    """``doc_id, copy_key`` (equal for equal n-gram sets), ``n_grams`` and ``bands`` of each document."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts, sketches, signs = [], [], [], []
-            for text in batch.column("text"):
-                grams = ngram_hashes(text.as_py())
-                keys.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-                counts.append(len(grams))
-                for column, values in zip((sketches, signs), signature(grams, bands), strict=True):
-                    column.append(values)
-            columns = [pa.array(keys, pa.binary()), pa.array(counts, pa.int32())]
-            columns += [pa.array(lists, pa.list_(pa.int64())) for lists in (sketches, signs)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "copy_key", "n_grams", "bands", "signs"])
+            sets = (ngram_hashes(text.as_py()) for text in batch.column("text"))
+            made = [(hashlib.blake2b(grams.tobytes(), digest_size=16).digest(), len(grams), signature(grams, bands)) for grams in sets]
+            keys, counts, sketches = zip(*made, strict=True) if made else ((), (), ())
+            columns = [pa.array(keys, pa.binary()), pa.array(counts, pa.int32()), pa.array(sketches, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "copy_key", "n_grams", "bands"])
 
     rows = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return rows.mapInArrow(make, "doc_id long, copy_key binary, n_grams int, bands array<long>, signs array<long>")
+    return rows.mapInArrow(make, "doc_id long, copy_key binary, n_grams int, bands array<long>")
 
 
 def ngram_sets(documents: DataFrame) -> DataFrame:
@@ -194,43 +175,85 @@ def shared_grams(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.
     return shared
 
 
-def count_links(classes: DataFrame, copies: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``node, links``: the other n-gram sets in each node's class that are at least this similar to its own."""
-
-    def compare(met: pa.Table) -> pa.Table:
-        grams, parts = met.column("grams").combine_chunks(), met.column("part").to_numpy()
-        low, high = met.column("low")[0].as_py(), met.column("high")[0].as_py()
-        left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
-        links = np.zeros(len(parts), np.int64)
-        if len(left) and len(right):
-            sizes = grams.value_lengths().to_numpy().astype(np.int64)
-            both = shared_grams(grams, left, right)
-            similar = both >= similarity * (sizes[left][:, None] + sizes[right] - both)
-            links[left] += similar.sum(axis=1)
-            if low == high:
-                links -= 1  # each set is similar to itself
-            else:
-                links[right] += similar.sum(axis=0)
-        return pa.table({"node": met.column("node"), "links": links})
+def in_parts(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Deal the n-gram sets of each ``group`` of ``node``s (with ``n_grams``) into parts.
 
+    Every two parts of a group, and each part by itself, meet under one key
+    ``group, low, high``.
+    """
     sizes = (
-        classes.join(copies.select("node", "n_grams"), "node")
-        .groupBy("class_id")
+        members.groupBy("group")
         .agg(F.count("*").alias("sets"), F.sum("n_grams").alias("all_grams"))
-        .select("class_id", "sets", F.ceil(F.greatest(F.col("sets") / PART_SETS, F.col("all_grams") / PART_GRAMS)).cast("int").alias("parts"))
+        .select("group", F.ceil(F.greatest(F.col("sets") / PART_SETS, F.col("all_grams") / PART_GRAMS)).cast("int").alias("parts"))
     )
-    placed = write_stage(classes.join(sizes, "class_id"), "parts")
     part = F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")
     others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    dealt = placed.where("sets > 2").select("class_id", "node", "parts", part).join(sets, "node").select("class_id", "node", "grams", "part", others)
-    dealt = dealt.select("class_id", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "grams", "part")
-    counted = dealt.groupBy("class_id", "low", "high").applyInArrow(compare, "node long, links long")
-    pairs = placed.where("sets = 2").select("node", F.lit(1).cast("long").alias("links"))  # linked to each other
+    dealt = members.join(sizes, "group").select("group", "node", part, others).join(sets, "node")
+    return dealt.select("group", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "grams", "part")
+
+
+def similar_sets(met: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of the one part, rows of the other, and which of them are similar to which."""
+    grams, parts = met.column("grams").combine_chunks(), met.column("part").to_numpy()
+    left, right = np.flatnonzero(parts == met.column("low")[0].as_py()), np.flatnonzero(parts == met.column("high")[0].as_py())
+    if not (len(left) and len(right)):
+        return left, right, np.zeros((len(left), len(right)), bool)
+    sizes = grams.value_lengths().to_numpy().astype(np.int64)
+    both = shared_grams(grams, left, right)
+    return left, right, both >= similarity * (sizes[left][:, None] + sizes[right] - both)
+
+
+def missing_links(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links that join the classes within each bucket of ``bucket, node, n_grams, class_id``."""
+
+    def join_up(met: pa.Table) -> pa.Table:
+        left, right, similar = similar_sets(met, similarity)
+        linked = np.eye(met.num_rows, dtype=bool)
+        linked[np.ix_(left, right)] |= similar
+        linked |= linked.T
+        lowest, before = np.arange(met.num_rows), None
+        while before is None or (lowest != before).any():
+            before, lowest = lowest, np.where(linked, lowest, met.num_rows).min(axis=1)
+        nodes = met.column("node").to_numpy()
+        return pa.table({"a": nodes, "b": nodes[lowest]}).filter(pa.array(nodes != nodes[lowest]))
+
+    mixed = (
+        placed.groupBy("bucket")
+        .agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
+        .where("low < high")
+        .groupBy("size", "members")  # near copies share many bands, which then hold the same texts
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    members = placed.join(mixed.select("bucket"), "bucket").select(F.col("bucket").alias("group"), "node", "n_grams")
+    return in_parts(write_stage(members, "mixed"), sets).groupBy("group", "low", "high").applyInArrow(join_up, "a long, b long")
+
+
+def count_links(classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``node, links``: the other n-gram sets in each node's class that are at least this similar to its own.
+
+    ``classes`` has ``node, n_grams, class_id``.
+    """
+
+    def count(met: pa.Table) -> pa.Table:
+        left, right, similar = similar_sets(met, similarity)
+        links = np.zeros(met.num_rows, np.int64)
+        links[left] += similar.sum(axis=1)
+        if met.column("low")[0] == met.column("high")[0]:
+            links -= 1  # each set is similar to itself
+        else:
+            links[right] += similar.sum(axis=0)
+        return pa.table({"node": met.column("node"), "links": links})
+
+    members = write_stage(classes.withColumnRenamed("class_id", "group"), "classes")
+    sizes = members.groupBy("group").agg(F.count("*").alias("sets"))
+    members = members.join(sizes, "group")
+    counted = in_parts(members.where("sets > 2"), sets).groupBy("group", "low", "high").applyInArrow(count, "node long, links long")
+    pairs = members.where("sets = 2").select("node", F.lit(1).cast("long").alias("links"))  # linked to each other
     return counted.groupBy("node").agg(F.sum("links").alias("links")).union(pairs)
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """The class of each document: ``doc_id, class_id, copies, links``.
+def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, with_links: bool = False) -> DataFrame:
+    """The class of each document: ``doc_id, class_id, copies`` and, if asked for, ``links``.
 
     ``class_id`` is the smallest ``doc_id`` of the class, ``copies`` the number of
     documents with the same n-gram set, and ``links`` the number of other n-gram
@@ -240,15 +263,11 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     sketches = write_stage(sketch(documents, bands), "sketches")
     copies = write_stage(
         sketches.groupBy("copy_key").agg(
-            F.min("doc_id").alias("node"),
-            F.count("*").alias("copies"),
-            F.first("n_grams").alias("n_grams"),
-            F.first("bands").alias("bands"),
-            F.first("signs").alias("signs"),
+            F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("n_grams").alias("n_grams"), F.first("bands").alias("bands")
         ),
         "copies",
     )
-    members = copies.select("node", "n_grams", "signs", F.explode("bands").alias("bucket"))
+    members = copies.select("node", "n_grams", F.explode("bands").alias("bucket"))
     heads = members.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size")).where("size > 1")
     met = write_stage(members.join(heads.drop("size"), "bucket"), "buckets")
 
@@ -260,28 +279,15 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     links = write_stage(verified(first, sets, similarity), "links")
     classes = connected(links)
 
-    placed = met.select("bucket", "node", "n_grams", "signs").join(classes, "node", "left")
+    placed = met.select("bucket", "node", "n_grams").join(classes, "node", "left")
     placed = write_stage(placed.withColumn("class_id", F.coalesce("class_id", "node")), "placed")
-    mixed = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-    apart = placed.join(mixed.select("bucket"), "bucket").join(copies.select("node", "bands"), "node")
-    others = apart.select("bucket", F.col("node").alias("b"), F.col("class_id").alias("b_class"), F.col("n_grams").alias("b_grams"), F.col("signs").alias("b_signs"), F.col("bands").alias("b_bands"))
-    # Sets whose sizes differ too much cannot be this similar; sets whose signs do, hardly ever.
-    sizes_fit = F.least("n_grams", "b_grams") >= F.lit(similarity) * F.greatest("n_grams", "b_grams")
-    unlike = sum((F.bit_count(F.col("signs")[k].bitwiseXOR(F.col("b_signs")[k])) for k in range(SIGN_WORDS)), F.lit(0))
-    new = (F.col("class_id") < F.col("b_class")) & sizes_fit & (unlike <= most_unlike(similarity))
-    # A pair that meets in several buckets counts in the first of them.
-    new &= F.element_at(F.array_intersect("bands", "b_bands"), 1) == F.col("bucket")
-    second = apart.withColumnRenamed("node", "a").join(others, "bucket").where(new).select("a", "b")
-    more = write_stage(verified(second, sets, similarity), "links")
+    more = write_stage(missing_links(placed, sets, similarity), "links")
     if not more.isEmpty():
         classes = connected(write_stage(links.union(more).distinct(), "links"))
 
-    counts = count_links(classes, copies, sets, similarity)
-    settled = write_stage(
-        copies.select("copy_key", "node", "copies")
-        .join(classes, "node", "left")
-        .join(counts, "node", "left")
-        .select("copy_key", F.coalesce("class_id", "node").alias("class_id"), "copies", F.coalesce("links", F.lit(0)).alias("links")),
-        "settled",
-    )
-    return sketches.select("doc_id", "copy_key").join(settled, "copy_key").drop("copy_key")
+    settled = copies.select("copy_key", "node", "n_grams", "copies").join(classes, "node", "left")
+    settled = settled.select("copy_key", "node", F.coalesce("class_id", "node").alias("class_id"), "copies")
+    if with_links:
+        counts = count_links(classes.join(copies.select("node", "n_grams"), "node"), sets, similarity)
+        settled = settled.join(counts, "node", "left").withColumn("links", F.coalesce("links", F.lit(0).cast("long")))
+    return sketches.select("doc_id", "copy_key").join(write_stage(settled.drop("node"), "settled"), "copy_key").drop("copy_key")

@@ -21,7 +21,7 @@ SHARDS = 24
 
 def near_duplicates_by_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of each document, and the links that its text has in it."""
-    return near_duplicates.near_duplicate_classes(read_documents(spark, data_dir))
+    return near_duplicates.near_duplicate_classes(read_documents(spark, data_dir), with_links=True)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,14 @@
 import random
 from itertools import combinations
 
-import numpy as np
-
 from canvass.llm.near_duplicates import (
     NGRAM,
     ROWS_PER_BAND,
     SIMILARITY,
     bands_for,
     connected,
-    most_unlike,
     near_duplicate_classes,
     ngram_hashes,
-    signature,
 )
 
 SCHEMA = "doc_id long, text string, node string, bands string"
@@ -53,7 +49,7 @@ def test_classes_match_all_pairs(spark):
             for _ in range(draw.randint(0, 3)):
                 copy[draw.randrange(len(copy))] = draw.choice(words)
             texts.append(" ".join(copy))
-    got = near_duplicate_classes(spark.createDataFrame([(i, t, "own", "own") for i, t in enumerate(texts)], SCHEMA)).collect()
+    got = near_duplicate_classes(spark.createDataFrame([(i, t, "own", "own") for i, t in enumerate(texts)], SCHEMA), with_links=True).collect()
     assert [r.class_id for r in sorted(got)] == brute_force_classes(texts)
     sets = [grams(t) for t in texts]
     assert all(r.copies == sum(s == sets[r.doc_id] for s in sets) for r in got)
@@ -68,11 +64,20 @@ def test_links_of_a_large_class_are_all_counted(spark):
     for i in range(600):
         at = draw.randrange(len(base))
         texts.append(" ".join([*base[:at], f"own{i}", *base[at + 1 :]]))
-    got = near_duplicate_classes(spark.createDataFrame([(i, t, "own", "own") for i, t in enumerate(texts)], SCHEMA)).collect()
+    got = near_duplicate_classes(spark.createDataFrame([(i, t, "own", "own") for i, t in enumerate(texts)], SCHEMA), with_links=True).collect()
     assert {r.class_id for r in got} == {0}
     assert {r.doc_id: r.links for r in got} == dict(enumerate(brute_force_links(texts)))
 
 
+def test_texts_that_the_first_of_a_bucket_does_not_link_are_found(spark):
+    """Texts about 0.8 alike to their neighbours only, short ones included."""
+    texts = [" ".join(f"w{i}" for i in range(at, at + size)) for size in (14, 49, 200) for at in range(0, size, size // 14)]
+    draw = random.Random(9)
+    texts += [" ".join(f"v{i}" for i in range(60) if i != draw.randrange(60)) for _ in range(300)]
+    got = near_duplicate_classes(spark.createDataFrame([(i, t, "own", "own") for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert [r.class_id for r in sorted(got)] == brute_force_classes(texts)
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
@@ -82,15 +87,6 @@ def test_bands_reach_the_recall():
     assert 1 - (1 - 0.8**ROWS_PER_BAND) ** bands >= 0.995 > 1 - (1 - 0.8**ROWS_PER_BAND) ** (bands - 1)
 
 
-def test_signs_of_short_similar_texts_stay_within_the_bound():
-    draw = np.random.default_rng(4)
-    for size in (5, 10, 50):
-        for _ in range(100):
-            grams = draw.integers(0, 1 << 64, size, dtype=np.uint64)
-            signs = [signature(some, 47)[1].view(np.uint64) for some in (grams, grams[: size * 4 // 5])]
-            assert np.bitwise_count(signs[0] ^ signs[1]).sum() <= most_unlike(0.8)
-
-
 def test_ngrams_are_a_set_of_word_runs():
     assert len(ngram_hashes("a b c d e f a b c d e")) == len(grams("a b c d e f a b c d e"))
     assert ngram_hashes("A b").tolist() == ngram_hashes("a  b").tolist() != ngram_hashes("b a").tolist()
