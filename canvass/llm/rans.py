@@ -3,7 +3,8 @@
 A block of symbols is dealt out to ``lanes`` coders that advance together, one
 numpy step for a row of symbols.  All blocks of a segment share one static
 frequency table.  A block carries checkpoints (the lanes' states and the place
-in its words), from each of which decoding can start, and a checksum.
+in its words), from each of which decoding can start, and a checksum of these, its
+words and the frequency table.
 """
 
 from __future__ import annotations
@@ -76,6 +77,13 @@ class Block:
     checksum: int
 
 
+def _checksum(table: Table, *parts: np.ndarray) -> int:
+    value = zlib.crc32(table.symbols.astype("<u4").tobytes())
+    for part in (table.frequencies, *parts):
+        value = zlib.crc32(part.tobytes(), value)
+    return value
+
+
 def _lanes_for(count: int) -> int:
     """Fewer lanes for short blocks, whose states would outweigh their symbols."""
     return int(min(LANES, max(1, count // 64)))
@@ -105,19 +113,14 @@ def encode_block(values: np.ndarray, table: Table) -> Block:
             marks.append((written, state.copy()))
     words = np.concatenate(chunks[::-1]) if chunks else np.empty(0, np.uint32)
     marks.reverse()
-    return Block(
-        count=len(values),
-        lanes=lanes,
-        positions=np.array([written - at for at, _ in marks], dtype=np.int64),
-        states=np.concatenate([s for _, s in marks]) if marks else np.empty(0, np.uint64),
-        words=words,
-        checksum=zlib.crc32(words.tobytes()),
-    )
+    positions = np.array([written - at for at, _ in marks], dtype=np.int64)
+    states = np.concatenate([s for _, s in marks]) if marks else np.empty(0, np.uint64)
+    return Block(len(values), lanes, positions, states, words, _checksum(table, positions, states, words))
 
 
 def decode_block(block: Block, table: Table, first: int = 0, last: int | None = None) -> np.ndarray:
     """Symbols ``first`` to ``last`` (exclusive), from the nearest checkpoint on."""
-    if zlib.crc32(block.words.tobytes()) != block.checksum:
+    if _checksum(table, block.positions, block.states, block.words) != block.checksum:
         raise ValueError("a coded block is damaged: its checksum does not match")
     last = block.count if last is None else min(last, block.count)
     if first >= last:

@@ -48,8 +48,8 @@ _SEGMENT_TYPE = pa.schema(
 )
 
 
-def _segment(part: int, start: int, doc_ids: list, pieces: list) -> pa.RecordBatch:
-    ids = np.concatenate(pieces)
+def _segment(part: int, start: int, doc_ids: list[int], packed: list[bytes], dtype: np.dtype) -> pa.RecordBatch:
+    ids = np.frombuffer(b"".join(packed), dtype)
     table = Table.of(ids)
     blocks = [encode_block(ids[at : at + BLOCK_IDS], table) for at in range(0, len(ids), BLOCK_IDS)]
     row = {
@@ -57,7 +57,7 @@ def _segment(part: int, start: int, doc_ids: list, pieces: list) -> pa.RecordBat
         "start_in_part": start,
         "n_ids": len(ids),
         "doc_ids": doc_ids,
-        "lengths": [len(p) for p in pieces],
+        "lengths": [len(p) // dtype.itemsize for p in packed],
         "symbols": table.symbols.astype("<u4").tobytes(),
         "frequencies": table.frequencies.astype("<u4").tobytes(),
         "blocks": [
@@ -81,22 +81,22 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(model)
-        end = np.array([end_id], dtype=encoder.dtype)
-        part, start, held, doc_ids, pieces = 0, 0, 0, [], []
+        end, width = np.array([end_id], dtype=encoder.dtype).tobytes(), encoder.dtype.itemsize
+        part, start, held, doc_ids, packed = 0, 0, 0, [], []
         for whole in batches:
             for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(at, TEXTS_AT_ONCE)
                 part = batch.column("part")[0].as_py()
-                coded = encoder.encode(batch.column("text").to_pylist())
+                coded = encoder.encode(batch.column("text").to_pylist(), end)
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coded, strict=True):
                     doc_ids.append(doc_id)
-                    pieces.append(np.append(np.frombuffer(ids, encoder.dtype), end))
-                    held += len(pieces[-1])
+                    packed.append(ids)
+                    held += len(ids) // width
                     if held >= SEGMENT_IDS:
-                        yield _segment(part, start, doc_ids, pieces)
-                        start, held, doc_ids, pieces = start + held, 0, [], []
-        if pieces:
-            yield _segment(part, start, doc_ids, pieces)
+                        yield _segment(part, start, doc_ids, packed, encoder.dtype)
+                        start, held, doc_ids, packed = start + held, 0, [], []
+        if packed:
+            yield _segment(part, start, doc_ids, packed, encoder.dtype)
 
     # Texts are put in order before they are encoded: finding the ranges reads the
     # rows twice, and ids would have to be made twice.

@@ -2,7 +2,8 @@
 
 A byte-level tokenizer of this family never merges across a space that is
 followed by another character, so a text can be cut there and each word looked
-up; only words that a worker has not seen yet go through the tokenizer.
+up; only words that a worker has not seen yet go through the tokenizer.  A text that
+holds a special token's string is encoded whole, as the tokenizer treats it.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ class WordEncoder:
 
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True  # in a text they are ordinary characters
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         space = self.tokenizer.encode(" a", add_special_tokens=False).tokens[0][0]
@@ -75,14 +77,17 @@ class WordEncoder:
         self.words.update((word, self.words[core] + self.signs[sign]) for word, core, sign in signed)
         self.words.update(zip(spaced, self._plain([" " + w for w in spaced]), strict=True))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [_CUT.split(t) if _UNCUT_SPACE.search(t) else t.split(" ") for t in texts]
+    def encode(self, texts: list[str], end: bytes = b"") -> list[bytes]:
+        """Packed ids of each text, with ``end`` after them."""
+        parts = [
+            [t] if self.special.search(t) else _CUT.split(t) if _UNCUT_SPACE.search(t) else t.split(" ") for t in texts
+        ]
         if len(self.words) > REMEMBERED_WORDS:
             self.words = dict(islice(self.words.items(), REMEMBERED_WORDS // 2))
         self._learn(set(chain.from_iterable(p[1:] for p in parts)).difference(self.words))
         first = self._plain([p[0] for p in parts])
         look = self.words.__getitem__
-        return [start + b"".join(map(look, p[1:])) for start, p in zip(first, parts, strict=True)]
+        return [b"".join([start, *map(look, p[1:]), end]) for start, p in zip(first, parts, strict=True)]
 
 
 @functools.lru_cache(maxsize=2)

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -25,7 +26,13 @@ def test_shortest_path_gives_the_librarys_ids(both, text):
     ids = transducer.encode([text])[0].tolist()
     assert ids == library.encode(text)
     if "▁" not in text:  # the mark itself cannot be told from a space
-        assert transducer.decode(ids) == text
+        assert transducer.decode(pa.array([ids, None, []], pa.list_(pa.int32()))).to_pylist() == [text, "", ""]
+
+
+def test_bytes_that_are_no_text_become_replacement_characters(both):
+    transducer, library = both
+    ids = [transducer.bytes[0xE4], *library.encode("a"), transducer.bytes[0xFF]]
+    assert transducer.decode(pa.array([ids])).to_pylist() == [library.decode(ids)]
 
 
 def test_tables(spark):

@@ -1,6 +1,7 @@
 """Token-id files: the tokenizer's ids, and an exact round trip."""
 
 import os
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -24,12 +25,11 @@ def encoder():
 
 def library_ids(texts):
     tokenizer = Tokenizer.from_file(MODEL)
-    tokenizer.encode_special_tokens = True
     return [c.ids for c in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 @settings(max_examples=100, deadline=None)
-@given(texts=st.lists(st.text(st.sampled_from(" \t\n\x1c\x85  ab'sé中😀1,.<|>"), max_size=30), max_size=4))
+@given(texts=st.lists(st.lists(st.sampled_from([*" \t\n\x1c\x85\u00a0 ab'sé中😀1,.<|>", "<|endoftext|>"]), max_size=30).map("".join), max_size=4))
 def test_words_give_the_tokenizers_ids(encoder, texts):
     assert [np.frombuffer(i, encoder.dtype).tolist() for i in encoder.encode(texts)] == library_ids(texts)
 
@@ -52,14 +52,17 @@ def test_later_checkpoints_decode_the_tail():
     assert np.array_equal(decode_block(block, table, 590_000), values[590_000:])
 
 
-def test_damage_is_noticed():
+@pytest.mark.parametrize("part", ["words", "states", "positions"])
+def test_damage_is_noticed(part):
     values = np.arange(5000, dtype=np.uint32)
     table = Table.of(values)
     block = encode_block(values, table)
-    block.words = block.words.copy()
-    block.words[3] ^= 1
+    damaged = getattr(block, part).copy()
+    damaged[0] ^= 1
     with pytest.raises(ValueError, match="damaged"):
-        decode_block(block, table)
+        decode_block(replace(block, **{part: damaged}), table)
+    with pytest.raises(ValueError, match="damaged"):
+        decode_block(block, Table.of(values[1:]))
 
 
 def test_files_give_back_every_document_in_order(spark):
