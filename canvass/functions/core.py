@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 
 from canvass.config import PAIR_JOINER, PAIR_LIST_SEPARATOR
 
-# A comma that is not inside parentheses: options such as "Cloud (managed, serverless)"
-# keep their inner commas.
+# Two opening or two closing parentheses in a row, or one without its counterpart.
+UNEVEN = r"\([^()]*\(|\)[^()]*\)|^[^()]*\)|\([^()]*$"
+
+# In an answer without these, a comma that is not inside parentheses: options such as
+# "Cloud (managed, serverless)" keep their inner commas.
 OPTION_SEPARATOR = r",(?![^()]*\))"
 
+# Stand for a settled pair of parentheses and a comma inside one.  They are code
+# points that no text may hold.
+_OPEN, _CLOSE, _COMMA = "\uFDD0", "\uFDD1", "\uFDD2"
+
 # Leading or trailing white space (spaces, tabs, line breaks).
 EDGE_SPACE = r"^\s+|\s+$"
 
@@ -51,15 +58,33 @@ def clean_text(c) -> Column:
     return F.when(t != "", t)
 
 
+def _outer_commas(text: Column) -> Column:
+    """Split at the commas outside parentheses, however deeply these are nested.
+
+    Each step settles the innermost parentheses: one of their commas, or, once they
+    have none left, the pair itself.  What is never paired stays ordinary text.
+    """
+    steps = F.sequence(F.lit(0), F.length(F.regexp_replace(text, "[^(,]", "")))
+
+    def settle(rest: Column, _: Column) -> Column:
+        rest = F.regexp_replace(rest, r"\(([^(),]*)\)", f"{_OPEN}$1{_CLOSE}")
+        return F.regexp_replace(rest, r"(\([^(),]*),([^()]*\))", f"$1{_COMMA}$2")
+
+    settled = F.aggregate(steps, text, settle)
+    return F.transform(F.split(settled, ","), lambda x: F.translate(x, _OPEN + _CLOSE + _COMMA, "(),"))
+
+
 def options(c) -> Column:
     """The options of a multi-select answer as an array.
 
     The text is split at commas outside parentheses; options are trimmed,
-    blanks and exact repeats dropped (first occurrence kept), case kept.
+    blanks and exact repeats dropped (first occurrence kept), case kept.  A
+    parenthesis without its counterpart is an ordinary character.
     Null or blank text gives an empty array.
     """
-    parts = F.transform(F.split(F.coalesce(_col(c), F.lit("")), OPTION_SEPARATOR), trim_text)
-    return F.array_distinct(F.filter(parts, lambda x: x != ""))
+    text = F.coalesce(_col(c), F.lit(""))
+    parts = F.when(text.rlike(UNEVEN), _outer_commas(text)).otherwise(F.split(text, OPTION_SEPARATOR))
+    return F.array_distinct(F.filter(F.transform(parts, trim_text), lambda x: x != ""))
 
 
 def pair_list(arr) -> Column:
@@ -80,12 +105,13 @@ def pair_list(arr) -> Column:
 
 def format_metric(c, style: str = "pct1") -> Column:
     """Report label of a number: ``pct0`` (``42%``), ``pct1`` (``42.5%``) or
-    ``count`` (``1,234``).  Percentages are rounded half to even first."""
+    ``count`` (``1,234``).  Percentages are rounded half to even first; null stays
+    null.  The signs do not depend on the machine's language."""
     x = _col(c)
     if style == "pct0":
-        return F.format_string("%.0f%%", F.rint(x))
+        return F.when(x.isNotNull(), F.format_string("%.0f%%", F.rint(x)))
     if style == "pct1":
-        return F.format_string("%.1f%%", F.rint(x * 10) / 10)
+        return F.when(x.isNotNull(), F.format_string("%.1f%%", F.rint(x * 10) / 10))
     if style == "count":
         return F.format_number(x, 0)
     raise ValueError(f"unknown style {style!r}")

@@ -107,20 +107,6 @@ def all_dimension_pairs(expanded: DataFrame, dims: list) -> DataFrame:
     return _mirror(cells)
 
 
-def approx_dimension_pairs(expanded: DataFrame, dims: list, rsd: float = 0.01) -> DataFrame:
-    """Approximate ``all_dimension_pairs``: HyperLogLog++ sketches per cell.
-
-    The sketches merge map-side, so no ``(cell, id)`` pairs are shuffled.
-    """
-    base = grouped_by_id(
-        with_recodes(expanded).select("id", *[F.col(d).cast("string").alias(d) for d in dims])
-    ).distinct()
-    cells = _dimension_pairs(base, dims).groupBy("row_dim", "col_dim", "row_label", "col_label").agg(
-        F.approx_count_distinct("id", rsd).alias("respondents")
-    )
-    return _mirror(cells)
-
-
 def _mirror(cells: DataFrame) -> DataFrame:
     both = F.array(
         F.struct("row_dim", "col_dim", "row_label", "col_label", "respondents"),

@@ -178,11 +178,13 @@ def facet_cube(expanded: DataFrame, facets: list, dims: list) -> DataFrame:
 
 
 def approx_distributions(
-    expanded: DataFrame, dims: list, selections: dict | None = None, rsd: float = 0.01
+    expanded: DataFrame, dims: list, selections: dict | None = None, rsd: float = 0.004
 ) -> DataFrame:
     """Approximate distinct respondents per label of each dimension (HyperLogLog++).
 
-    One scan, sketches merged map-side; the denominator is sketched too.
+    Sketches merge map-side.  Their error is a fifth of what readers tolerate (2%), so
+    that hundreds of labels stay within it together; shares are of the exact number
+    of respondents, so they are off by no more than the counts.
     """
     selected = select_rows(with_recodes(expanded), selections)
     entries = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("label")) for d in dims])
@@ -193,7 +195,7 @@ def approx_distributions(
         .groupBy("dimension", "label")
         .agg(F.approx_count_distinct("id", rsd).alias("respondents"))
     )
-    total = selected.agg(F.approx_count_distinct("id", rsd).alias("_d"))
+    total = selected.agg(F.count_distinct("id").alias("_d"))
     return with_total(counts, total).select(
         "dimension", "label", "respondents", pct("respondents", "_d").alias("pct")
     )

@@ -298,11 +298,12 @@ def deal_deck(events: DataFrame, bank: DataFrame, seed: int) -> DataFrame:
         "_q", F.row_number().over(Window.orderBy(*keys)) - 1
     )
     n = numbered.count()
+    size = F.nullif(F.lit(n), F.lit(0))  # without questions no turn has a place in the deck
     turns = (
         answers(events, HIGHER_LOWER).where(F.col("turn").isNotNull())
         .select("game_id", "turn").distinct()
-        .withColumn("_pass", F.floor(F.col("turn") / n))
-        .withColumn("_slot", F.pmod(F.col("turn"), F.lit(n)))
+        .withColumn("_pass", F.floor(F.col("turn") / size))
+        .withColumn("_slot", F.pmod(F.col("turn"), size))
     )
     passes = turns.select("_pass").distinct().select("_pass", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_q"))
     shuffle_key = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("_pass").cast("string"), *[F.col(k) for k in keys]))

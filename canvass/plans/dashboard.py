@@ -18,9 +18,10 @@ from canvass.config import (
     ORDINAL_LEVELS,
     PAIN_PAIR_PRESETS,
 )
-from canvass.operators import cohorts, crosstab, panels, respondents, selection
+from canvass.operators import answers, cohorts, crosstab, panels, report, respondents, selection
 from canvass.operators import distributions as dist
 from canvass.plans.sqlparts import pct_sql, recodes_sql, selection_sql, sql_list
+from canvass.session import write_stage
 from canvass.sources.tables import read_table
 
 
@@ -94,8 +95,8 @@ def crosstab_all_dimension_pairs(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_crosstab_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch-based counts of the same cells, cheap to refresh on a huge survey."""
-    return crosstab.approx_dimension_pairs(_expanded(spark, data_dir), CROSSTAB_DIMENSIONS)
+    """Counts of the same cells from bitmaps of respondents, cheap to refresh on a huge survey."""
+    return answers.answers_together(_expanded(spark, data_dir), CROSSTAB_DIMENSIONS)
 
 
 def facet_distribution_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +131,11 @@ def survey_dashboard_for_selection(
     return panels.dashboards(_expanded(spark, data_dir), selections)
 
 
+def survey_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the dashboard, its header and its cohort cards as formatted text."""
+    return report.survey_report(_expanded(spark, data_dir))
+
+
 def crosstab_for_dimensions(
     spark: SparkSession,
     data_dir: str,
@@ -141,6 +147,18 @@ def crosstab_for_dimensions(
     return crosstab.crosstab_shares(crosstab.crosstab_counts(_expanded(spark, data_dir), rows, cols, selection))
 
 
+def find_surprising_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of answers to different questions: does the one's group differ from the rest in the other?"""
+    return answers.surprising_groups(_expanded(spark, data_dir), CROSSTAB_DIMENSIONS)
+
+
+def respondent_personas(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each respondent's persona, one of ``k``; the personas' profiles are written as a table."""
+    assigned, profiles = answers.personas(_expanded(spark, data_dir), CROSSTAB_DIMENSIONS, k)
+    write_stage(profiles, "persona-profiles")
+    return assigned
+
+
 # --- respondent grain ---------------------------------------------------------
 
 def respondent_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,6 +397,29 @@ def _all_pairs_sql() -> str:
 
 CROSSTAB_ALL_DIMENSION_PAIRS_SQL = _all_pairs_sql()
 
+_HELD_ANSWERS = " UNION ".join(
+    f"SELECT id, '{d}' AS dim, CAST({d} AS VARCHAR) AS label FROM r WHERE {d} IS NOT NULL" for d in CROSSTAB_DIMENSIONS
+)
+
+FIND_SURPRISING_GROUPS_SQL = f"""
+WITH r AS ({recodes_sql()}),
+h AS ({_HELD_ANSWERS}),
+n AS (SELECT count(DISTINCT id) AS n FROM r),
+l AS (SELECT dim, label, count(*) AS total FROM h GROUP BY 1, 2),
+b AS (SELECT x.dim AS gd, x.label AS gl, y.dim AS ad, y.label AS al, count(*) AS p
+      FROM h x JOIN h y USING (id) WHERE x.dim <> y.dim GROUP BY 1, 2, 3, 4),
+c AS (SELECT g.dim AS group_dim, g.label AS group_label, a.dim AS answer_dim, a.label AS answer_label,
+             coalesce(p, 0) AS p, g.total - coalesce(p, 0) AS q, a.total - coalesce(p, 0) AS r,
+             n - g.total - a.total + coalesce(p, 0) AS t
+      FROM n, l g JOIN l a ON g.dim <> a.dim
+      LEFT JOIN b ON gd = g.dim AND gl = g.label AND ad = a.dim AND al = a.label)
+SELECT group_dim, group_label, answer_dim, answer_label, p AS respondents, p + q AS group_total,
+       {pct_sql('p', '(p + q)')} AS group_pct, {pct_sql('r', '(r + t)')} AS rest_pct,
+       CAST(p + q + r + t AS DOUBLE) * pow(CAST(p AS DOUBLE) * t - CAST(q AS DOUBLE) * r, 2)
+         / NULLIF(CAST(p + q AS DOUBLE) * (r + t) * (p + r) * (q + t), 0) AS chi_square
+FROM c
+"""
+
 
 def _facet_cube_sql() -> str:
     cells, totals = [], []
@@ -584,8 +625,23 @@ DIST_TEAM_FOCUS_SQL = _chart_sql("team_focus")
 
 
 # Jobs of this module, by name.
+SURVEY_REPORT_SQL = f"""
+SELECT panel, group_label, label,
+       CASE WHEN panel IN ('daily_ai', 'legacy', 'grow', 'fires') THEN printf('%.0f%%', pct) ELSE printf('%.1f%%', pct) END AS text
+FROM ({SURVEY_DASHBOARD_SQL})
+UNION ALL
+SELECT 'header', NULL, NULL, format('{{:,}} of {{:,}} respondents', selected, total) FROM ({FILTERED_RESPONDENT_COUNT_SQL})
+UNION ALL
+SELECT 'cohort_sizes', pair, 'has', format('{{:,}} ({{:.1f}}%)', in_cohort, in_pct) FROM ({PAIN_PAIR_COHORT_SIZES_SQL})
+UNION ALL
+SELECT 'cohort_sizes', pair, 'rest', format('{{:,}} ({{:.1f}}%)', rest, rest_pct) FROM ({PAIN_PAIR_COHORT_SIZES_SQL})
+"""
+
 JOBS = [
+    "survey_report",
     "dimension_distribution",
+    "find_surprising_groups",
+    "respondent_personas",
     "top_n_distribution",
     "ordinal_distribution",
     "grouped_distribution",

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.config import DECK_SEED, HL_BOTTLENECKS, HL_ROLES, ORG_SIZE_LEVELS
-from canvass.operators import rates, scoring
+from canvass.config import DECK_SEED, HIGHER_LOWER, HL_BOTTLENECKS, HL_ROLES, ORG_SIZE_LEVELS
+from canvass.operators import rates, ratings, retention, scoring
 from canvass.plans.sqlparts import pct_sql, recodes_sql
 from canvass.session import write_stage
 from canvass.sources.tables import read_table
@@ -243,6 +243,18 @@ def question_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.question_accuracy(_hl_scored(spark, data_dir))
 
 
+def rate_questions_and_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difficulty of each Higher-or-Lower question and skill of each player, fitted together."""
+    answers = scoring.distinct_events(scoring.answers(_raw_events(spark, data_dir), HIGHER_LOWER), scoring.SCORING_COLUMNS)
+    judged = scoring.judge_events(answers, _hl_bank(spark, data_dir), None).where("scored")
+    return ratings.rate_questions_and_players(judged)
+
+
+def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players of each arrival week who are active in each later week."""
+    return retention.player_retention(_raw_events(spark, data_dir))
+
+
 def guess_question_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far guesses land from each Guess-the-Number answer."""
     return scoring.guess_errors(_raw_events(spark, data_dir), _guess_bank(spark, data_dir))
@@ -548,7 +560,20 @@ SELECT c.*, first_seen, last_seen FROM c JOIN e USING (player_id)
 
 
 # Jobs of this module, by name.
+PLAYER_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT player_id, CAST(date_trunc('week', CAST(event_ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS w FROM game_events),
+f AS (SELECT player_id, min(w) AS c FROM w GROUP BY 1),
+p AS (SELECT c, count(*) AS players FROM f GROUP BY 1),
+a AS (SELECT c, (w - c) // 7 AS week, count(*) AS active FROM w JOIN f USING (player_id) GROUP BY 1, 2),
+g AS (SELECT c, players, unnest(range(0, ((SELECT max(w) FROM w) - c) // 7 + 1)) AS week FROM p)
+SELECT c AS cohort_week, week, players, coalesce(active, 0) AS active,
+       """ + pct_sql("coalesce(active, 0)", "players") + """ AS pct
+FROM g LEFT JOIN a USING (c, week)
+"""
+
 JOBS = [
+    "rate_questions_and_players",
+    "player_retention",
     "build_higher_lower_bank",
     "hl_growth_by_bottleneck",
     "hl_kimball_by_architecture",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,9 +20,10 @@ def read_stream(
     reader = spark.readStream.schema(nullable(schema))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    local = path[5:] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        parent, name = os.path.split(path.rstrip("/"))
+    # Spark's file system is asked, since the driver may not see shared storage as a folder.
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(at):
+        parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("basePath", parent).parquet(f"{parent}/{name[:-1]}[{name[-1]}]")
     return reader.parquet(path)
 

@@ -33,6 +33,7 @@ MORE = [
      ["pair", "cohort", "dimension", "label", "respondents", "total", "pct"]),
     (q.survey_dashboard, q.SURVEY_DASHBOARD_SQL,
      ["panel", "group_label", "label", "respondents", "total", "pct", "position"]),
+    (q.survey_report, q.SURVEY_REPORT_SQL, ["panel", "group_label", "label", "text"]),
     (q.respondent_base, q.RESPONDENT_BASE_SQL, None),
     (q.recode_architecture, q.RECODE_ARCHITECTURE_SQL, ["id", "architecture_trend", "architecture_clean"]),
     (q.bucket_education, q.BUCKET_EDUCATION_SQL, ["id", "education_topic", "education_clean"]),

@@ -23,6 +23,7 @@ CASES = [
       "grade"]),
     (q.question_accuracy, q.QUESTION_ACCURACY_SQL,
      ["series_id", "anchor_label", "compare_label", "answers", "correct", "pct"]),
+    (q.player_retention, q.PLAYER_RETENTION_SQL, ["cohort_week", "week", "players", "active", "pct"]),
     (q.guess_question_error, q.GUESS_QUESTION_ERROR_SQL,
      ["question_no", "actual", "answers", "mean_error", "mean_points", "bullseyes"]),
     (q.top_players, q.TOP_PLAYERS_SQL, ["mode", "rank", "player_id", "best_score", "games"]),
