@@ -47,7 +47,7 @@ MARK = "▁"
 
 #: Words remembered by a worker process.  Beyond it the later half is forgotten:
 #: a common word is met early.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 300_000
 
 #: Texts encoded at a time.
 TEXTS_AT_ONCE = 500
