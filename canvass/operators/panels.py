@@ -178,7 +178,7 @@ def facet_cube(expanded: DataFrame, facets: list, dims: list) -> DataFrame:
 
 
 def approx_distributions(
-    expanded: DataFrame, dims: list, selections: dict | None = None, rsd: float = 0.004
+    expanded: DataFrame, dims: list, selections: dict | None = None, rsd: float = 0.005
 ) -> DataFrame:
     """Approximate distinct respondents per label of each dimension (HyperLogLog++).
 
