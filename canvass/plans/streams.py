@@ -35,10 +35,10 @@ def _live_scores(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     values = rates.all_series_values(expanded)
     bank = rates.higher_lower_bank(None, values=values) if mode == HIGHER_LOWER else rates.guess_bank(expanded, values)
     sink, checkpoint = _folders(spark, f"{mode}-scores")
-    snapshots = scores.run_live_scores(
+    games = scores.run_live_scores(
         spark, table_path(data_dir, "game_events"), mode, write_stage(bank, f"{mode}-bank"), sink, checkpoint
     )
-    return scores.MODES[mode](snapshots)
+    return scores.MODES[mode](games)
 
 
 def stream_higher_lower_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,15 +53,15 @@ def stream_guess_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_survey_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The respondent table kept current from the submission stream."""
-    changelog, checkpoint = _folders(spark, "respondents")
-    return respondents.run_respondent_table(spark, table_path(data_dir, "survey_responses"), changelog, checkpoint)
+    table, checkpoint = _folders(spark, "respondents")
+    return respondents.run_respondent_table(spark, table_path(data_dir, "survey_responses"), table, checkpoint)
 
 
 def stream_dimension_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live industry distribution over respondents' current submissions."""
-    sink, checkpoint = _folders(spark, "industry-deltas")
+    table, checkpoint = _folders(spark, "industry-labels")
     return respondents.run_live_distribution(
-        spark, table_path(data_dir, "survey_responses"), "industry", sink, checkpoint
+        spark, table_path(data_dir, "survey_responses"), "industry", table, checkpoint
     )
 
 

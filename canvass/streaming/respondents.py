@@ -1,102 +1,57 @@
 """The live respondent table and a live distribution over it.
 
-The respondent table is a streaming aggregation: per id, the maximum of a
-struct led by ``submitted_at``.  That is the latest submission, it ignores
-exact repeats and late older submissions, and it does not depend on arrival
-order.  Each micro-batch writes the rows it changed to its own folder of a
-changelog (overwritten if the batch is retried), so replaying a batch changes
-nothing; reading the changelog and taking the same maximum per id gives the
-table.
-
-The live distribution keeps, per id, the label of its current submission
-and emits ``+1`` / ``-1`` deltas when a respondent moves between labels.  The
-sum of deltas per label is the distribution; state is one small record per
-respondent.
+Both keep each respondent's current submission in a table on disk: the one with the
+greatest ``submitted_at``, whatever the order of arrival.  The distribution keeps only the
+label it counts, so an edit moves a respondent from one label to another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from canvass.functions import clean_text, pct
-from canvass.operators.cleaning import latest_submissions
 from canvass.sources.tables import SURVEY_RESPONSES, nullable
+from canvass.streaming.current import CurrentTable
 from canvass.streaming.source import read_stream, run_available
 
+_LABELS = T.StructType().add("id", "long").add("submitted_at", "timestamp").add("label", "string")
 
-def run_respondent_table(
-    spark: SparkSession, source: str, changelog: str, checkpoint: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Keep the respondent table current from the submissions at ``source``."""
-    submissions = read_stream(spark, source, SURVEY_RESPONSES, files_per_batch)
-    others = [c for c in submissions.columns if c not in ("id", "submitted_at")]
-    current = submissions.groupBy("id").agg(F.max(F.struct("submitted_at", *others)).alias("_s"))
-
-    def write_changes(batch: DataFrame, epoch: int) -> None:
-        batch.select("id", "_s.*").write.mode("overwrite").parquet(f"{changelog}/epoch={epoch}")
 
-    writer = current.writeStream.outputMode("update").foreachBatch(write_changes).option(
-        "checkpointLocation", checkpoint
-    )
-    run_available(writer)
-    return respondent_table(spark, changelog)
+def _keep_current(submissions: DataFrame, schema: T.StructType, table: str, checkpoint: str) -> DataFrame:
+    current = CurrentTable(submissions.sparkSession, table, schema, key="id", order="submitted_at")
 
+    def take_in(batch: DataFrame, number: int) -> None:
+        current.upsert(batch)
 
-def respondent_table(spark: SparkSession, changelog: str) -> DataFrame:
-    """The respondent table: the latest changelog row of every id."""
-    rows = spark.read.schema(nullable(SURVEY_RESPONSES)).parquet(changelog)
-    return latest_submissions(rows.select(*SURVEY_RESPONSES.fieldNames()))
+    run_available(submissions.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint))
+    return current.read()
 
 
-DELTA_SCHEMA = "label string, delta long, new_id long"
-LABEL_STATE = "ts long, label string"
-
-
-def move_respondent(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit label deltas when a respondent's current submission changes its label."""
-    seen = state.exists
-    cur_ts, cur_label = state.get if seen else (None, None)
-    best_ts, best_label = cur_ts, cur_label
-    for pdf in batches:
-        for ts, label in zip(pdf["ts"], pdf["label"]):
-            ts, label = int(ts), (None if pd.isna(label) else label)
-            rank = (ts, label or "")
-            if best_ts is None or rank > (best_ts, best_label or ""):
-                best_ts, best_label = ts, label
-    out = []
-    if not seen:
-        out.append((best_label, 1, 1))
-    elif best_label != cur_label:
-        out.append((cur_label, -1, 0))
-        out.append((best_label, 1, 0))
-    state.update((best_ts, best_label))
-    yield pd.DataFrame(out, columns=["label", "delta", "new_id"])
+def run_respondent_table(
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep the respondent table at ``table`` current from the submissions at ``source``."""
+    submissions = read_stream(spark, source, SURVEY_RESPONSES, files_per_batch)
+    return _keep_current(submissions, nullable(SURVEY_RESPONSES), table, checkpoint)
 
 
 def run_live_distribution(
-    spark: SparkSession, source: str, column: str, sink: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, column: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream submissions into label deltas at ``sink``; returns the distribution."""
+    """Keep each respondent's label at ``table``; returns the distribution over them."""
     submissions = read_stream(spark, source, SURVEY_RESPONSES, files_per_batch)
-    labelled = submissions.select("id", F.unix_micros("submitted_at").alias("ts"), clean_text(column).alias("label"))
-    deltas = labelled.groupBy("id").applyInPandasWithState(
-        move_respondent, DELTA_SCHEMA, LABEL_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_available(deltas.writeStream.format("parquet").option("checkpointLocation", checkpoint), sink)
-    return distribution_from_deltas(spark.read.schema(DELTA_SCHEMA).parquet(sink))
+    labels = submissions.select("id", "submitted_at", clean_text(column).alias("label"))
+    return label_distribution(_keep_current(labels, _LABELS, table, checkpoint))
 
 
-def distribution_from_deltas(deltas: DataFrame) -> DataFrame:
-    counts = deltas.where(F.col("label").isNotNull()).groupBy("label").agg(F.sum("delta").alias("respondents"))
-    # A global aggregate has exactly one row.
-    total = deltas.agg(F.sum("new_id").alias("_d"))
+def label_distribution(labels: DataFrame) -> DataFrame:
+    """``label, respondents, pct`` of all rows; rows without a label count in the total only."""
+    counts = labels.groupBy("label").agg(F.count("*").alias("respondents"))
+    total = labels.agg(F.count("*").alias("_d"))  # one row
     return (
-        counts.where(F.col("respondents") > 0)
+        counts.where(F.col("label").isNotNull())
         .crossJoin(F.broadcast(total))
         .select("label", "respondents", pct("respondents", "_d").alias("pct"))
     )

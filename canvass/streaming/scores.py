@@ -1,30 +1,40 @@
 """Live game scores from the answer stream.
 
-Answers are judged JVM-side (a stream-static join with the question bank,
-then the point rules).  A streaming aggregation keeps, per game, the set of
-its judged answers - a game has few, so the state per game stays small, and
-a redelivered event adds nothing to a set.  After each micro-batch the games
-that changed are folded anew in turn order (answers without a turn come last,
-by time), so a late answer takes its place among those scored before, and a
-turn that never arrives holds nothing back.  The resulting snapshot of every changed game is written to its own
-folder per micro-batch (overwritten if the batch is retried); the latest
-snapshot per game is the live score.  Everything runs in the JVM, and the
-state lives in the checkpoint, so a stopped stream resumes where it was.
+Answers are judged by a join with the question bank and the point rules, and land in a
+table on disk, once each, in buckets by game.  After each micro-batch the games that it
+touched are scored anew from their landed answers, in turn order (answers without a turn
+come last, by time).  So a late answer takes its place among those scored before, a turn
+that never arrives holds nothing back, and the stream keeps no state that grows with the
+games played.  The scores are a table of current rows too, one per game.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from canvass.config import GUESS, GUESS_MAX_POINTS, GUESS_QUESTIONS, HIGHER_LOWER, HL_POINTS_PER_STREAK, HL_STREAK_CAP
 from canvass.functions.game import grade, guess_points, judge_higher_lower
 from canvass.sources.tables import GAME_EVENTS
+from canvass.streaming.current import CurrentTable
 from canvass.streaming.source import read_stream, run_available
 
-SNAPSHOT_SCHEMA = (
-    "game_id long, player_id long, mode string, answers long, score long, streak long, "
-    "best_streak long, version long"
+def _schema(**fields: str) -> T.StructType:
+    schema = T.StructType()
+    for name, kind in fields.items():
+        schema.add(name, kind)
+    return schema
+
+
+_ANSWERS = _schema(
+    event_id="long", event_ts="timestamp", game_id="long", player_id="long", mode="string", event_type="string",
+    turn="long", matched="boolean", success="boolean", points="long",
+)
+#: ``events`` counts the landed events of a game; more of them make a newer score.
+_SCORES = _schema(
+    game_id="long", events="long", player_id="long", mode="string", answers="long", score="long", streak="long",
+    best_streak="long",
 )
 
 
@@ -81,13 +91,8 @@ def judged_answers(events: DataFrame, mode: str, bank: DataFrame) -> DataFrame:
     )
 
 
-def run_live_scores(
-    spark: SparkSession, source: str, mode: str, bank: DataFrame, sink: str, checkpoint: str,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Stream the events at ``source`` into per-game snapshots under ``sink``."""
-    events = read_stream(spark, source, GAME_EVENTS, files_per_batch)
-    judged = judged_answers(events, mode, bank)
+def score_games(judged: DataFrame, mode: str) -> DataFrame:
+    """The score of each game from all its judged events."""
     answer = F.when(
         F.col("event_type") == "answer",
         F.struct(
@@ -95,40 +100,41 @@ def run_live_scores(
         ),
     )
     games = judged.groupBy("game_id").agg(
-        F.min("player_id").alias("player_id"), F.min("mode").alias("mode"), F.collect_set(answer).alias("_answers")
+        F.count("*").alias("events"), F.min("player_id").alias("player_id"), F.min("mode").alias("mode"),
+        F.collect_list(answer).alias("_answers"),
     )
-
-    def write_snapshots(batch: DataFrame, epoch: int) -> None:
-        folded = batch.select("game_id", "player_id", "mode", fold_answers(F.col("_answers"), mode).alias("_s"))
-        folded.select(
-            "game_id", "player_id", "mode",
-            F.col("_s.answers").alias("answers"), F.col("_s.score").alias("score"),
-            F.col("_s.streak").alias("streak"), F.col("_s.best").alias("best_streak"),
-            F.lit(epoch).cast("long").alias("version"),
-        ).write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
-
-    writer = games.writeStream.outputMode("update").foreachBatch(write_snapshots).option(
-        "checkpointLocation", checkpoint
+    folded = games.select("game_id", "events", "player_id", "mode", fold_answers(F.col("_answers"), mode).alias("_s"))
+    return folded.select(
+        "game_id", "events", "player_id", "mode", "_s.answers", "_s.score", "_s.streak", F.col("_s.best").alias("best_streak")
     )
-    run_available(writer)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(sink).select(*[c.split()[0] for c in SNAPSHOT_SCHEMA.split(", ")])
 
 
-def latest(snapshots: DataFrame) -> DataFrame:
-    """The newest snapshot of every game."""
-    cols = [c for c in snapshots.columns if c not in ("game_id", "version")]
-    newest = snapshots.groupBy("game_id").agg(F.max_by(F.struct(*cols), "version").alias("_s"))
-    return newest.select("game_id", "_s.*")
+def run_live_scores(
+    spark: SparkSession, source: str, mode: str, bank: DataFrame, sink: str, checkpoint: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Stream the events at ``source`` into tables of answers and scores under ``sink``; returns the scores."""
+    answers = CurrentTable(spark, f"{sink}/answers", _ANSWERS, key="event_id", order="event_ts", bucket_by="game_id")
+    scores = CurrentTable(spark, f"{sink}/scores", _SCORES, key="game_id", order="events")
 
+    def score(batch: DataFrame, number: int) -> None:
+        touched = answers.upsert(judged_answers(batch, mode, bank))
+        games = batch.where(F.col("mode") == mode).select(F.col("game_id").alias("_game")).distinct()
+        landed = answers.read(touched).join(games, F.col("game_id").eqNullSafe(F.col("_game")), "left_semi")
+        scores.upsert(score_games(landed, mode))
 
-def higher_lower_view(snapshots: DataFrame) -> DataFrame:
-    return latest(snapshots).select(
+    events = read_stream(spark, source, GAME_EVENTS, files_per_batch)
+    run_available(events.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint))
+    return scores.read()
+
+
+def higher_lower_view(games: DataFrame) -> DataFrame:
+    return games.select(
         "game_id", "player_id", "score", "streak", "best_streak", F.col("answers").alias("answered")
     )
 
 
-def guess_view(snapshots: DataFrame) -> DataFrame:
-    games = latest(snapshots)
+def guess_view(games: DataFrame) -> DataFrame:
     avg = F.try_divide(F.col("score"), F.when(F.col("answers") > 0, F.col("answers"))).cast("double")
     return games.select(
         "game_id", "player_id", "mode", "answers", "score", F.col("streak").alias("last_streak"), "best_streak",
