@@ -34,6 +34,8 @@ from canvass.llm.common import text_or_empty
 #: Most labelled documents that training reads, and most bytes of text it holds.
 TRAINING_ROWS = 2000
 TRAINING_BYTES = 16_000_000
+#: Longer texts are scored like all others, but not learned from, lest a few fill the sample.
+TRAINING_TEXT_BYTES = TRAINING_BYTES // 100
 
 FILTERS = 12
 WIDTH = 6
@@ -152,6 +154,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> ByteNetwork:
     picked = marked.orderBy(*order).limit(TRAINING_ROWS)
     rows = (
         documents.select("doc_id", text_or_empty().cast("binary").alias("text"))
+        .where(F.octet_length("text") <= TRAINING_TEXT_BYTES)
         .join(F.broadcast(picked), F.col("doc_id") == F.col("_id"))
         .orderBy(*order, "text")
         .select("text", "_quality")

@@ -2,6 +2,11 @@
 
 Each takes ``(spark, docs, data_dir)`` and returns documents with the columns of
 ``docs``; the last one adds the token ids.
+
+Defined cases: a null text counts as empty; an empty table stays empty; further columns
+are kept.  Documents are told apart by ``doc_id``, which stands for one text.  Rows that
+repeat an id and its text become one in ``drop_exact_duplicates``; rows without an id
+leave there, since later stages could not tell them apart.
 """
 
 from __future__ import annotations
@@ -9,10 +14,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canvass.llm import exact_dedup, mixing, near_duplicates, pieces, quality
 from canvass.llm.common import read_documents
-from canvass.session import new_folder
+from canvass.session import new_folder, write_stage
 
 #: Weights of the sources in a mix, in source order, repeating.
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -31,8 +37,13 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """Of documents with equal texts, keep the one with the largest id."""
     path = new_folder(spark, "digest-index")
     index = exact_dedup.open_index(spark, "digests_" + path.rsplit("-", 1)[1], path, INDEX_BUCKETS)
-    kept = exact_dedup.add_to_index(docs, index, INDEX_BUCKETS).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    decided = exact_dedup.add_to_index(docs, index, INDEX_BUCKETS).where("kept and doc_id is not null")
+    rows = decided.groupBy("doc_id").agg(F.count("*").alias("rows"))
+    kept = write_stage(rows, "kept")
+    unique = docs.join(kept, "doc_id", "left_semi")
+    if kept.where("rows > 1").isEmpty():
+        return unique
+    return unique.dropDuplicates(["doc_id"])  # moves whole texts, so only if rows repeat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
