@@ -90,17 +90,21 @@ def options(c) -> Column:
 def pair_list(arr) -> Column:
     """Every unordered pair of distinct options as ``A + B`` (A before B by code
     point), pairs sorted and joined by `` | ``; null with fewer than two options."""
-    a = F.array_sort(F.array_distinct(_col(arr)))
-    pairs = F.flatten(
-        F.transform(
-            a,
-            lambda x, i: F.transform(
-                F.slice(a, i + 2, F.greatest(F.size(a), F.lit(1))),
-                lambda y: F.concat(x, F.lit(PAIR_JOINER), y),
-            ),
+
+    def joined(a: Column) -> Column:
+        pairs = F.flatten(
+            F.transform(
+                a,
+                lambda x, i: F.transform(
+                    F.slice(a, i + 2, F.greatest(F.size(a), F.lit(1))),
+                    lambda y: F.concat(x, F.lit(PAIR_JOINER), y),
+                ),
+            )
         )
-    )
-    return F.when(F.size(a) >= 2, F.array_join(F.array_sort(pairs), PAIR_LIST_SEPARATOR))
+        return F.when(F.size(a) >= 2, F.array_join(F.array_sort(pairs), PAIR_LIST_SEPARATOR))
+
+    # As an element of an array, the sorted options are computed once, not for each option.
+    return F.transform(F.array(F.array_sort(F.array_distinct(_col(arr)))), joined)[0]
 
 
 def format_metric(c, style: str = "pct1") -> Column:

@@ -113,7 +113,10 @@ def find_near(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> Dat
     a, b = F.col("bits"), F.col("near_bits")
     # A pair that meets in several tables counts in the first of them.
     first = F.coalesce(*[F.when(F.bit_count(block(a, t).bitwiseXOR(block(b, t))) <= 1, F.lit(t)) for t in range(tables)])
-    met = entries(queries, "bits", True).join(entries(known, "near_bits", False), ["table", "block"])
+    # A looked-up fingerprint has over a hundred entries, which the planner does not foresee:
+    # it would take their table for a small one and send it whole to every executor.
+    looked_up = entries(queries, "bits", True).hint("merge")
+    met = looked_up.join(entries(known, "near_bits", False), ["table", "block"])
     return met.where((differing_bits(a, b) <= radius) & (first == F.col("table"))).select("bits", "near_bits")
 
 

@@ -47,13 +47,13 @@ MARK = "▁"
 
 #: Words remembered by a worker process.  Beyond it the later half is forgotten:
 #: a common word is met early.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 #: Texts encoded at a time.
 TEXTS_AT_ONCE = 500
 
 #: Unseen words that go through the transducer side by side.
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 10_000
 
 #: Places in a worker's memory of which pieces may follow which (a power of two).
 _PAIR_BITS = 21
@@ -63,7 +63,9 @@ _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
 class PieceTransducer:
-    def __init__(self, model: bytes) -> None:
+    """Encodes and decodes; without ``encodes`` it only decodes, which takes far less memory."""
+
+    def __init__(self, model: bytes, encodes: bool = True) -> None:
         spec = model_format.ModelProto.FromString(model)
         kinds = model_format.ModelProto.SentencePiece
         rules = spec.normalizer_spec
@@ -89,8 +91,9 @@ class PieceTransducer:
         self.is_byte = np.zeros(len(self.pieces) + 1, bool)  # the last one stands for a word's start
         self.is_byte[list(self.bytes.values())] = self.is_byte[-1] = True
         self.byte_ids = np.array([self.bytes[b] for b in range(256)])
-        self.pairs = np.full(1 << _PAIR_BITS, np.iinfo(np.uint64).max, np.uint64)
-        self._compile_lexicon()
+        if encodes:
+            self.pairs = np.full(1 << _PAIR_BITS, np.iinfo(np.uint64).max, np.uint64)
+            self._compile_lexicon()
         # Decoding writes a space for each mark, but none for the one put in front of a text.
         plain = [v.replace(MARK.encode(), b" ") for v in self.output]
         self.spelling = pa.array([*plain, *(p.removeprefix(b" ") if self.prefix else p for p in plain)], pa.binary())
@@ -107,9 +110,9 @@ class PieceTransducer:
                     arcs.append((states[piece[: end - 1]], piece[end - 1], states[piece[:end]]))
         start, byte, to = np.array(arcs).T
         used = np.unique(byte)
-        self.column = np.zeros(256, np.int64)  # bytes in no piece share column 0
+        self.column = np.zeros(256, np.int16)  # bytes in no piece share column 0
         self.column[used] = np.arange(1, len(used) + 1)
-        self.arcs = np.zeros((len(states) + 1, len(used) + 1), np.int32)
+        self.arcs = np.zeros((len(states) + 1, len(used) + 1), np.min_scalar_type(len(states)))
         self.arcs[start, self.column[byte]] = to
         self.writes = np.full(len(states) + 1, -1, np.int32)
         self.writes[[states[self.output[i]] for i in self.ids.values()]] = list(self.ids.values())
@@ -229,9 +232,9 @@ class PieceTransducer:
 
 
 @functools.lru_cache(maxsize=2)
-def piece_transducer(model: bytes) -> PieceTransducer:
+def piece_transducer(model: bytes, encodes: bool = True) -> PieceTransducer:
     """The transducer of this worker process, kept between tasks."""
-    return PieceTransducer(model)
+    return PieceTransducer(model, encodes)
 
 
 def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
@@ -257,7 +260,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     model = Path(model_file).read_bytes()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = piece_transducer(model)
+        transducer = piece_transducer(model, encodes=False)
         for whole in batches:
             for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(at, TEXTS_AT_ONCE)

@@ -95,8 +95,13 @@ def option_count(column: str):
 
 def explode_options(df: DataFrame, columns: list = MULTISELECT_COLUMNS) -> DataFrame:
     """One row per combination of options; an empty selection gives one null."""
+    return explode_arrays(df.withColumns({c: options(c) for c in columns}), columns)
+
+
+def explode_arrays(df: DataFrame, columns: list = MULTISELECT_COLUMNS) -> DataFrame:
+    """``explode_options`` for answers that are arrays of options already."""
     for c in columns:
-        df = df.withColumn(c, F.explode_outer(options(c)))
+        df = df.withColumn(c, F.explode_outer(c))
     return df
 
 
@@ -127,16 +132,17 @@ def prepare(responses: DataFrame, mappings: DataFrame, storage: DataFrame) -> Da
     for field, output in NORMALIZED_FIELDS.items():
         df = normalize(df, field, mappings, output)
     df = storage_category(df, storage)
-    df = df.select(
+    # Each answer is split once; all that follows reads the arrays.
+    df = df.withColumns({c: options(c) for c in MULTISELECT_COLUMNS}).select(
         "*",
         management_flag().alias("management_vs_non"),
-        fights_fires().alias("fights_fires"),
-        option_pairs("modeling_pain_points").alias("pain_point_pair"),
-        option_pairs("team_focus").alias("team_focus_pair"),
-        option_count("team_focus").alias("num_focuses"),
-        option_count("modeling_pain_points").alias("num_pains"),
+        F.array_contains("team_focus", FIREFIGHTING_OPTION).alias("fights_fires"),
+        pair_list("modeling_pain_points").alias("pain_point_pair"),
+        pair_list("team_focus").alias("team_focus_pair"),
+        F.size("team_focus").alias("num_focuses"),
+        F.size("modeling_pain_points").alias("num_pains"),
     )
-    return explode_options(df).select(*PREPARED_COLUMNS)
+    return explode_arrays(df).select(*PREPARED_COLUMNS)
 
 
 def expected_rows(latest: DataFrame):

@@ -10,6 +10,8 @@ of all events) spreads over its many games.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ def _running():
     return _game().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+# Events that a task of the scorers takes, on average.
+EVENTS_PER_TASK = 1_000_000
+
 # Columns the scorers read.
 SCORING_COLUMNS = [
     "event_id", "player_id", "game_id", "mode", "event_type", "turn", "series_id", "anchor_label",
@@ -63,10 +68,14 @@ def by_game(events: DataFrame, columns: list | None = None) -> DataFrame:
 
     This is the only shuffle of the event log in scoring: the deduplication
     (on whole rows, game id among them), the per-game window and per-game
-    aggregates are all satisfied by partitioning on the game id.
+    aggregates are all satisfied by partitioning on the game id.  A task holds
+    its events in memory, so a long log gets more partitions than the usual number.
     """
     cols = columns or SCORING_COLUMNS
-    return _with_columns(events).select(*cols).repartition("game_id").distinct()
+    needed = math.ceil(events.count() / EVENTS_PER_TASK)
+    usual = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = [needed] if needed > usual else []
+    return _with_columns(events).select(*cols).repartition(*count, "game_id").distinct()
 
 
 def _with_columns(events: DataFrame) -> DataFrame:
@@ -83,19 +92,22 @@ def judge_events(events: DataFrame, hl_bank: DataFrame | None, guess_bank: DataF
 
     An answer is scored when it matches a bank question of its mode.  Columns
     added: scored, correct (Higher-or-Lower), actual, error and guess_points.
+
+    The banks are written out, so that their size is known when the join is planned:
+    the planner then sends them to the events instead of shuffling the log.
     """
     keys = ["series_id", "anchor_label", "compare_label"]
     df = _with_columns(events)
     is_answer = F.col("event_type") == "answer"
     if hl_bank is not None:
         hl = hl_bank.select(*keys, "anchor_value", "compare_value", F.lit(True).alias("_in_hl"))
-        df = df.join(hl, keys, "left")
+        df = df.join(write_stage(hl, "higher-lower-answers"), keys, "left")
     else:
         df = df.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
                               [("anchor_value", "double"), ("compare_value", "double"), ("_in_hl", "boolean")]])
     if guess_bank is not None:
         gb = guess_bank.select("question_no", F.col("answer").alias("actual"), F.lit(True).alias("_in_g"))
-        df = df.join(gb, "question_no", "left")
+        df = df.join(write_stage(gb, "guess-answers"), "question_no", "left")
     else:
         df = df.select("*", F.lit(None).cast("double").alias("actual"), F.lit(None).cast("boolean").alias("_in_g"))
     is_hl, is_guess = F.col("mode") == HIGHER_LOWER, F.col("mode") == GUESS

@@ -53,6 +53,14 @@ def test_search_finds_every_pair_in_the_radius(spark, radius):
     assert got == {(tuple(a[0]), tuple(b[0])) for a, p in zip(rows, prints) for b, q in zip(rows, prints) if (p ^ q).bit_count() <= radius}
 
 
+def test_search_sends_no_table_of_entries_whole(spark):
+    prints = spark.range(50).select(F.array(F.xxhash64("id"), F.xxhash64("id", "id")).alias("bits"))
+    near = find_near(prints, prints)
+    near.collect()  # the joins are settled while it runs
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_edited_texts_borrow_from_the_next(spark):
     texts = {3: "abcdefg", 5: "é", 9: "", 12: None, 20: "0123456789"}
     docs = spark.createDataFrame([(i, t, "own") for i, t in texts.items()], SCHEMA)

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -35,6 +36,17 @@ def test_bytes_that_are_no_text_become_replacement_characters(both):
     assert transducer.decode(pa.array([ids])).to_pylist() == [library.decode(ids)]
 
 
+def test_decoding_alone_takes_little_memory(both):
+    def arrays(transducer):
+        return sum(v.nbytes for v in vars(transducer).values() if isinstance(v, np.ndarray))
+
+    with open(MODEL, "rb") as file:
+        decoder = PieceTransducer(file.read(), encodes=False)
+    assert arrays(decoder) < 2_000_000 < arrays(both[0]) < 50_000_000
+    ids = both[1].encode("two  words é 😀")
+    assert decoder.decode(pa.array([ids])).to_pylist() == ["two  words é 😀"]
+
+
 def test_tables(spark):
     texts = [None, "", " ", "two  words\n", "long " * 30_000, "<s> 😀", "two  words\n"]
     docs = spark.createDataFrame([(i, t, "own", "own") for i, t in enumerate(texts)], "doc_id long, text string, piece_ids string, decoded string")

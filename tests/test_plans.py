@@ -1,5 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
+from canvass.config import MULTISELECT_COLUMNS
+from canvass.functions.core import OPTION_SEPARATOR
 from canvass.operators import cleaning, scoring
 from canvass.operators.selection import select_rows
 from canvass.plans import game, preparation
@@ -16,6 +18,24 @@ def test_scoring_reads_the_event_log_once_and_shuffles_it_by_game(spark, sf001):
     assert "hashpartitioning(game_id" in plan
 
 
+def test_questions_are_sent_to_the_events(spark, sf001):
+    plan = plan_of(game.player_stats(spark, sf001))
+    assert "SortMergeJoin" not in plan
+    assert plan.count("hashpartitioning(game_id") == 1
+
+
+def test_a_long_log_gets_more_partitions(spark, sf001, monkeypatch):
+    events = read_table(spark, sf001, "game_events")
+    monkeypatch.setattr(scoring, "EVENTS_PER_TASK", events.count() // 20)
+    assert scoring.by_game(events).rdd.getNumPartitions() >= 20
+
+
+def test_preparation_splits_each_answer_once(spark, sf001):
+    tables = [read_table(spark, sf001, t) for t in ("survey_responses", "response_mappings", "storage_mapping")]
+    plan = cleaning.prepare(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(OPTION_SEPARATOR) == len(MULTISELECT_COLUMNS)
+
+
 def test_selection_reaches_the_scan(spark, sf001):
     plan = plan_of(select_rows(read_table(spark, sf001, "survey_expanded")).select("id", "industry"))
     assert "PushedFilters: [IsNotNull(role_clean)" in plan
