@@ -17,6 +17,15 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def merged_join(table: DataFrame, other: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A join of two tables with a row for each document, neither of which is sent whole.
+
+    The planner goes by the size of files, and ids and counts take up to ten times as
+    much in memory: it would pass such a table through the driver to every executor.
+    """
+    return table.join(other.hint("merge"), on, how)
+
+
 def with_running_totals(rows: DataFrame, order: list[str], amount: str) -> DataFrame:
     """Add each row's place in the global order and the sum of ``amount`` before it.
 

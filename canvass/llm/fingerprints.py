@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.common import text_or_empty, with_running_totals
+from canvass.llm.common import merged_join, text_or_empty, with_running_totals
 from canvass.session import write_stage
 
 #: Seeds of the word hashes; each gives 64 bits of the fingerprint.
@@ -126,7 +126,7 @@ def with_next(documents: DataFrame) -> DataFrame:
     placed = write_stage(with_running_totals(sized, ["doc_id"], "n_chars").select("doc_id", "n_chars", "position"), "places")
     rows = F.lit(max(placed.count(), 1))
     following = placed.select(F.col("doc_id").alias("next_id"), F.pmod(F.col("position") - 1, rows).alias("position"))
-    return placed.join(following, "position").drop("position")
+    return merged_join(placed, following, "position").drop("position")
 
 
 def edited_texts(documents: DataFrame, chain: DataFrame) -> DataFrame:
@@ -134,9 +134,9 @@ def edited_texts(documents: DataFrame, chain: DataFrame) -> DataFrame:
     half = F.floor(F.col("n_chars") / 2).cast("int")
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     needs = chain.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to_id"), half.alias("half"))
-    borrowed = texts.join(needs, "doc_id").select(
+    borrowed = merged_join(texts, needs, "doc_id").select(
         F.col("to_id").alias("doc_id"), "half", F.expr("substring(text, 1, half)").alias("borrowed")
     )
-    return texts.join(borrowed, "doc_id").select(
+    return merged_join(texts, borrowed, "doc_id").select(
         "doc_id", "text", F.expr("concat(substring(text, 1, char_length(text) - half), borrowed)").alias("edited")
     )

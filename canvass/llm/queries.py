@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm import contamination, exact_dedup, fingerprints, mixing, near_duplicates, personal_data, pieces, quality, sharding, token_files
-from canvass.llm.common import read_documents
+from canvass.llm.common import merged_join, read_documents
 from canvass.llm.stages import INDEX_BUCKETS, SOURCE_WEIGHTS
 from canvass.session import new_folder, write_stage
 
@@ -85,10 +85,12 @@ def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     searched = own.where("doc_id % 20 = 0")
     counts = own.groupBy(F.col("bits").alias("near_bits")).agg(F.count("*").alias("documents"))
-    near = fingerprints.find_near(searched, own).join(counts, "near_bits").groupBy("bits").agg(F.sum("documents").alias("near_documents"))
-    near = searched.join(near, "bits").select("doc_id", "near_documents")
+    near = merged_join(fingerprints.find_near(searched, own), counts, "near_bits")
+    near = near.groupBy("bits").agg(F.sum("documents").alias("near_documents"))
+    near = merged_join(searched, near, "bits").select("doc_id", "near_documents")
 
-    rows = chain.join(own, "doc_id").join(edited, "doc_id").join(following, "next_id").join(near, "doc_id", "left")
+    rows = merged_join(merged_join(chain, own, "doc_id"), edited, "doc_id")
+    rows = merged_join(merged_join(rows, following, "next_id"), near, "doc_id", "left")
     return rows.select(
         "doc_id",
         "n_chars",

@@ -61,6 +61,15 @@ def test_search_sends_no_table_of_entries_whole(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_no_table_of_documents_is_sent_whole(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "own") for i in range(50)], SCHEMA)
+    chain = with_next(docs)
+    for table in (chain, edited_texts(docs, chain)):
+        table.collect()  # the joins are settled while it runs
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_edited_texts_borrow_from_the_next(spark):
     texts = {3: "abcdefg", 5: "é", 9: "", 12: None, 20: "0123456789"}
     docs = spark.createDataFrame([(i, t, "own") for i, t in texts.items()], SCHEMA)
