@@ -292,6 +292,23 @@ def test_copy_check_finds_each_difference(spark):
     assert files.copies_match(df, [df, missing, extra]) == [True, False, False]
 
 
+def test_no_task_reads_more_as_the_table_grows(spark, monkeypatch):
+    # Made-up rows, written by one task; the limits are lowered instead of growing the table.
+    df = spark.range(1000).select("id", F.concat(F.lit("two\nlines "), "id").alias("role")).coalesce(1)
+    monkeypatch.setattr(files, "CSV_ROWS_PER_FILE", 100)
+    monkeypatch.setattr(files, "COMPARED_ROWS_PER_TASK", 100)
+    path = new_folder(spark, "csv-limits")
+    files.write_csv(df, path)
+    back = files.read_csv(spark, path, df.schema)
+    assert len(back.inputFiles()) == 10
+
+    dealt = []
+    repartition = type(df).repartition
+    monkeypatch.setattr(type(df), "repartition", lambda self, n, *cols: dealt.append(n) or repartition(self, n, *cols))
+    assert files.copies_match(df, [back, back.where("id > 0")]) == [True, False]
+    assert dealt == [30]
+
+
 def test_running_count_splits_a_hot_key(spark):
     from pyspark.sql import Window
 
