@@ -38,7 +38,7 @@ def _running():
 
 
 # Events that a task of the scorers takes, on average.
-EVENTS_PER_TASK = 1_000_000
+EVENTS_PER_TASK = 250_000
 
 # Columns the scorers read.
 SCORING_COLUMNS = [
@@ -69,13 +69,12 @@ def by_game(events: DataFrame, columns: list | None = None) -> DataFrame:
     This is the only shuffle of the event log in scoring: the deduplication
     (on whole rows, game id among them), the per-game window and per-game
     aggregates are all satisfied by partitioning on the game id.  A task holds
-    its events in memory, so a long log gets more partitions than the usual number.
+    its events in memory, so the number of partitions follows the length of the log.
     """
     cols = columns or SCORING_COLUMNS
     needed = math.ceil(events.count() / EVENTS_PER_TASK)
-    usual = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = [needed] if needed > usual else []
-    return _with_columns(events).select(*cols).repartition(*count, "game_id").distinct()
+    count = max(needed, events.sparkSession.sparkContext.defaultParallelism)
+    return _with_columns(events).select(*cols).repartition(count, "game_id").distinct()
 
 
 def _with_columns(events: DataFrame) -> DataFrame:

@@ -30,6 +30,17 @@ def test_a_long_log_gets_more_partitions(spark, sf001, monkeypatch):
     assert scoring.by_game(events).rdd.getNumPartitions() >= 20
 
 
+def test_a_task_takes_no_more_events_below_the_usual_number_of_tasks(spark, sf001, monkeypatch):
+    events = read_table(spark, sf001, "game_events")
+    monkeypatch.setattr(scoring, "EVENTS_PER_TASK", events.count() // 20)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:  # adaptive execution would merge the usual tasks again
+        assert 20 <= scoring.by_game(events).rdd.getNumPartitions() <= 21
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_preparation_splits_each_answer_once(spark, sf001):
     tables = [read_table(spark, sf001, t) for t in ("survey_responses", "response_mappings", "storage_mapping")]
     plan = cleaning.prepare(*tables)._jdf.queryExecution().optimizedPlan().toString()
