@@ -20,7 +20,9 @@ def release_survey(expanded: DataFrame, responses: DataFrame, mappings: DataFram
     rows), ``dashboard``, ``higher_lower_bank`` and ``guess_bank``.  Starting again from
     the published ``survey_expanded`` with the same submissions changes nothing.
     """
-    valid, failures = quality.split_valid(cleaning.distinct_submissions(responses))
+    # Written once: both sides of the split read it, and the checks only need a few columns.
+    submissions = write_stage(cleaning.distinct_submissions(responses), "distinct-submissions")
+    valid, failures = quality.split_valid(submissions)
     merged = write_stage(merging.merge_expanded(expanded, write_stage(valid, "valid-submissions"), mappings, storage), "merged")
     values = rates.all_series_values(merged)
     publish(

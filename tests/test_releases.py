@@ -28,6 +28,19 @@ def test_second_refresh_changes_nothing(spark, sf001):
     assert [rows_of_spark(published(spark, folder, t)) for t in tables] == first
 
 
+def test_repeated_submissions_are_dropped_once(spark, sf001, monkeypatch):
+    taken = []
+
+    def stop(submissions):
+        taken.append(submissions)
+        raise InterruptedError
+
+    monkeypatch.setattr(releases.quality, "split_valid", stop)
+    with pytest.raises(InterruptedError):
+        releases.refresh_survey_release(spark, sf001)
+    assert "Aggregate" not in taken[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_failed_release_leaves_the_old_one(spark):
     folder = new_folder(spark, "releases")
     publish(folder, {"a": spark.range(3), "b": spark.range(4)})
